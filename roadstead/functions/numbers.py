@@ -12,6 +12,7 @@ from roadstead.frames import Expression, as_column
 
 # Spark's own cast would also take "1d", "0x1p3" and "Infinity".
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_SURELY_FINITE = r"\A-?\d{1,300}+\.?\d{0,8}+\z"
 _ZERO_FRACTION = r"\A[+-]?\d++(?:\.0*+)?\z"
 
 
@@ -36,10 +37,10 @@ def clip(value: Expression, lowest: float = -math.inf, highest: float = math.inf
 def parse_number(text: Expression, kind: DataType) -> Column:
     """A finite decimal as ``kind``, else null. Integers must be whole and in range; 70.0 is 70."""
     text = as_column(text)
-    number = finite(F.when(text.rlike(_DECIMAL), text.try_cast(DoubleType())))
+    number = text.try_cast(DoubleType())
     if kind == DoubleType():
-        return number
+        return F.when(text.rlike(_SURELY_FINITE), number).when(text.rlike(_DECIMAL), finite(number))
     # Plain digits bypass the double, which cannot hold every 64-bit id.
     digits = F.substring_index(text, ".", 1).try_cast(kind)
-    is_whole = number == F.rint(number)
+    is_whole = text.rlike(_DECIMAL) & (number == F.rint(number))
     return F.when(text.rlike(_ZERO_FRACTION), digits).when(is_whole, number.try_cast(kind))

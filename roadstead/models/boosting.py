@@ -22,8 +22,9 @@ log = logging.getLogger(__name__)
 
 QUANTILE_LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-# A leaf's quantile is shrunk by the learning rate, so a rank error of 1 in 1,000 is ample.
-_LEAF_SKETCH_ACCURACY = 1000
+# To a thousandth, residuals of a log wait take some thousand values however many visits there are.
+# Their exact quantile then needs little memory and, unlike a sketch, ignores the order of tasks.
+_RESIDUAL = "rint(residual * 1000) / 1000"
 
 
 def _tree_parameters(trees: Trees) -> dict[str, Any]:
@@ -128,9 +129,9 @@ def fit_quantile_model(data: TrainingSet, level: float, trees: Trees = DEFAULTS.
     toward the quantile of its residuals by the learning rate. As one tree barely changes the slope,
     a step grows several on different samples, in the same passes over the data.
     """
-    quantile = f"percentile_approx(residual, {level}D, {_LEAF_SKETCH_ACCURACY})"
-    # A residual of exactly 0 has no slope. Many waits tie at zero and at the cap.
-    slope = f"CASE WHEN residual > 0 THEN {level}D WHEN residual < 0 THEN {level}D - 1 ELSE 0 END"
+    quantile = f"percentile({_RESIDUAL}, {level}D)"
+    # A residual of 0 has no slope, which matters because many waits tie at zero and at the cap.
+    slope = f"CASE sign({_RESIDUAL}) WHEN 1 THEN {level}D WHEN -1 THEN {level}D - 1 ELSE 0 END"
 
     state = data.examples.selectExpr("features", "label AS residual")
     base = summarize(state, base=quantile).first()["base"]

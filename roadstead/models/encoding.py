@@ -52,8 +52,9 @@ class Encoding:
 
     def _encode(self, name: str) -> Column:
         if name not in self.categories:
-            is_finite = f"abs(double({name})) < double('inf')"
-            return F.expr(f"if({is_finite}, double({name}), {self.missing_value}D)")
+            # A sum's last digits depend on the order of its rows. Trees must not split on them.
+            steady = f"double(float(rint(double({name}) * 1e9) / 1e9))"
+            return F.expr(f"if(abs({steady}) < double('inf'), {steady}, {self.missing_value}D)")
         levels = F.lit(self.categories[name]).cast("array<string>")
         code = F.array_position(levels, F.col(name).cast("string"))
         return F.when(code > 0, code.cast("double")).otherwise(self.missing_value)

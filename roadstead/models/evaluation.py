@@ -54,9 +54,9 @@ def _with_median(scores: DataFrame, forecasts: DataFrame, by: str, name: str, of
     return scores.join(medians, by, "left")
 
 
-def regression_metrics(forecasts: DataFrame, by: str = "run_id") -> DataFrame:
+def point_scores(forecasts: DataFrame, by: str = "run_id") -> DataFrame:
     """Errors, explained variance and delay-class accuracy. R² is null if all waits are equal."""
-    scores = summarize(
+    return summarize(
         forecasts,
         [by],
         forecasts="count(*)",
@@ -67,21 +67,33 @@ def regression_metrics(forecasts: DataFrame, by: str = "run_id") -> DataFrame:
         mape="avg(try_divide(abs(residual), actual))",
         category_accuracy="avg(int(actual_class = predicted_class))",
     )
-    return _with_median(scores, forecasts, by, "median_ae", of="abs(residual)")
 
 
-def interval_metrics(forecasts: DataFrame, by: str = "run_id") -> DataFrame:
-    """Coverage and width of complete P10 to P90 intervals, and the median error of P50."""
-    bounded = forecasts.where(" AND ".join(f"{bound} IS NOT NULL" for bound in BOUNDS))
-    scores = summarize(
-        bounded,
+def regression_metrics(forecasts: DataFrame, by: str = "run_id") -> DataFrame:
+    """``point_scores`` and, from a further pass, the exact median absolute error."""
+    return _with_median(point_scores(forecasts, by), forecasts, by, "median_ae", "abs(residual)")
+
+
+def _complete_intervals(forecasts: DataFrame) -> DataFrame:
+    return forecasts.where(" AND ".join(f"{bound} IS NOT NULL" for bound in BOUNDS))
+
+
+def interval_scores(forecasts: DataFrame, by: str = "run_id") -> DataFrame:
+    """Coverage and width of complete P10 to P90 intervals. Crossed bounds cover nothing."""
+    return summarize(
+        _complete_intervals(forecasts),
         [by],
         forecasts="count(*)",
         coverage="avg(int(actual BETWEEN p10 AND p90))",
         avg_width="avg(p90 - p10)",
         crossed="count_if(p10 > p90)",
     )
-    return _with_median(scores, bounded, by, "p50_median_ae", of="abs(actual - p50)")
+
+
+def interval_metrics(forecasts: DataFrame, by: str = "run_id") -> DataFrame:
+    """``interval_scores`` and, from a further pass, the exact median absolute error of P50."""
+    scores, complete = interval_scores(forecasts, by), _complete_intervals(forecasts)
+    return _with_median(scores, complete, by, "p50_median_ae", "abs(actual - p50)")
 
 
 def class_confusion(forecasts: DataFrame, by: str = "run_id") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstead.frames import derive
 from roadstead.functions.clock import utc_date
-from roadstead.models.evaluation import interval_metrics, regression_metrics
+from roadstead.models.evaluation import interval_scores, point_scores
 from roadstead.schemas import BIGINT, DOUBLE, INT, RUN_PARAMS, STRING, project, struct
 
 _PUBLISHED = struct(
@@ -22,8 +22,8 @@ _RECORD = struct(_PUBLISHED, started_micros=BIGINT)
 
 def publish_runs(runs: DataFrame, forecasts: DataFrame, path: str) -> None:
     """Write the record of each run in ``runs``, replacing its old one and no other."""
-    points = regression_metrics(forecasts).select("run_id", "forecasts", "mae", "r2")
-    intervals = interval_metrics(forecasts).select("run_id", "coverage")
+    points = point_scores(forecasts).select("run_id", "forecasts", "mae", "r2")
+    intervals = interval_scores(forecasts).select("run_id", "coverage")
     records = derive(
         runs.select("*", "params.*").join(points, "run_id", "left").join(intervals, "run_id", "left"),
         forecasts="coalesce(forecasts, 0)",

@@ -14,13 +14,16 @@ from roadstead.operators.imputation import impute
 from roadstead.operators.joins import Lookup
 from roadstead.operators.kinematics import mooring_transition
 from roadstead.operators.ordering import look_back
+from roadstead.operators.tracks import SEGMENT
 from roadstead.runtime import materialize
 from roadstead.settings import DEFAULTS, Rules
 
 RECENT_WAIT_HOURS = 24
 
 
-def _per_hour(pings: DataFrame, scope: Sequence[str], /, **ships_where: str) -> DataFrame:
+def _per_hour(
+    pings: DataFrame, scope: Sequence[str], ship: Sequence[str], /, **ships_where: str
+) -> DataFrame:
     """Pings, ships and mean speed per hour, and the ships with a ping that meets each condition.
 
     Reducing to ship-hours first makes every count exact without a distinct aggregate for each.
@@ -28,7 +31,7 @@ def _per_hour(pings: DataFrame, scope: Sequence[str], /, **ships_where: str) ->
     keys = [*scope, "hour_key"]
     ship_hours = summarize(
         derive(pings, hour_key=hour_key("base_date_time")),
-        [*keys, "mmsi"],
+        [*keys, *ship],
         pings="count(*)",
         knots="sum(sog)",
         speeds="count(sog)",
@@ -48,17 +51,17 @@ def hourly_port_state(
     pings: DataFrame, rules: Rules = DEFAULTS.rules, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Per hour of bronze pings: ships present, their mean filled speed and ships turning moored."""
-    moving = impute(pings, rules, ["sog"], [mooring_transition()], scope)
-    hours = _per_hour(moving, scope, port_throughput="turned_moored")
+    moving = impute(pings, rules, ["sog"], [SEGMENT, mooring_transition()], scope)
+    # An hour lies within one segment, and naming the segment saves a shuffle of the ship-hours.
+    hours = _per_hour(moving, scope, ["mmsi", "segment"], port_throughput="turned_moored")
     return hours.drop("pings").withColumnRenamed("mean_speed", "avg_port_speed")
 
 
 def reported_port_state(pings: DataFrame, rules: Rules = DEFAULTS.rules) -> DataFrame:
     """Hourly figures from what ships report, unfilled, so an hour depends on its own pings only."""
     valid = derive(pings, sog=null_above("sog", rules.max_speed_knots))
-    hours = _per_hour(
-        valid, (), ships_at_anchor=f"status = {AT_ANCHOR}", ships_moored=f"status = {MOORED}"
-    )
+    statuses = {"ships_at_anchor": f"status = {AT_ANCHOR}", "ships_moored": f"status = {MOORED}"}
+    hours = _per_hour(valid, (), ["mmsi"], **statuses)
     return hours.withColumnRenamed("mean_speed", "avg_reported_speed")
 
 

@@ -7,10 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
 
-from roadstead.frames import summarize
-from roadstead.runtime import materialize
+from roadstead.runtime import materialize_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.roadstead.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -31,20 +29,10 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         """Compute and measure ``rows``."""
-        rows = materialize(rows)
-        row_size = " + ".join(_size_in_bytes(field) for field in rows.schema)
-        return cls(rows, summarize(rows, size=f"coalesce(sum({row_size}), 0)").first()["size"])
+        return cls(*materialize_and_measure(rows))
 
     def attach_to(self, large: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``large`` with this table on equal ``keys``."""
         limit = large.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         fits = self.size_in_bytes <= int(limit)
         return large.join(F.broadcast(self.rows) if fits else self.rows, list(keys), how)
-
-
-def _size_in_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return f"8 + coalesce(octet_length({field.name}), 0)"
-    if isinstance(field.dataType, ArrayType):
-        return f"8 + 8 * coalesce(array_size({field.name}), 0)"
-    return "8"

@@ -10,7 +10,7 @@ from roadstead import schemas
 from roadstead.frames import derive
 from roadstead.functions.numbers import clip, null_above
 from roadstead.operators.congestion import attach_hourly, hourly_port_state
-from roadstead.operators.imputation import impute
+from roadstead.operators.imputation import IMPUTED, impute
 from roadstead.operators.joins import Lookup
 from roadstead.operators.kinematics import acceleration, dwell
 from roadstead.operators.ping_features import with_approach, with_calendar, with_geometry
@@ -19,6 +19,9 @@ from roadstead.operators.visits import visit_delay
 from roadstead.runtime import concurrently
 from roadstead.settings import DEFAULTS, Rules, Settings
 
+# The report columns, beside the key, that ``enrich`` needs. It carries any others along.
+MEASURED_COLUMNS = ("latitude", "longitude", "vessel_type", "status", *IMPUTED)
+
 
 def enrich(pings: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = ()) -> DataFrame:
     """Bronze pings with every gold column, and the by-products that gold does not keep.

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from roadstead.frames import derive, summarize
+from roadstead.runtime import materialize
 
 # A band spans 0.02% of its values' magnitude. The range of doubles bounds their number.
 _BAND = "bigint(sign(value) * (floor(coalesce(ln(abs(value)), 0) * 4096) + 4000000))"
@@ -59,7 +60,7 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], /, **wanted: Quantil
     Null values are skipped. Without keys there is always exactly one row.
     """
     banded = derive(
-        counts.where("value IS NOT NULL AND NOT isnan(value)"),
+        materialize(counts).where("value IS NOT NULL AND NOT isnan(value)"),
         band=f"if(abs(value) < double('inf'), {_BAND}, bigint(sign(value)) * 8000000)",
     )
     ranks = {

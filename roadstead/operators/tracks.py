@@ -66,6 +66,10 @@ class TrackMeasure:
     output: Columns = field(default_factory=dict)
 
 
+SEGMENT = TrackMeasure(output={"segment": "segment"})
+"""Keeps each ping's ``segment``, so that grouping by ship and segment needs no further shuffle."""
+
+
 @dataclass(frozen=True)
 class Tracks:
     """Pings, one per ship and whole second, and what to measure along them.
@@ -91,7 +95,9 @@ class Tracks:
             *(name for measure in self.measures for name in measure.inherited),
         ]
         key = [*self._ship, "segment"]
-        joined = self._running.join(self.segments().selectExpr(*key, *inherited), key, "left")
+        # The pings are already partitioned and sorted by this key, so a merge join moves none.
+        context = self.segments().selectExpr(*key, *inherited).hint("merge")
+        joined = self._running.join(context, key, "left")
         filled = {name: f"coalesce(heard_{name}, nearest_{name})" for name in self.fill}
         output = self._merge([filled, *(measure.output for measure in self.measures)])
         kept = dict.fromkeys([*self.source.columns, *output])

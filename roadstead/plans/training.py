@@ -16,6 +16,7 @@ from roadstead.functions.delay import to_minutes
 from roadstead.models import evaluation
 from roadstead.models.boosting import QUANTILE_LEVELS, fit_mean_model, fit_quantile_model
 from roadstead.models.ensemble import Ensemble
+from roadstead.models.explain import explain
 from roadstead.models.runs import MEAN, RunStore, SavedRun
 from roadstead.models.selection import CorrelationMatrix, feature_columns
 from roadstead.models.splits import TEST, with_split
@@ -164,3 +165,14 @@ def score_latest(warehouse: Warehouse, visits: DataFrame, kind: str) -> DataFram
     warehouse.forecasts.overwrite(forecast({MEAN: run.model()}, with_split(visits, training)))
     log.info("scored visits with %s", run.run_id)
     return warehouse.forecasts.read()
+
+
+def explain_latest(warehouse: Warehouse, visits: DataFrame, kind: str) -> DataFrame:
+    """Store the Shapley values of ``visits`` under the latest run, and return their mean sizes."""
+    run = run_store(warehouse, kind).latest()
+    training = Settings.from_document(run.document("settings")).training
+    fitted = with_split(visits, training).where("in_final_fit")
+    contributions = explain(run.model(), visits, background=fitted)
+    table = warehouse.table("explanations", contributions.schema)
+    table.overwrite(contributions)
+    return summarize(table.read(), ["feature"], mean_abs_contribution="avg(abs(contribution))")

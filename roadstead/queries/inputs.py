@@ -14,7 +14,7 @@ from roadstead.operators.visit_features import to_visit_features
 from roadstead.operators.visits import find_visits, labeled_visits
 from roadstead.plans.bronze import load_feed
 from roadstead.runtime import concurrently, materialize
-from roadstead.schemas import PING_KEY
+from roadstead.schemas import PING_KEY, REPORT
 from roadstead.settings import DEFAULTS, Settings
 from roadstead.sources.archive import Archive
 from roadstead.sources.warehouse import Warehouse
@@ -23,15 +23,22 @@ from roadstead.sources.warehouse import Warehouse
 # minimum of labeled pings and grow few trees. The jobs themselves default to full-size models.
 QUERY_SETTINGS = DEFAULTS.override(
     features={"min_labeled_pings": 0},
-    trees={"max_trees": 30, "quantile_steps": 6, "quantile_trees_per_step": 20},
+    trees={"max_trees": 20, "quantile_steps": 5, "quantile_trees_per_step": 20},
 )
 
+_ALL = tuple(name for name in REPORT.names if name not in PING_KEY)
+
 
 def pings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The key and some columns of the pings, deduplicated once for several passes over them."""
     return materialize(Archive(spark, folder).pings().selectExpr(*PING_KEY, *columns))
 
 
+def silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Pings with all report columns, filled and flagged."""
+    return impute(pings(spark, folder, *_ALL))
+
+
 def with_bronze(spark: SparkSession, folder: str) -> Warehouse:
     """A new warehouse that holds the archive's pings as its bronze table."""
     warehouse = Warehouse.temporary(spark, daily_bronze=False)
@@ -45,22 +52,24 @@ def congested_pings(spark: SparkSession, folder: str) -> DataFrame:
     return attach_hourly(impute(bronze, columns=["sog"]), hourly_port_state(bronze))
 
 
-def gold(spark: SparkSession, folder: str) -> DataFrame:
-    """Pings with all gold columns and their by-products."""
-    return layers.enrich(with_bronze(spark, folder).bronze.read())
+def gold(spark: SparkSession, folder: str, columns: Sequence[str] = _ALL) -> DataFrame:
+    """Pings with the given report columns, all derived gold columns and their by-products."""
+    return layers.enrich(pings(spark, folder, *columns))
 
 
-def merged(spark: SparkSession, folder: str) -> DataFrame:
+def merged(spark: SparkSession, folder: str, columns: Sequence[str] = _ALL) -> DataFrame:
     """``gold`` with the weather of each ping's hour."""
     enriched, weather = concurrently(
-        spark, lambda: gold(spark, folder), lambda: Lookup.of(Archive(spark, folder).weather())
+        spark,
+        lambda: gold(spark, folder, columns),
+        lambda: Lookup.of(Archive(spark, folder).weather()),
     )
     return weather.attach_to(enriched, ["hour_key"])
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean dataset."""
-    return layers.to_clean(merged(spark, folder))
+    """The clean dataset, as far as visit features are made from it."""
+    return layers.limit_outliers(merged(spark, folder, layers.MEASURED_COLUMNS))
 
 
 def with_merged(spark: SparkSession, folder: str) -> Warehouse:
@@ -73,7 +82,7 @@ def with_merged(spark: SparkSession, folder: str) -> Warehouse:
 def with_clean(spark: SparkSession, folder: str) -> Warehouse:
     """A new warehouse that holds the clean dataset."""
     warehouse = Warehouse.temporary(spark)
-    warehouse.clean.overwrite(clean(spark, folder))
+    warehouse.clean.overwrite(layers.to_clean(merged(spark, folder)))
     return warehouse
 
 

@@ -31,8 +31,7 @@ def approx_type_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_pings(spark: SparkSession, folder: str) -> DataFrame:
     """Pings with missing measures filled and flagged, and impossible speeds removed."""
-    bronze = inputs.with_bronze(spark, folder).bronze.read()
-    return schemas.project(impute(bronze), schemas.SILVER)
+    return schemas.project(inputs.silver(spark, folder), schemas.SILVER)
 
 
 def vessel_geometry(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from roadstead import schemas
 from roadstead.operators.congestion import attach_hourly, hourly_port_state
 from roadstead.operators.imputation import DIMENSIONS, IMPUTED, impute
 from roadstead.operators.kinematics import acceleration, dwell
+from roadstead.operators.layers import MEASURED_COLUMNS
 from roadstead.operators.ping_features import distance_to_port
 from roadstead.operators.visits import visit_delay
 from roadstead.plans import datasets
@@ -59,8 +60,8 @@ def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def sanity_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of each data rule in the raw feed and in gold."""
-    gold = materialize(inputs.gold(spark, folder).select(*rules.CHECKED_GOLD_COLUMNS))
-    return datasets.check_layers(Archive(spark, folder).feed(), gold)
+    gold = inputs.gold(spark, folder, MEASURED_COLUMNS).select(*rules.CHECKED_GOLD_COLUMNS)
+    return datasets.check_layers(Archive(spark, folder).feed(), materialize(gold))
 
 
 def dataset_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,12 +76,12 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_feature_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Exact summary statistics of the six key features of the merged dataset."""
-    return profiles.exact_profile(inputs.merged(spark, folder))
+    return profiles.exact_profile(inputs.merged(spark, folder, MEASURED_COLUMNS))
 
 
 def approx_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The distribution of 17 numeric gold features, with estimated quartiles."""
-    return profiles.approximate_profile(inputs.gold(spark, folder))
+    return profiles.approximate_profile(inputs.gold(spark, folder, [*MEASURED_COLUMNS, "heading"]))
 
 
 def earliest_pings_preview(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadstead.frames import summarize
 from roadstead.operators import congestion, visits
 from roadstead.operators.imputation import DIMENSIONS, impute
 from roadstead.operators.pings import to_port_pings
@@ -12,7 +11,6 @@ from roadstead.operators.tracks import Tracks
 from roadstead.plans.gold import update_visits
 from roadstead.queries import inputs
 from roadstead.reports import delays
-from roadstead.schemas import VISIT_KEY
 from roadstead.sources.archive import Archive
 
 
@@ -78,12 +76,8 @@ def delay_by_size_and_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and long waits by the ship's size class and the weather on arrival."""
     position = ("latitude", "longitude", "sog", "status")
     bronze = inputs.pings(spark, folder, *position, "vessel_type", *DIMENSIONS)
-    entries = summarize(
-        impute(bronze, columns=["length", "sog"], measures=[visits.visit_delay()]),
-        [*VISIT_KEY, "delay_minutes"],
-        base_date_time="min(base_date_time)",
-        length="min_by(length, base_date_time)",
-    )
+    labeled = impute(bronze, columns=["length", "sog"], measures=[visits.visit_delay()])
     weather = Archive(spark, folder).weather().select("hour_key", "weather_code")
-    arrivals = congestion.attach_hourly(visits.labeled_visits(entries), weather)
-    return delays.delay_by_size_and_weather(arrivals)
+    return delays.delay_by_size_and_weather(
+        congestion.attach_hourly(visits.labeled_visits(labeled), weather)
+    )

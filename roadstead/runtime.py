@@ -10,7 +10,9 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from roadstead.sources.files import Location
 
@@ -29,6 +31,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SMALL_RESULT_BYTES = 16 * 1024 * 1024
 _scratch_lock = threading.Lock()
 
 
@@ -61,8 +64,39 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
+    return materialize_and_measure(rows)[0]
+
+
+def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the size of the rows in bytes as counted on the way."""
     _scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    row_size = " + ".join(_size_in_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    counts = Observation()
+    stored = rows.observe(
+        counts,
+        F.expr(f"coalesce(sum({row_size}), 0) AS size"),
+        F.expr("count_if(spark_partition_id() > 0) AS beyond_first_partition"),
+    ).checkpoint()
+    size, beyond_first_partition = counts.get.values()
+    if size <= _SMALL_RESULT_BYTES and not beyond_first_partition:
+        # A checkpoint forgets that it has one partition. Knowing so, Spark plans no shuffles.
+        stored = stored.coalesce(1)
+    return stored, size
+
+
+def _size_in_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(_size_in_bytes(f"{value}.{part.name}", part.dataType) for part in kind)
+    if isinstance(kind, StringType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        return f"8 + 8 * coalesce(array_size({value}), 0)"
+    return "8"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set to spread large data over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

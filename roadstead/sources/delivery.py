@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -63,10 +64,28 @@ def split_fields(line: str) -> Column:
     )
 
 
-def _typed(text: str, kind: DataType) -> Column:
+def _parser(kind: DataType) -> Callable[[Column], Column]:
     if kind == schemas.STRING:
-        return F.expr(f"nullif({text}, '')")
-    return parse_utc_time(text) if kind == schemas.TIMESTAMP else parse_number(text, kind)
+        return lambda text: F.when(text != "", text)
+    return parse_utc_time if kind == schemas.TIMESTAMP else lambda text: parse_number(text, kind)
+
+
+def _with_report_columns(lines: DataFrame) -> DataFrame:
+    """Read each report column from the entry of ``fields`` that ``places`` points to.
+
+    Columns of one type share a parser. One per column would exceed the size of method that the
+    JVM is willing to compile.
+    """
+    arrays, columns = [], {}
+    for kind in dict.fromkeys(field.dataType for field in schemas.REPORT):
+        indexes = [index for index, field in enumerate(schemas.REPORT) if field.dataType == kind]
+        texts = ", ".join(f"try_element_at(fields, places[{index}])" for index in indexes)
+        name = f"{kind.typeName()}_values"
+        arrays.append(F.transform(F.expr(f"array({texts})"), _parser(kind)).alias(name))
+        for place, index in enumerate(indexes):
+            columns[schemas.REPORT.names[index]] = f"{name}[{place}]"
+    # Filters stop at a generator. Pushed any further, each would parse the line once more.
+    return derive(lines.select("*", F.inline(F.array(F.struct(*arrays)))), **columns)
 
 
 @dataclass(frozen=True)
@@ -146,8 +165,4 @@ class Delivery:
         # Splitting before the join keeps Spark from repeating it in every pushed-down filter.
         split = derive(self.lines.where("line != ''"), fields=split_fields("line"))
         data = self.files.attach_to(split, [self.file_key], "inner").where("line != header")
-        columns = {
-            field.name: _typed(f"try_element_at(fields, places[{index}])", field.dataType)
-            for index, field in enumerate(schemas.REPORT)
-        }
-        return derive(data, well_formed="array_size(fields) = field_count", **columns)
+        return _with_report_columns(derive(data, well_formed="array_size(fields) = field_count"))
