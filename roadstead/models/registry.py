@@ -24,13 +24,14 @@ def publish_runs(runs: DataFrame, forecasts: DataFrame, path: str) -> None:
     """Write the record of each run in ``runs``, replacing its old one and no other."""
     points = point_scores(forecasts).select("run_id", "forecasts", "mae", "r2")
     intervals = interval_scores(forecasts).select("run_id", "coverage")
+    scored = runs.join(points, "run_id", "left").join(intervals, "run_id", "left")
     records = derive(
-        runs.select("*", "params.*").join(points, "run_id", "left").join(intervals, "run_id", "left"),
+        scored.select("*", "params.*"),
         forecasts="coalesce(forecasts, 0)",
         started_micros="unix_micros(started_at)",
         day=utc_date("started_at"),
-        minutes="pmod(unix_seconds(started_at), 86400) DIV 60",
-        run_tag="printf('run_%s_%02d%02d', replace(string(day), '-'), minutes DIV 60, minutes % 60)",
+        minute="pmod(unix_seconds(started_at), 86400) DIV 60",
+        run_tag="printf('run_%s_%02d%02d', replace(string(day), '-'), minute DIV 60, minute % 60)",
     )
     writer = project(records, _RECORD).write.partitionBy("run_id").mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").json(path, ignoreNullFields=False)

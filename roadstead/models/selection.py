@@ -67,15 +67,16 @@ def _batch_moments(visits: DataFrame, features: Sequence[str]) -> DataFrame:
             columns = [np.arange(len(a)), *table[:, b, a], *table[2:, a, b]]
             yield pa.record_batch(columns, names=names)
 
-    numbers = visits.selectExpr(*(f"double({name}) AS {name}" for name in features))
-    return numbers.mapInArrow(moments, _MOMENTS)
+    text = {column.name for column in visits.schema if column.dataType == STRING}
+    numbers = [f"double({'NULL' if name in text else name}) AS {name}" for name in features]
+    return visits.selectExpr(*numbers).mapInArrow(moments, _MOMENTS)
 
 
 def correlations(visits: DataFrame, features: Sequence[str]) -> DataFrame:
     """Absolute Pearson correlation of each pair of features, and of each feature with itself.
 
-    A pair is judged on the ``n_visits`` that have both. ``abs_corr`` is null if either is constant
-    on them, which is decided from its extremes and so is not fooled by floating-point error.
+    A pair is judged on the ``n_visits`` that have both. ``abs_corr`` is null if either is text, or
+    is constant on them, which is decided from its extremes to rule out floating-point error.
     """
     names = sorted(features)
     batches = _batch_moments(visits, names).where("n > 0")
@@ -131,7 +132,7 @@ class CorrelationMatrix:
         rows = correlations(visits, features).where("abs_corr IS NOT NULL").collect()
         return cls({frozenset((row.feature_a, row.feature_b)): row.abs_corr for row in rows})
 
-    def judge(self, features: Sequence[str], limit: float) -> list[FeatureVerdict]:
+    def verdicts(self, features: Sequence[str], limit: float) -> list[FeatureVerdict]:
         """Of each pair that correlates above ``limit``, drop the one more alike to all others.
 
         A tie drops the later feature. Pairs are judged independently, so a feature that is already
@@ -153,5 +154,5 @@ class CorrelationMatrix:
         ]
 
     def prune(self, features: Sequence[str], limit: float) -> list[str]:
-        """The features that ``judge`` keeps, in their order."""
-        return [verdict.feature for verdict in self.judge(features, limit) if verdict.kept]
+        """The features that ``verdicts`` keeps, in their order."""
+        return [verdict.feature for verdict in self.verdicts(features, limit) if verdict.kept]

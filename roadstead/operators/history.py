@@ -64,10 +64,8 @@ def with_port_history(visits: DataFrame, density: str) -> DataFrame:
     aggregates = {f"rolling_delay_{n}": ("avg(delay_minutes)", n) for n in ROLLING_DELAY_SPANS}
     aggregates["rolling_delay_std_10"] = ("stddev_samp(delay_minutes)", VOLATILITY_SPAN)
     aggregates["recent_density_trend"] = (f"avg({density})", DENSITY_TREND_SPAN)
-    return derive(
-        look_back(visits, "arrival_no", aggregates),
-        rolling_delay_std_10=f"if(arrival_no > {VOLATILITY_MIN_VISITS}, rolling_delay_std_10, NULL)",
-    )
+    volatility = f"if(arrival_no > {VOLATILITY_MIN_VISITS}, rolling_delay_std_10, NULL)"
+    return derive(look_back(visits, "arrival_no", aggregates), rolling_delay_std_10=volatility)
 
 
 def with_ship_and_type_history(visits: DataFrame) -> DataFrame:

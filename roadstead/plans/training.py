@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstead import schemas
-from roadstead.frames import derive, small_frame
+from roadstead.frames import derive, small_frame, summarize
 from roadstead.functions.delay import to_minutes
 from roadstead.models import evaluation
 from roadstead.models.boosting import QUANTILE_LEVELS, fit_mean_model, fit_quantile_model
@@ -52,11 +52,11 @@ def run_store(warehouse: Warehouse, kind: str) -> RunStore:
 def select_features(
     warehouse: Warehouse, visits: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Prune correlated features on non-test visits, save the kept names, and return each verdict."""
+    """Prune features on non-test visits, save the kept names, and return each verdict."""
     fitted = with_split(visits, settings.training).where("in_final_fit")
     features = feature_columns(visits)
     matrix = CorrelationMatrix.of(fitted, features)
-    verdicts = matrix.judge(features, settings.training.max_correlation)
+    verdicts = matrix.verdicts(features, settings.training.max_correlation)
     kept = [verdict.feature for verdict in verdicts if verdict.kept]
     (warehouse.location / f"{settings.features.mode}_kept_features.json").write_json(kept)
     return small_frame(warehouse.spark, map(asdict, verdicts), _VERDICTS)

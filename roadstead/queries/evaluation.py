@@ -65,8 +65,8 @@ def residual_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Up to 5,000 pairs of observed and predicted wait per run, for plotting."""
-    pairs = forecasts_in_minutes(spark, folder).select("forecast_id", "run_id", "actual", "predicted")
-    return evaluation.sample_forecasts(pairs)
+    plotted = ["forecast_id", "run_id", "actual", "predicted"]
+    return evaluation.sample_forecasts(forecasts_in_minutes(spark, folder).select(*plotted))
 
 
 def strategy_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,8 @@ from roadstead.sources.files import Location
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SINGLE_TASK_LIMIT_SETTING = "spark.roadstead.maxSingleTaskBytes"
+DEFAULT_SINGLE_TASK_LIMIT = 8 * 1024 * 1024
 MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_DEFAULTS = {
@@ -29,9 +31,23 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the call site of every Column costs more than building the plan does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has several hundred generated classes, and streams need theirs in every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
+# For runs of minutes on one machine, which end before the JVM's optimizing compiler pays off.
+SHORT_LOCAL_RUN = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+        "-XX:+UseParallelGC -Xms2g -Xmn1g -XX:+UseTransparentHugePages"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.ui.showConsoleProgress": "false",
 }
 
-_SMALL_RESULT_BYTES = 16 * 1024 * 1024
 _scratch_lock = threading.Lock()
 
 
@@ -70,7 +86,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the size of the rows in bytes as counted on the way."""
     _scratch_root(rows.sparkSession)
-    row_size = " + ".join(_size_in_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    row_size = " + ".join(_size_in_bytes(f"`{part.name}`", part.dataType) for part in rows.schema)
     counts = Observation()
     stored = rows.observe(
         counts,
@@ -78,7 +94,8 @@ def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
         F.expr("count_if(spark_partition_id() > 0) AS beyond_first_partition"),
     ).checkpoint()
     size, beyond_first_partition = counts.get.values()
-    if size <= _SMALL_RESULT_BYTES and not beyond_first_partition:
+    limit = rows.sparkSession.conf.get(SINGLE_TASK_LIMIT_SETTING, str(DEFAULT_SINGLE_TASK_LIMIT))
+    if size <= int(limit) and not beyond_first_partition:
         # A checkpoint forgets that it has one partition. Knowing so, Spark plans no shuffles.
         stored = stored.coalesce(1)
     return stored, size

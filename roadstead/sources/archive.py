@@ -78,6 +78,6 @@ def feed_increments(feed: DataFrame, count: int) -> Iterator[DataFrame]:
 
 
 def file_increments(lines: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Deal the files into ``count`` parts regardless of their dates. Every file is in one, whole."""
+    """Deal the files into ``count`` parts regardless of their dates, keeping each whole."""
     for part in range(count):
         yield lines.where(f"pmod(xxhash64(file_name), {count}) = {part}")

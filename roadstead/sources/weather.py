@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,26 +23,34 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _entries(responses: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per ``place`` in the parallel arrays of each response that is valid JSON."""
+    # As variants, a stray entry spoils only itself instead of its whole array.
+    hourly = ", ".join(f"{name}: variant" for name in names)
+    layout = f"answer struct<hourly: struct<{hourly}>>, whole boolean, damage string"
+    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
+    # Spark's parser stops after the first value. Reaching a field behind it proves the rest clean.
+    wrapped = """concat('{"answer":', body, ',"whole":true}')"""
+    arrays = [
+        f"coalesce(try_cast(answer.hourly.{name} AS array<variant>), array()) AS {name}"
+        for name in names
+    ]
+    parsed = f"inline(array(from_json({wrapped}, '{layout}', {options})))"
+    return (
+        responses.selectExpr("response_id", parsed)
+        .where("whole AND damage IS NULL")
+        .selectExpr("response_id", *arrays)
+        .selectExpr("response_id", f"posexplode(arrays_zip({', '.join(names)})) AS (place, entry)")
+    )
+
+
 def hourly_measures(responses: DataFrame, measures: StructType, zone: str) -> DataFrame:
     """One row per UTC ``hour_key`` that the responses list, from the newest entry for that hour.
 
     A body holds an ``hourly`` object of parallel arrays with times on the clocks of ``zone``.
     Unusable bodies and times give no row, and an entry that is no number gives a null.
     """
-    names = ["time", *measures.names]
-    # As variants, a stray entry spoils only itself instead of its whole array.
-    layout = f"hourly struct<{', '.join(f'{name}: variant' for name in names)}>, damage string"
-    options = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'damage')"
-    arrays = [f"try_cast(answer.hourly.{name} AS array<variant>) AS {name}" for name in names]
-    entries = (
-        responses.selectExpr(
-            "response_id", f"explode(array(from_json(body, '{layout}', {options}))) AS answer"
-        )
-        .where("answer.damage IS NULL")
-        .selectExpr("response_id", *arrays)
-        .selectExpr("response_id", f"posexplode(arrays_zip({', '.join(names)})) AS (place, entry)")
-    )
-    texts = entries.selectExpr(
+    texts = _entries(responses, ["time", *measures.names]).selectExpr(
         "response_id",
         "place",
         "concat(try_cast(entry.time AS string), ':00') AS time",

@@ -162,9 +162,10 @@ class ShipState(FeedJob):
     def apply(self, new: DataFrame, months: Collection[str], increment: int) -> None:
         table, rules = self.ships, self.settings.rules
         table.recover()
-        times = [f"if({name} IS NULL, NULL, base_date_time) AS {name}_at" for name in self._MEASURES]
+        times = [f"nvl2({name}, base_date_time, NULL) AS {name}_at" for name in self._MEASURES]
         heard = new.selectExpr(*self.ping_columns.names, *times)
-        stored = table.read(missing_ok=True).join(new.select("mmsi").distinct(), "mmsi", "left_semi")
+        ships = new.select("mmsi").distinct()
+        stored = table.read(missing_ok=True).join(ships, "mmsi", "left_semi")
         latest = summarize(
             heard.unionByName(stored.select(*heard.columns)),
             ["mmsi"],

@@ -47,3 +47,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         elif not found.equals(wanted):
             pairs = zip(found.to_pylist(), wanted.to_pylist())
             raise AssertionError(f"{name} differs: {[p for p in pairs if p[0] != p[1]][:5]}")
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("part-*.parquet"))
