@@ -42,9 +42,14 @@ def utc_date(time: Expression) -> Column:
     return F.date_from_unix_date(_periods_since_epoch(time, DAY_SECONDS).cast("int"))
 
 
+def month_of(day: Expression) -> Column:
+    """The month of a date as sortable text, such as 2024-03."""
+    return F.substring_index(as_column(day).cast("string"), "-", 2)
+
+
 def utc_month(time: Expression) -> Column:
-    """The UTC month as sortable text, such as 2024-03."""
-    return F.substring_index(utc_date(time).cast("string"), "-", 2)
+    """``month_of`` the date in UTC."""
+    return month_of(utc_date(time))
 
 
 def half_year(day: Expression) -> Column:

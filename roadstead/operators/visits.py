@@ -129,3 +129,12 @@ def stitch_batch_visits(batch_gold: DataFrame, rules: Rules = DEFAULTS.rules) ->
     linked = link_pieces(pieces, "first_time", "last_time", "stitched_visit_id", rules)
     visit = "OVER (PARTITION BY mmsi, stitched_visit_id)"
     return derive(linked, pieces=f"count(*) {visit}", t_enter=f"min(first_time) {visit}")
+
+
+def renumber_batch_visits(batch_gold: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the pings of separately built batches the ``visit_id`` and delay of the whole history.
+
+    Put together as they are, different visits of a ship would share a number, and a wait across
+    a batch edge would be measured from the edge. All other columns stay as each batch made them.
+    """
+    return Tracks(batch_gold, settings.rules, [visit_delay(settings)]).pings()

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstead import schemas
-from roadstead.frames import summarize
 from roadstead.plans import bronze
 from roadstead.runtime import scratch_folder
 from roadstead.sources.archive import Archive, restore_files
-from roadstead.sources.daily_files import file_date
+from roadstead.sources.daily_files import landed_days
 from roadstead.sources.delivery import Delivery
 from roadstead.sources.warehouse import Warehouse
 
@@ -52,11 +51,8 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """The load log of a backfill that is resumed after a day was stored but not yet logged."""
     warehouse, landing = Warehouse.temporary(spark), _landing(spark, folder)
-    names = Archive(spark, folder).csv_lines().select("file_name").distinct()
-    dates = names.select(file_date("file_name").alias("day"))
-    first, last = summarize(dates, first="min(day)", last="max(day)").first()
-    days = bronze.days_between(first, last) if first else []
-
+    landed = landed_days(spark, landing)
+    days = bronze.days_between(min(landed), max(landed)) if landed else []
     if days:
         finished = min(bronze.DAYS_PER_STEP, len(days) // 2)
         bronze.backfill(warehouse, landing, days[:finished])

@@ -9,7 +9,7 @@ from roadstead.frames import derive
 from roadstead.functions.vessel import length_class
 from roadstead.operators import congestion, imputation, kinematics, ping_features
 from roadstead.operators.imputation import DIMENSIONS, MOTION, impute
-from roadstead.operators.visits import VISIT_ID, find_visits, visit_delay
+from roadstead.operators.visits import VISIT_ID, find_visits, renumber_batch_visits, visit_delay
 from roadstead.plans import datasets, gold
 from roadstead.queries import inputs
 from roadstead.runtime import concurrently
@@ -103,6 +103,11 @@ def gold_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     return gold.build_batch_gold(warehouse, gold.stored_batches(warehouse))
 
 
+def renumbered_batch_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """``gold_by_batch`` made fit for training: visits numbered and labeled across batch edges."""
+    return renumber_batch_visits(gold_by_batch(spark, folder))
+
+
 def gold_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The stored 54-column merged dataset, built from stored gold and weather."""
     warehouse = Warehouse.temporary(spark)

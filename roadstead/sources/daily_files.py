@@ -40,6 +40,13 @@ def file_name(file_path: Expression) -> Column:
     return F.concat(unescape(from_folder), own)
 
 
+def landed_days(spark: SparkSession, landing: str) -> set[date]:
+    """The days that have a file under ``landing``, found without opening any."""
+    paths = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
+    days = paths.select(file_date(file_name("_metadata.file_path")).alias("day"))
+    return {day for (day,) in days.distinct().collect() if day is not None}
+
+
 def read_lines(
     spark: SparkSession, landing: str, days: Collection[date] | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadstead import schemas
 from roadstead.frames import derive
-from roadstead.functions.clock import hour_key
+from roadstead.functions.clock import hour_key, utc_date
 from roadstead.functions.numbers import null_above
 from roadstead.models.runs import MEAN
 from roadstead.operators.congestion import attach_hourly, with_rolling_density
@@ -121,7 +121,7 @@ class ArrivalForecasts(VisitDelays):
         super().apply(new, months, increment)
         open_visits = self.visits.read().where(F.col("month") >= min(months))
         first_pings = _first_pings(schemas.project(new, self.ping_columns), open_visits, "t_enter")
-        recent = self.admitted({*months, *months_of(first_pings, _AN_HOUR_EARLIER)})
+        recent = self.admitted({*months, *months_of(first_pings, utc_date(_AN_HOUR_EARLIER))})
         arrivals = live_features(first_pings, recent, self.warehouse.weather.read(), self.settings)
         scored = training.forecast({MEAN: self.model}, arrivals)
         self.forecasts.replace_partitions(

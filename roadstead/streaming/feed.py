@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from roadstead import schemas
-from roadstead.frames import derive
-from roadstead.functions.clock import utc_month
+from roadstead.frames import Expression, derive
+from roadstead.functions.clock import month_of, utc_date, utc_month
+from roadstead.operators.joins import Lookup
 from roadstead.operators.pings import geofence, to_pings
 from roadstead.schemas import BIGINT, PING_KEY, STRING, struct
 from roadstead.sources.tables import Table, partition_folder
@@ -21,17 +22,18 @@ def report_columns(*names: str) -> StructType:
     return StructType([schemas.REPORT[name] for name in (*PING_KEY, *names)])
 
 
-def months_of(rows: DataFrame, time: str) -> set[str]:
-    """The UTC months in which ``time`` falls."""
-    return {month for (month,) in rows.select(utc_month(time)).distinct().collect()}
+def months_of(rows: DataFrame, day: Expression) -> set[str]:
+    """The months in which the date ``day`` falls."""
+    return {month for (month,) in rows.select(month_of(day)).distinct().collect()}
 
 
 class FeedJob(StreamJob):
     """Reads Parquet files of reports that land in order of receipt.
 
     A watermark would drop late reports, and deduplicating without one would keep every key in
-    executor memory for ever. Admitted pings go to a stored ledger instead, partitioned by the month
-    of their time, and a micro-batch is checked only against the months that it touches.
+    the state store for ever. Admitted pings go to a stored ledger instead, partitioned by the month
+    of their time. A micro-batch scans the keys of the months that it touches, and shuffles only
+    those of its own ships and days.
     """
 
     ping_columns: StructType
@@ -40,11 +42,15 @@ class FeedJob(StreamJob):
         return self.warehouse.spark.readStream.schema(schemas.FEED).parquet(self.source)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        months = months_of(geofence(rows, self.settings), "base_date_time")
+        day = utc_date("base_date_time")
+        in_scope = geofence(rows, self.settings)
+        ship_days = Lookup.of(in_scope.select("mmsi", day.alias("day")).distinct())
+        months = months_of(ship_days.rows, "day")
         if not months:
             return
         # A replay must not mistake what its first attempt stored for earlier pings.
-        earlier = self.admitted(months).where(f"increment < {increment}").select(*PING_KEY)
+        earlier = derive(self.admitted(months).where(f"increment < {increment}"), day=day)
+        earlier = ship_days.attach_to(earlier, ["mmsi", "day"], "left_semi").select(*PING_KEY)
         new = to_pings(rows, self.settings).join(earlier, list(PING_KEY), "left_anti")
         filed = derive(self.prepare(new), month=utc_month("base_date_time"))
         filed = derive(filed.hint("rebalance", "month"), increment=f"{increment}L")

@@ -75,6 +75,14 @@ def test_the_visit_table_follows_late_pings_and_growing_batches(warehouse):
     assert data_files(warehouse.visits.path) == after
 
 
+def test_withdrawn_pings_leave_the_visit_table(warehouse):
+    kept = [report(0, 1, batch="A"), report(60, 2, batch="B")]
+    load(warehouse, [*kept, report(0, 2, batch="A"), report(0, 3, batch="A")])
+    gold.update_visits(warehouse)
+    load(warehouse, kept)
+    assert column(gold.update_visits(warehouse), "n_pings", "mmsi") == [1, 1]
+
+
 def test_weather_with_a_repeated_hour_is_refused(spark, warehouse, merged):
     gold.store_gold(warehouse, merged)
     hours = [{"hour_key": START}] * 2
