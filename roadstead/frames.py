@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -39,6 +40,15 @@ def summarize(
     return rows.groupBy(*keys).agg(*named)
 
 
+def compile_apart(rows: DataFrame) -> DataFrame:
+    """Have Spark generate the code up to here and the code after as separate methods.
+
+    The JVM only interprets a method of over 8,000 bytes, which a long run of joins and projections
+    on wide rows exceeds. Observing a count ends the method without a shuffle or a change of rows.
+    """
+    return rows.observe(f"rows_{uuid.uuid4().hex}", F.expr("count(*)"))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

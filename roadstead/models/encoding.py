@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadstead.errors import ValidationError
 from roadstead.frames import summarize
+from roadstead.functions.numbers import finite
 from roadstead.schemas import STRING
 
 # Lies below every real value, so one split can set missing values apart.
@@ -48,13 +49,15 @@ class Encoding:
         absent = sorted(set(self.features) - set(visits.columns))
         if absent:
             raise ValidationError(f"the model needs features that are absent: {', '.join(absent)}")
-        return F.array(*map(self._encode, self.features))
+        codes = [self._code(name) for name in self.features]
+        # A sum's last digits depend on the order of its rows. Trees must not split on them.
+        steady = F.transform(F.array(*codes), lambda x: (F.rint(x * 1e9) / 1e9).cast("float"))
+        missing = F.lit(self.missing_value)
+        return F.transform(steady, lambda x: F.coalesce(finite(x.cast("double")), missing))
 
-    def _encode(self, name: str) -> Column:
+    def _code(self, name: str) -> Column:
         if name not in self.categories:
-            # A sum's last digits depend on the order of its rows. Trees must not split on them.
-            steady = f"double(float(rint(double({name}) * 1e9) / 1e9))"
-            return F.expr(f"if(abs({steady}) < double('inf'), {steady}, {self.missing_value}D)")
+            return F.expr(f"double({name})")
         levels = F.lit(self.categories[name]).cast("array<string>")
         code = F.array_position(levels, F.col(name).cast("string"))
-        return F.when(code > 0, code.cast("double")).otherwise(self.missing_value)
+        return F.when(code > 0, code.cast("double"))

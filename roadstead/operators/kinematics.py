@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from roadstead.functions.numbers import null_above
 from roadstead.functions.vessel import MOORED
 from roadstead.operators.tracks import ALONG_TRACK, ALONG_VISIT, IN_SEGMENT, TrackMeasure
 from roadstead.settings import DEFAULTS, Rules
@@ -24,12 +25,12 @@ def acceleration(rules: Rules = DEFAULTS.rules) -> TrackMeasure:
     handed_on = f"slice(array({closing}), 1, int(least(pings, {span})))"
     earlier = [f"coalesce(lag({handed_on}, {back}) {ALONG_TRACK}, array())" for back in steps_back]
 
-    speeds = [
-        f"if(ping_no > {back}, coalesce({name}, opening_sog), get(earlier_sogs, {back} - ping_no))"
-        for back, name in enumerate(heard)
-    ]
-    now = _mean_of_valid(speeds[:-1], rules.max_speed_knots)
-    before = _mean_of_valid(speeds[1:], rules.max_speed_knots)
+    speeds = {}
+    for back, name in enumerate(heard):
+        own, inherited = f"coalesce({name}, opening_sog)", f"get(earlier_sogs, {back} - ping_no)"
+        speed = f"if(ping_no > {back}, {own}, {inherited})"
+        speeds[f"sog_{back}_ago"] = null_above(speed, rules.max_speed_knots)
+    now, before = _mean([*speeds][:-1]), _mean([*speeds][1:])
     gap = "coalesce(inner_gap, opening_gap)"
     usable_gap = f"if({gap} >= {rules.min_interval_seconds}, {gap}, NULL)"
     return TrackMeasure(
@@ -39,6 +40,7 @@ def acceleration(rules: Rules = DEFAULTS.rules) -> TrackMeasure:
         },
         summary={f"closing_sog_{back}": f"max_by({heard[back]}, second)" for back in range(span)},
         inherited={"earlier_sogs": f"slice(concat({', '.join(earlier)}), 1, {span})"},
+        combined=speeds,
         output={
             "sog_smooth": now,
             "gap_seconds": gap,
@@ -47,9 +49,9 @@ def acceleration(rules: Rules = DEFAULTS.rules) -> TrackMeasure:
     )
 
 
-def _mean_of_valid(speeds: Sequence[str], limit: float) -> str:
-    total = " + ".join(f"if({speed} <= {limit}, {speed}, 0)" for speed in reversed(speeds))
-    count = " + ".join(f"if({speed} <= {limit}, 1, 0)" for speed in speeds)
+def _mean(columns: Sequence[str]) -> str:
+    total = " + ".join(f"coalesce({name}, 0)" for name in reversed(columns))
+    count = " + ".join(f"double({name} IS NOT NULL)" for name in columns)
     return f"try_divide({total}, {count})"
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from roadstead import schemas
-from roadstead.frames import derive
+from roadstead.frames import compile_apart, derive
 from roadstead.functions.numbers import clip, null_above
 from roadstead.operators.congestion import attach_hourly, hourly_port_state
 from roadstead.operators.imputation import IMPUTED, impute
@@ -33,7 +33,7 @@ def enrich(pings: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str]
 
     def per_ping() -> DataFrame:
         measures = [acceleration(rules), dwell(rules), visit_delay(settings)]
-        silver = impute(pings, rules, measures=measures, scope=scope)
+        silver = compile_apart(impute(pings, rules, measures=measures, scope=scope))
         return with_approach(with_calendar(with_geometry(silver), rules.calendar_zone), settings)
 
     described, port_state = concurrently(

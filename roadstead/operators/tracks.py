@@ -58,11 +58,12 @@ Columns = Mapping[str, Expression]
 
 @dataclass(frozen=True)
 class TrackMeasure:
-    """The columns that one measure adds in each of the four steps."""
+    """The columns that one measure adds in each step. Of step 4, only ``output`` is kept."""
 
     running: Columns = field(default_factory=dict)
     summary: Columns = field(default_factory=dict)
     inherited: Columns = field(default_factory=dict)
+    combined: Columns = field(default_factory=dict)
     output: Columns = field(default_factory=dict)
 
 
@@ -98,6 +99,7 @@ class Tracks:
         # The pings are already partitioned and sorted by this key, so a merge join moves none.
         context = self.segments().selectExpr(*key, *inherited).hint("merge")
         joined = self._running.join(context, key, "left")
+        joined = derive(joined, **self._merge(measure.combined for measure in self.measures))
         filled = {name: f"coalesce(heard_{name}, nearest_{name})" for name in self.fill}
         output = self._merge([filled, *(measure.output for measure in self.measures)])
         kept = dict.fromkeys([*self.source.columns, *output])

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from roadstead.frames import derive, summarize
+from roadstead.frames import summarize
 from roadstead.operators.quantiles import (
     SKETCH_ACCURACY,
     count_values,
@@ -59,11 +59,17 @@ _MOMENTS = {
 }
 
 
-def per_column(rows: DataFrame, columns: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """One row per ``column_name``, even without rows. ``{0}`` in an aggregate is the column."""
+def per_column(
+    rows: DataFrame, columns: Sequence[str] | Mapping[str, str], /, **aggregates: str
+) -> DataFrame:
+    """One row per ``column_name``, even without rows.
+
+    ``{0}`` in an aggregate stands for the column, or for the SQL that ``columns`` maps it to.
+    """
 
     def entry(column: str) -> str:
-        values = ", ".join(f"{sql.format(column)} AS {name}" for name, sql in aggregates.items())
+        source = columns[column] if isinstance(columns, Mapping) else column
+        values = ", ".join(f"{sql.format(source)} AS {name}" for name, sql in aggregates.items())
         return f"struct('{column}' AS column_name, {values})"
 
     entries = summarize(rows, entries=f"array({', '.join(map(entry, columns))})")
@@ -72,9 +78,11 @@ def per_column(rows: DataFrame, columns: Sequence[str], /, **aggregates: str) ->
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """Per column, the count and percentage of null or NaN values, and a grade."""
-    doubles = [field.name for field in rows.schema if field.dataType == DOUBLE]
-    without_nan = derive(rows, **{name: f"nanvl({name}, NULL)" for name in doubles})
-    counts = per_column(without_nan, rows.columns, total="count(*)", present="count({0})")
+    without_nan = {
+        field.name: f"nanvl({field.name}, NULL)" if field.dataType == DOUBLE else field.name
+        for field in rows.schema
+    }
+    counts = per_column(rows, without_nan, total="count(*)", present="count({0})")
     return counts.selectExpr(
         "column_name",
         "total - present AS null_count",

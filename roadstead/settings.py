@@ -123,7 +123,7 @@ class Trees(_Section):
     min_child_samples: int = 157
     subsample: float = 0.949
     colsample_bytree: float = 0.732
-    max_bins: int = 64
+    max_bins: int = 32
     max_trees: int = 2000
     patience: int = 100
     quantile_steps: int = 20

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from roadstead import schemas
-from roadstead.frames import derive, summarize
+from roadstead.frames import compile_apart, derive, summarize
 from roadstead.functions.clock import half_year, parse_utc_time
 from roadstead.functions.numbers import parse_number
 from roadstead.operators.joins import Lookup
@@ -42,6 +42,11 @@ OLD_HEADERS = {
 
 DAILY_KEY = (*schemas.PING_KEY, "file_date")
 
+_COLUMNS_BY_TYPE = {
+    kind: [field.name for field in schemas.REPORT if field.dataType == kind]
+    for kind in (field.dataType for field in schemas.REPORT)
+}
+
 # Possessive quantifiers keep matching linear, however long a garbled field is.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
@@ -54,38 +59,34 @@ def split_fields(line: str) -> Column:
 
     def unquote(token: Column) -> Column:
         inside = F.substring(token, F.lit(2), F.length(token) - 2)
-        return F.when(token.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(
-            token
-        )
+        unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+        return F.when(token.startswith('"'), unescaped).otherwise(token)
 
-    well_quoted = terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z")
-    return F.when(~text.contains('"'), F.split(text, ",")).when(
-        well_quoted, F.transform(tokens, unquote)
-    )
+    plain, well_quoted = ~text.contains('"'), terminated.rlike(rf"\A(?:(?:{_FIELD}),)*+\z")
+    return F.when(plain, F.split(text, ",")).when(well_quoted, F.transform(tokens, unquote))
 
 
-def _parser(kind: DataType) -> Callable[[Column], Column]:
+def _parse(text: Column, kind: DataType) -> Column:
     if kind == schemas.STRING:
-        return lambda text: F.when(text != "", text)
-    return parse_utc_time if kind == schemas.TIMESTAMP else lambda text: parse_number(text, kind)
+        return F.when(text != "", text)
+    return parse_utc_time(text) if kind == schemas.TIMESTAMP else parse_number(text, kind)
 
 
-def _with_report_columns(lines: DataFrame) -> DataFrame:
-    """Read each report column from the entry of ``fields`` that ``places`` points to.
+def _places(columns: Sequence[str]) -> str:
+    """Where a header's ``names`` has each column, from 1. Absent ones point past the last field."""
+    places = (
+        f"least(nullif(array_position(names, '{name}'), 0), "
+        f"nullif(array_position(names, '{OLD_HEADERS[name]}'), 0), field_count + 1)"
+        for name in columns
+    )
+    return f"cast(array({', '.join(places)}) AS array<int>)"
+
 
-    Columns of one type share a parser. One per column would exceed the size of method that the
-    JVM is willing to compile.
-    """
-    arrays, columns = [], {}
-    for kind in dict.fromkeys(field.dataType for field in schemas.REPORT):
-        indexes = [index for index, field in enumerate(schemas.REPORT) if field.dataType == kind]
-        texts = ", ".join(f"try_element_at(fields, places[{index}])" for index in indexes)
-        name = f"{kind.typeName()}_values"
-        arrays.append(F.transform(F.expr(f"array({texts})"), _parser(kind)).alias(name))
-        for place, index in enumerate(indexes):
-            columns[schemas.REPORT.names[index]] = f"{name}[{place}]"
-    # Filters stop at a generator. Pushed any further, each would parse the line once more.
-    return derive(lines.select("*", F.inline(F.array(F.struct(*arrays)))), **columns)
+def _values(kind: DataType) -> Column:
+    """The parsed ``fields`` of all columns of one type, which share a parser to keep code small."""
+    name = kind.typeName()
+    parsed = F.transform(f"{name}_places", lambda at: _parse(F.try_element_at("fields", at), kind))
+    return parsed.alias(f"{name}_values")
 
 
 @dataclass(frozen=True)
@@ -103,18 +104,12 @@ class Delivery:
         files = summarize(lines, [file_key], header="min_by(line, line_no)", lines="count(*)")
         if file_key == "file_path":
             files = derive(files, file_name=daily_files.file_name("file_path"))
-        # Absent columns point past the last field. Spark's array positions count from 1.
-        places = [
-            f"least(nullif(array_position(names, '{new}'), 0), "
-            f"nullif(array_position(names, '{old}'), 0), field_count + 1)"
-            for new, old in OLD_HEADERS.items()
-        ]
         files = derive(
             files,
             file_date=daily_files.file_date("file_name"),
             names=split_fields("header"),
             field_count="array_size(names)",
-            places=f"cast(array({', '.join(places)}) AS array<int>)",
+            **{f"{kind.typeName()}_places": _places(of) for kind, of in _COLUMNS_BY_TYPE.items()},
         )
         return cls(lines, Lookup.of(files.drop("names")), file_key)
 
@@ -162,7 +157,17 @@ class Delivery:
 
     def _parsed(self) -> DataFrame:
         """Lines other than blanks and headers, with ``well_formed`` and the report columns."""
-        # Splitting before the join keeps Spark from repeating it in every pushed-down filter.
-        split = derive(self.lines.where("line != ''"), fields=split_fields("line"))
-        data = self.files.attach_to(split, [self.file_key], "inner").where("line != header")
-        return _with_report_columns(derive(data, well_formed="array_size(fields) = field_count"))
+        with_header = self.files.attach_to(self.lines, [self.file_key], "inner")
+        checked = derive(
+            with_header.where("line NOT IN ('', header)"),
+            fields=split_fields("line"),
+            well_formed="array_size(fields) = field_count",
+        )
+        # Filters stop here too. Pushed any further, each would parse the line once more.
+        parsed = compile_apart(checked.select("*", *map(_values, _COLUMNS_BY_TYPE)))
+        columns = {
+            name: f"{kind.typeName()}_values[{index}]"
+            for kind, names in _COLUMNS_BY_TYPE.items()
+            for index, name in enumerate(names)
+        }
+        return derive(parsed, **columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadstead import schemas
-from roadstead.frames import derive, summarize
+from roadstead.frames import compile_apart, derive, summarize
 from roadstead.functions.clock import local_to_utc, parse_utc_time
 from roadstead.functions.numbers import parse_number
 from roadstead.settings import DEFAULTS
@@ -57,7 +57,7 @@ def hourly_measures(responses: DataFrame, measures: StructType, zone: str) -> Da
         *(f"to_json(entry.{name}) AS {name}" for name in measures.names),
     )
     hours = derive(
-        texts,
+        compile_apart(texts),
         wall_clock=parse_utc_time("if(contains(time, 'T'), time, NULL)"),
         hour_key=local_to_utc("wall_clock", zone),
         **{field.name: parse_number(field.name, field.dataType) for field in measures},

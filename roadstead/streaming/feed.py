@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from roadstead import schemas
 from roadstead.frames import Expression, derive
-from roadstead.functions.clock import month_of, utc_date, utc_month
+from roadstead.functions.clock import month_of, utc_date
 from roadstead.operators.joins import Lookup
 from roadstead.operators.pings import geofence, to_pings
 from roadstead.schemas import BIGINT, PING_KEY, STRING, struct
@@ -52,8 +52,7 @@ class FeedJob(StreamJob):
         earlier = derive(self.admitted(months).where(f"increment < {increment}"), day=day)
         earlier = ship_days.attach_to(earlier, ["mmsi", "day"], "left_semi").select(*PING_KEY)
         new = to_pings(rows, self.settings).join(earlier, list(PING_KEY), "left_anti")
-        filed = derive(self.prepare(new), month=utc_month("base_date_time"))
-        filed = derive(filed.hint("rebalance", "month"), increment=f"{increment}L")
+        filed = derive(self.prepare(new), month=month_of(day), increment=f"{increment}L")
         self.ledger.replace_partitions(filed)
         self.apply(self.admitted(months).where(f"increment = {increment}"), months, increment)
 
