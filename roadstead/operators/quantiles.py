@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from roadstead.frames import derive, summarize
+from roadstead.operators.joins import Lookup
 from roadstead.runtime import materialize
 
 # A band spans 0.02% of its values' magnitude. The range of doubles bounds their number.
@@ -79,7 +80,7 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], /, **wanted: Quantil
     )
     in_band = f"OVER (PARTITION BY {', '.join([*keys, 'band'])} ORDER BY value)"
     candidates = derive(
-        banded.join(bands.where(holds_rank), [*keys, "band"]),
+        Lookup.of(bands.where(holds_rank)).attach_to(banded, [*keys, "band"], "inner"),
         through=f"below + sum(occurrences) {in_band}",
     )
 

@@ -101,13 +101,17 @@ class Features(_Section):
 
 @dataclass(frozen=True)
 class Training(_Section):
-    """How visits are split (at UTC midnight) and which target and features a model sees."""
+    """How visits are split (at UTC midnight) and which target and features a model sees.
+
+    Codes such as ``vessel_type`` count as plain numbers unless they are named in ``categorical``.
+    """
 
     validation_from: date = date(2024, 7, 1)
     test_from: date = date(2025, 1, 1)
     cap_hours: int = 72
     max_correlation: float = 0.95
     refit_on_validation: bool = True
+    categorical: tuple[str, ...] = ()
 
     def _validate(self) -> None:
         _require(self.validation_from < self.test_from, "validation must begin before the test")
@@ -168,6 +172,8 @@ class Settings:
         for name in ("validation_from", "test_from"):
             if isinstance(training.get(name), str):
                 training[name] = date.fromisoformat(training[name])
+        if isinstance(training.get("categorical"), list):
+            training["categorical"] = tuple(training["categorical"])
         return cls().override(**{**document, "training": training})
 
 

@@ -22,6 +22,7 @@ _TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 # A file goes by its own name, or by that of the file_name=... folder that Spark wrote it to.
 _NAME_IN_PATH = r"(?:/file_name=([^/]+)/[^/]+|/([^/]+))\z"
 _DAY_IN_NAME = r"ais-((?!0000)\d{4}-\d\d-\d\d)"
+_DAY_IN_PATH = _DAY_IN_NAME + r"[^/]*(?:/part-[^/]+)?\z"
 
 
 def file_date(file_name: Expression) -> Column:
@@ -56,9 +57,9 @@ def read_lines(
     """
     text = spark.read.options(**_TEXT_OPTIONS).format("text").load(landing)
     if days is not None:
-        listed = F.split(F.lit(",".join(map(str, days))), ",")
-        day = file_date(file_name("_metadata.file_path"))
-        text = text.where(F.array_contains(listed, day.cast("string")))
+        # Spark tests this once more on every line, so it reads the day without decoding the path.
+        day = F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1)
+        text = text.where(day.isin([str(wanted) for wanted in days]))
     return in_file_order(_with_origin(text))
 
 

@@ -114,9 +114,10 @@ class Delivery:
         return cls(lines, Lookup.of(files.drop("names")), file_key)
 
     def days(self) -> DataFrame:
-        """Per ``file_date``, its ``files`` and all their ``lines``."""
+        """Per ``file_date``, its ``files``, all their ``lines`` and its ``batch``."""
         dated = self.files.rows.where("file_date IS NOT NULL")
-        return summarize(dated, ["file_date"], files="count(*)", lines="sum(lines)")
+        days = summarize(dated, ["file_date"], files="count(*)", lines="sum(lines)")
+        return derive(days, batch=half_year("file_date"))
 
     def reports(self) -> DataFrame:
         """One typed report per well-formed data line. Unreadable values are null."""

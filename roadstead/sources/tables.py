@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadstead.errors import MissingDatasetError
-from roadstead.frames import small_frame
+from roadstead.frames import small_frame, stack
+from roadstead.operators.joins import Lookup
 from roadstead.runtime import materialize
 from roadstead.schemas import project
 from roadstead.sources.files import Location
@@ -77,12 +78,9 @@ class Table:
 
         Partition folders named in ``also`` are overwritten even if no row falls in them.
         """
-        existing = {folder for folder in also if (self.location / folder).exists()}
-        emptied = existing - self.partitions_of(rows) if existing else set()
-        self._write(rows, "dynamic")
-        for folder in sorted(emptied):
-            nothing = self._scan([]).drop(*self.partition_by)
-            nothing.write.mode("overwrite").parquet((self.location / folder).path)
+        # An upsert that was left staged would otherwise be published over these rows later.
+        self.recover()
+        self._swap_in(rows, also)
 
     def upsert(
         self,
@@ -103,11 +101,10 @@ class Table:
         self.recover()
         rows = materialize(project(rows, self.schema))
         address = list(dict.fromkeys([*key, *self.partition_by]))
-        replaced = rows.select(*address)
-        if outdated is not None:
-            replaced = replaced.unionByName(outdated.select(*address))
-        folders = self.partitions_of(replaced)
-        others = self.read_partitions(folders).join(replaced, list(key), "left_anti")
+        named = [rows] if outdated is None else [rows, outdated]
+        replaced = Lookup.of(stack(part.select(*address) for part in named))
+        folders = self.partitions_of(replaced.rows)
+        others = replaced.attach_to(self.read_partitions(folders), key, "left_anti")
 
         staged = others.unionByName(rows).hint("rebalance", *self.partition_by)
         staged.write.mode("overwrite").parquet((self._changes / "staged").path)
@@ -121,7 +118,7 @@ class Table:
         if change is None or self.has_applied(change["id"]):
             return
         staged = self.spark.read.schema(self.schema).parquet((self._changes / "staged").path)
-        self.replace_partitions(staged, also=change["folders"])
+        self._swap_in(staged, also=change["folders"])
         self._receipt(change["id"]).touch()
 
     def has_applied(self, change_id: str) -> bool:
@@ -144,6 +141,14 @@ class Table:
             reader = reader.option("basePath", self.path)
         return reader.parquet(*paths).selectExpr(*self.schema.names)
 
+    def _swap_in(self, rows: DataFrame, also: Collection[str]) -> None:
+        existing = {folder for folder in also if (self.location / folder).exists()}
+        emptied = existing - self.partitions_of(rows) if existing else set()
+        self._write(rows, "dynamic")
+        for folder in sorted(emptied):
+            nothing = self._scan([]).drop(*self.partition_by)
+            nothing.write.mode("overwrite").parquet((self.location / folder).path)
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = project(rows, self.schema).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from roadstead import schemas
 from roadstead.frames import derive
-from roadstead.functions.clock import half_year
 from roadstead.operators.pings import first_per_key
 from roadstead.settings import DEFAULTS, Settings
 from roadstead.sources import daily_files
@@ -43,7 +42,7 @@ class CsvIngest(StreamJob):
         bronze = self.warehouse.bronze
         bronze.recover()
         delivery = Delivery.of(daily_files.in_file_order(rows))
-        days = bronze.partitions_of(derive(delivery.days(), batch=half_year("file_date")))
+        days = bronze.partitions_of(delivery.days())
         candidates = derive(delivery.pings(self.settings), stored="false").unionByName(
             derive(bronze.read_partitions(days), stored="true")
         )

@@ -119,6 +119,12 @@ def test_of_two_equal_features_the_later_is_dropped(data):
     assert data.encoding.categories["quay"][-1] == "far"
 
 
+def test_a_code_can_be_declared_categorical(visits):
+    declared = DEFAULTS.override(training={"categorical": ("noise",)}).training
+    encoding = TrainingSet.of(visits, declared, ["queue", "noise"]).encoding
+    assert sorted(encoding.categories["noise"]) == ["false", "true"]
+
+
 @pytest.mark.parametrize(
     ("errors", "expected"),
     [([3, 2, 2, 2, 1], (2, 4)), ([3, 2, 2, 1], (4, None)), ([1], (1, None))],

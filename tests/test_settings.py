@@ -9,7 +9,7 @@ from roadstead import DEFAULTS, Settings
 
 
 def test_a_file_changes_only_what_it_names():
-    text = "[port]\nlatitude = 1\n[training]\ntest_from = 2025-06-01"
+    text = "[port]\nlatitude = 1\n[training]\ntest_from = 2025-06-01\ncategorical = ['status']"
     settings = Settings.from_document(tomllib.loads(text))
     assert (settings.port.latitude, settings.training.test_from) == (1, date(2025, 6, 1))
     assert settings.rules == DEFAULTS.rules

@@ -61,17 +61,29 @@ def test_a_row_that_moves_leaves_its_old_partition_empty(table, rows):
     assert content(table) == [(1, "007", "one"), (2, "007", "two"), (3, "007", "moved")]
 
 
-def test_an_upsert_that_dies_while_swapping_partitions_loses_nothing(table, rows, monkeypatch):
+@pytest.fixture
+def crashed(table, rows, monkeypatch):
+    """The table after an upsert died between removing a partition and putting the new one there."""
+
     def lose_the_partition(*_, **__):
         for file in data_files(Path(table.path) / "part=007"):
             file.unlink()
         raise OSError("lost the connection")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "replace_partitions", lose_the_partition)
+        patch.setattr(Table, "_swap_in", lose_the_partition)
         table.upsert(rows((2, "007", "new")), ["id"], change_id="first")
-    assert not table.has_applied("first")
+    return table
+
+
+def test_an_upsert_that_dies_while_swapping_partitions_loses_nothing(crashed):
+    assert not crashed.has_applied("first")
+    crashed.recover()
+    assert crashed.has_applied("first")
+    assert [text for _, _, text in content(crashed)] == ["one", "new", "three"]
+
 
-    table.recover()
-    assert table.has_applied("first")
-    assert [text for _, _, text in content(table)] == ["one", "new", "three"]
+def test_an_unfinished_upsert_does_not_undo_a_later_write(crashed, rows):
+    crashed.replace_partitions(rows((5, "007", "later")))
+    crashed.recover()
+    assert [text for _, _, text in content(crashed)] == ["three", "later"]
