@@ -44,6 +44,13 @@ STREAM_JOBS = {
     )
 }
 
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number above 0")
+    return int(text)
+
+
 ARGUMENTS: dict[str, dict[str, Any]] = {
     "landing": {"help": "folder of daily CSV files, plain or compressed"},
     "feed": {"help": "Parquet table of typed ship reports"},
@@ -57,9 +64,9 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "job": {"choices": list(STREAM_JOBS)},
     "source": {"help": "folder to watch"},
     "run_name": {"help": "give the same name again to continue a stopped run"},
-    "--days-per-step": {"type": int, "default": bronze.DAYS_PER_STEP},
+    "--days-per-step": {"type": _positive, "default": bronze.DAYS_PER_STEP},
     "--single-file": {"action": "store_true"},
-    "--trials": {"type": int, "default": experiments.TRIALS},
+    "--trials": {"type": _positive, "default": experiments.TRIALS},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 
@@ -294,7 +301,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Bad data or a missing dataset gives a message and exit status 1."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "last", None) and args.last < args.first:
+        parser.error(f"the last day, {args.last}, is before the first")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roadstead").setLevel(logging.INFO)
     spark = start_session(f"roadstead {args.command}")

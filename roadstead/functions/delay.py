@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from roadstead.frames import Expression, as_column
 from roadstead.functions.numbers import clip
 
+# The bounds of a forecast interval, with the share of waits that should lie below each.
+QUANTILE_LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+
 # Minutes at which delay classes 1, 2 and 3 begin.
 CLASS_STARTS = (60, 360, 1440)
 

@@ -20,8 +20,6 @@ from roadstead.settings import DEFAULTS, Settings, Trees
 
 log = logging.getLogger(__name__)
 
-QUANTILE_LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-
 # To a thousandth, residuals of a log wait take some thousand values however many visits there are.
 # Their exact quantile then needs little memory and, unlike a sketch, ignores the order of tasks.
 _RESIDUAL = "rint(residual * 1000) / 1000"

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from roadstead.frames import derive, summarize
-from roadstead.functions.delay import delay_class, to_log_scale, to_minutes
+from roadstead.functions.delay import QUANTILE_LEVELS, delay_class, to_log_scale, to_minutes
 from roadstead.functions.numbers import finite
 from roadstead.operators.joins import Lookup
 from roadstead.operators.quantiles import MEDIAN, count_values, exact_quantiles, interpolated
 from roadstead.runtime import materialize
 
-BOUNDS = ("p10", "p50", "p90")
+BOUNDS = tuple(QUANTILE_LEVELS)
 HISTOGRAM_BINS = 100
 SAMPLE_SIZE = 5000
 
@@ -96,6 +96,24 @@ def interval_metrics(forecasts: DataFrame, by: str = "run_id") -> DataFrame:
     return _with_median(scores, complete, by, "p50_median_ae", "abs(actual - p50)")
 
 
+def quantile_calibration(forecasts: DataFrame, by: str = "run_id") -> DataFrame:
+    """Per bound, the shares of waits below it and at most at it, and its pinball loss in minutes.
+
+    A sound bound has its ``level`` between the two shares. This shows which end of an interval is
+    to blame when coverage falls short.
+    """
+    bounds = ", ".join(f"'{name}', {level}D, {name}" for name, level in QUANTILE_LEVELS.items())
+    stacked = f"stack({len(QUANTILE_LEVELS)}, {bounds}) AS (bound, level, minutes)"
+    return summarize(
+        forecasts.selectExpr(by, "actual", stacked).where("minutes IS NOT NULL"),
+        [by, "bound", "level"],
+        forecasts="count(*)",
+        share_below="avg(int(actual < minutes))",
+        share_at_most="avg(int(actual <= minutes))",
+        pinball_loss="avg((actual - minutes) * (level - int(actual < minutes)))",
+    )
+
+
 def class_confusion(forecasts: DataFrame, by: str = "run_id") -> DataFrame:
     """Forecasts per pair of actual and predicted class, and their share of the actual class."""
     cells = summarize(forecasts, [by, "actual_class", "predicted_class"], forecasts="count(*)")

@@ -15,7 +15,7 @@ from roadstead.operators.joins import Lookup
 from roadstead.operators.kinematics import mooring_transition
 from roadstead.operators.ordering import look_back
 from roadstead.operators.tracks import SEGMENT
-from roadstead.runtime import materialize
+from roadstead.runtime import materialize, shuffle_partitions
 from roadstead.settings import DEFAULTS, Rules
 
 RECENT_WAIT_HOURS = 24
@@ -148,6 +148,7 @@ def hourly_waiting_queue(visits: DataFrame) -> DataFrame:
     hours = (
         stack([cohorts, period])
         .where("first_hour <= last_hour")
+        .repartition(shuffle_partitions(visits.sparkSession), "first_hour", "last_hour")
         .selectExpr("*", "explode(sequence(first_hour, last_hour)) AS hour_no")
     )
     waiting = "FILTER (WHERE hour_no < moored_hour)"

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstead import schemas
 from roadstead.frames import derive, small_frame, summarize
-from roadstead.functions.delay import to_minutes
+from roadstead.functions.delay import QUANTILE_LEVELS, to_minutes
 from roadstead.models import evaluation
-from roadstead.models.boosting import QUANTILE_LEVELS, fit_mean_model, fit_quantile_model
+from roadstead.models.boosting import fit_mean_model, fit_quantile_model
 from roadstead.models.ensemble import Ensemble
 from roadstead.models.explain import explain
 from roadstead.models.runs import MEAN, RunStore, SavedRun

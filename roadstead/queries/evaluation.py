@@ -53,6 +53,11 @@ def interval_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.interval_metrics(forecasts_in_minutes(spark, folder))
 
 
+def quantile_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each run's P10, P50 and P90 lie above the observed wait, and their pinball loss."""
+    return evaluation.quantile_calibration(forecasts_in_minutes(spark, folder))
+
+
 def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """A 100-bin histogram of each run's forecast errors."""
     return evaluation.residual_histogram(forecasts_in_minutes(spark, folder))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadstead.models.splits import with_split
 from roadstead.plans.datasets import build_weather
 from roadstead.queries import inputs
 from roadstead.runtime import scratch_folder
@@ -61,9 +62,10 @@ def stream_arrival_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """The wait that a saved model forecast for each visit as it began, and the wait observed.
 
     The model learns from the archive's train and validation visits, so only the forecasts for
-    later visits are out of sample.
+    later visits are ``out_of_sample``.
     """
     warehouse = inputs.with_bronze(spark, folder)
     build_weather(warehouse, *Archive(spark, folder).responses())
     train_live_model(warehouse, warehouse.bronze.read(), inputs.QUERY_SETTINGS)
-    return _replay_feed(ArrivalForecasts, warehouse, folder)
+    forecasts = _replay_feed(ArrivalForecasts, warehouse, folder)
+    return with_split(forecasts).selectExpr(*forecasts.columns, "NOT in_final_fit AS out_of_sample")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadstead.models.boosting import QUANTILE_LEVELS, fit_mean_model
+from roadstead.functions.delay import QUANTILE_LEVELS
+from roadstead.models.boosting import fit_mean_model
 from roadstead.models.explain import explain
 from roadstead.models.runs import MEAN
 from roadstead.models.training_set import TrainingSet

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstead.operators import congestion, visits
 from roadstead.operators.imputation import DIMENSIONS, impute
+from roadstead.operators.kinematics import mooring_transition
 from roadstead.operators.pings import to_port_pings
 from roadstead.operators.tracks import Tracks
 from roadstead.plans.gold import update_visits
@@ -37,6 +38,13 @@ def visit_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return update_visits(inputs.with_bronze(spark, folder))
 
 
+def mooring_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The pings behind the port's throughput: when and where a ship's status turned to moored."""
+    bronze = inputs.pings(spark, folder, "latitude", "longitude", "status")
+    marked = Tracks(bronze, measures=[visits.VISIT_ID, mooring_transition()]).pings()
+    return marked.where("turned_moored").drop("status", "turned_moored")
+
+
 def hourly_port_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour: ships present, their mean speed, and ships that turned to moored."""
     return congestion.hourly_port_state(inputs.pings(spark, folder, "sog", "status"))

@@ -37,17 +37,6 @@ SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-# For runs of minutes on one machine, which end before the JVM's optimizing compiler pays off.
-SHORT_LOCAL_RUN = {
-    "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
-        "-XX:+UseParallelGC -Xms2g -Xmn1g -XX:+UseTransparentHugePages"
-    ),
-    "spark.buffer.pageSize": "2m",
-    "spark.ui.showConsoleProgress": "false",
-}
-
 _scratch_lock = threading.Lock()
 
 

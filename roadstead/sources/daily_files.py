@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from roadstead.frames import Expression, as_column, summarize
 from roadstead.operators.joins import Lookup
 from roadstead.runtime import materialize
+from roadstead.sources.files import Location
 
-_TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+_FILE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 # A file goes by its own name, or by that of the file_name=... folder that Spark wrote it to.
 _NAME_IN_PATH = r"(?:/file_name=([^/]+)/[^/]+|/([^/]+))\z"
@@ -43,7 +44,7 @@ def file_name(file_path: Expression) -> Column:
 
 def landed_days(spark: SparkSession, landing: str) -> set[date]:
     """The days that have a file under ``landing``, found without opening any."""
-    paths = spark.read.format("binaryFile").load(landing, recursiveFileLookup=True)
+    paths = spark.read.load(Location(spark, landing).require(), "binaryFile", **_FILE_OPTIONS)
     days = paths.select(file_date(file_name("_metadata.file_path")).alias("day"))
     return {day for (day,) in days.distinct().collect() if day is not None}
 
@@ -55,7 +56,7 @@ def read_lines(
 
     With ``days``, files of other days are ruled out by name and never opened.
     """
-    text = spark.read.options(**_TEXT_OPTIONS).format("text").load(landing)
+    text = spark.read.load(Location(spark, landing).require(), "text", **_FILE_OPTIONS)
     if days is not None:
         # Spark tests this once more on every line, so it reads the day without decoding the path.
         day = F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1)
@@ -65,7 +66,7 @@ def read_lines(
 
 def stream_lines(spark: SparkSession, landing: str, max_files: int) -> DataFrame:
     """New files as a stream of lines. Pass each micro-batch through ``in_file_order``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=max_files)
+    reader = spark.readStream.options(**_FILE_OPTIONS, maxFilesPerTrigger=max_files)
     # By default a stream ignores files a week older than its newest, which a backfill may be.
     reader = reader.option("maxFileAge", "36500d").schema("value string")
     return _with_origin(reader.format("text").load(landing))

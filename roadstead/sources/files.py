@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from roadstead.errors import MissingDatasetError
+
 
 @dataclass(frozen=True)
 class Location:
@@ -32,6 +34,12 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._handle)
 
+    def require(self) -> str:
+        """The path, which must exist."""
+        if not self.exists():
+            raise MissingDatasetError(f"no dataset at {self.path}")
+        return self.path
+
     def glob(self, pattern: str) -> list[str]:
         """Sorted paths that match ``pattern``, relative to this folder."""
         depth = pattern.count("/") + 1

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadstead.errors import MissingDatasetError
 from roadstead.frames import small_frame, stack
 from roadstead.operators.joins import Lookup
 from roadstead.runtime import materialize
@@ -48,11 +47,9 @@ class Table:
 
     def read(self, missing_ok: bool = False) -> DataFrame:
         """All rows. A table that was never written is an error, or empty with ``missing_ok``."""
-        if self.location.exists():
-            return self._scan([self.path])
-        if missing_ok:
+        if missing_ok and not self.location.exists():
             return self._scan([])
-        raise MissingDatasetError(f"no dataset at {self.path}")
+        return self._scan([self.location.require()])
 
     def read_partitions(self, folders: Collection[str]) -> DataFrame:
         """The rows of some partitions, without listing the files of all others."""

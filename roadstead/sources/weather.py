@@ -12,11 +12,13 @@ from roadstead.frames import compile_apart, derive, summarize
 from roadstead.functions.clock import local_to_utc, parse_utc_time
 from roadstead.functions.numbers import parse_number
 from roadstead.settings import DEFAULTS
+from roadstead.sources.files import Location
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """One row per JSON file under ``path``. A file saved later counts as the newer response."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    folder = Location(spark, path).require()
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     return files.selectExpr(
         "struct(_metadata.file_modification_time, _metadata.file_path) AS response_id",
         "value AS body",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from roadstead.settings import DEFAULTS, Settings
+from roadstead.sources.files import Location
 from roadstead.sources.warehouse import Warehouse
 
 
@@ -23,6 +24,7 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint: at an interval like "1 minute", or until nothing is new."""
+        Location(self.warehouse.spark, self.source).require()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = self.warehouse.location / f"live/{self.name}/checkpoint"
         writer = self.stream().writeStream.foreachBatch(self.process).trigger(**trigger)

@@ -10,25 +10,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from roadstead.operators.joins import BROADCAST_LIMIT_SETTING
-from roadstead.runtime import SHORT_LOCAL_RUN, SINGLE_TASK_LIMIT_SETTING, start_session
+from roadstead.runtime import SINGLE_TASK_LIMIT_SETTING
 from roadstead.sources.warehouse import Warehouse
 from tests.awkward_archive import write_awkward_archive
+from tests.local_session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session in a zone with daylight saving and a 45-minute offset, which nothing may notice."""
-    session = start_session(
-        "tests",
-        {
-            **SHORT_LOCAL_RUN,
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session("tests", {"spark.sql.session.timeZone": "Pacific/Chatham"})
 
 
 @pytest.fixture(scope="session")

@@ -101,3 +101,10 @@ def test_a_missing_dataset_gives_a_message_and_a_failing_status(warehouse, run,
     with caplog.at_level(logging.ERROR):
         assert run(warehouse, "gold") == 1
     assert str(Path(warehouse.bronze.path)) in caplog.text
+    assert run(warehouse, "ingest", f"{warehouse.root}/no-landing", "2026-01-01") == 1
+
+
+@pytest.mark.parametrize("words", [["2026-01-01"], ["--days-per-step", "0"]])
+def test_a_senseless_backfill_is_refused(warehouse, run, words):
+    with pytest.raises(SystemExit, match="2"):
+        run(warehouse, "backfill", "landing", "2026-01-02", *words)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from roadstead.models.boosting import QUANTILE_LEVELS
+from roadstead.functions.delay import QUANTILE_LEVELS
 from roadstead.queries import live, training
 from roadstead.queries.inputs import QUERY_SETTINGS
 from tests.builders import column, records

@@ -13,7 +13,8 @@ from pytest import approx
 
 from roadstead import DEFAULTS, MissingDatasetError, Settings, ValidationError
 from roadstead.frames import derive, small_frame
-from roadstead.models.boosting import QUANTILE_LEVELS, EarlyStopping, fit_mean_model, stopping_point
+from roadstead.functions.delay import QUANTILE_LEVELS
+from roadstead.models.boosting import EarlyStopping, fit_mean_model, stopping_point
 from roadstead.models.encoding import Encoding
 from roadstead.models.ensemble import LEAF, Ensemble, Tree, trees_of
 from roadstead.models.explain import explain
