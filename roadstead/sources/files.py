@@ -34,6 +34,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._handle)
 
+    def has_content(self) -> bool:
+        """Whether this is a file, or a folder with anything in it."""
+        return self.exists() and self._file_system.listStatusIterator(self._handle).hasNext()
+
     def require(self) -> str:
         """The path, which must exist."""
         if not self.exists():

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roadstead.errors import MissingDatasetError
 from roadstead.frames import small_frame, stack
 from roadstead.operators.joins import Lookup
 from roadstead.runtime import materialize
@@ -46,10 +47,17 @@ class Table:
         return Location(self.spark, self.path)
 
     def read(self, missing_ok: bool = False) -> DataFrame:
-        """All rows. A table that was never written is an error, or empty with ``missing_ok``."""
-        if missing_ok and not self.location.exists():
+        """All rows. A table that was never written is an error, or empty with ``missing_ok``.
+
+        An overwrite that failed leaves a folder behind, which must not pass for an empty table.
+        """
+        if (self.location / "_temporary").exists():
+            raise MissingDatasetError(f"the dataset at {self.path} is not completely written")
+        if self.location.has_content():
+            return self._scan([self.path])
+        if missing_ok:
             return self._scan([])
-        return self._scan([self.location.require()])
+        raise MissingDatasetError(f"no dataset at {self.path}")
 
     def read_partitions(self, folders: Collection[str]) -> DataFrame:
         """The rows of some partitions, without listing the files of all others."""

@@ -42,6 +42,14 @@ def test_rows_of_the_wrong_shape_are_refused_before_anything_is_lost(table, rows
     assert len(content(table)) == 3
 
 
+def test_a_failed_overwrite_does_not_pass_for_an_empty_table(spark, table):
+    failing = spark.range(2).selectExpr("id", "'x' AS part", "string(raise_error('lost')) AS text")
+    with pytest.raises(Exception, match="lost"):
+        table.overwrite(failing)
+    with pytest.raises(MissingDatasetError):
+        table.read()
+
+
 def test_files_without_a_declared_column_are_noticed(warehouse, table):
     table.validate_files()
     with pytest.raises(ValidationError, match="extra"):
