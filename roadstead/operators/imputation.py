@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from roadstead.frames import derive, summarize
+from roadstead.frames import derive, stack, summarize
 from roadstead.functions.numbers import null_above
 from roadstead.operators.joins import Lookup
 from roadstead.operators.quantiles import (
@@ -16,7 +16,7 @@ from roadstead.operators.quantiles import (
     exact_quantiles,
 )
 from roadstead.operators.tracks import TrackMeasure, Tracks
-from roadstead.runtime import materialize
+from roadstead.runtime import concurrently
 from roadstead.settings import DEFAULTS, Rules
 
 DIMENSIONS = ("draft", "length", "width")
@@ -37,19 +37,16 @@ def type_medians(pings: DataFrame, exact: bool = True, scope: Sequence[str] = ()
         }
         return summarize(pings, keys, pings="count(*)", **estimates)
 
-    # A ship repeats its dimensions in every report, so there are few distinct combinations.
-    shapes = materialize(summarize(pings, [*keys, *DIMENSIONS], pings="count(*)"))
-    values = derive(shapes, **_MEDIAN_INPUTS).unpivot(
-        [*keys, "pings"], list(DIMENSIONS), "dimension", "value"
-    )
+    values = derive(pings, **_MEDIAN_INPUTS).unpivot(keys, list(DIMENSIONS), "dimension", "value")
     groups = [*keys, "dimension"]
-    counts = count_values(values, groups, weight="pings")
+    counts = count_values(values, groups)
     medians = exact_quantiles(counts, groups, median=covering_rank(0.5))
-    by_dimension = {
-        f"median_{name}": f"max(if(dimension = '{name}', median, NULL))" for name in DIMENSIONS
-    }
-    totals = summarize(shapes, keys, pings="sum(pings)")
-    return totals.join(summarize(medians, keys, **by_dimension), keys, "left")
+    return summarize(
+        stack([counts, medians]),
+        keys,
+        pings=f"sum(occurrences) DIV {len(DIMENSIONS)}",
+        **{f"median_{name}": f"max(if(dimension = '{name}', median, NULL))" for name in DIMENSIONS},
+    )
 
 
 def flag_missing(pings: DataFrame, columns: Sequence[str], flag: str = "imputed_flag") -> DataFrame:
@@ -73,13 +70,19 @@ def impute(
     An impossible speed is handed on to the nulls after it before it is removed, so those end up
     null too. ``measures`` are taken along the filled tracks in the same pass.
     """
-    tracked = Tracks(flag_missing(pings, columns), rules, measures, columns, scope).pings()
+    tracks = Tracks(flag_missing(pings, columns), rules, measures, columns, scope)
+    if set(columns) & set(DIMENSIONS):
+        tracked, medians = concurrently(
+            pings.sparkSession,
+            lambda: tracks.pings(summarize_now=True),
+            lambda: Lookup.of(type_medians(pings, rules.exact_medians, scope).drop("pings")),
+        )
+        tracked = medians.attach_to(tracked, [*scope, "vessel_type"])
+    else:
+        tracked = tracks.pings()
     tracked = flag_missing(tracked, columns, "fallback_flag")
 
     fallbacks = {name: f"median_{name}" if name in DIMENSIONS else "0D" for name in columns}
-    if set(columns) & set(DIMENSIONS):
-        medians = type_medians(pings, rules.exact_medians, scope).drop("pings")
-        tracked = Lookup.of(medians).attach_to(tracked, [*scope, "vessel_type"])
     filled = {name: f"coalesce({name}, {fallback})" for name, fallback in fallbacks.items()}
     if "sog" in columns:
         filled["sog"] = null_above(filled["sog"], rules.max_speed_knots)

@@ -16,7 +16,7 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that was computed once and measured. This is the library's only broadcast.
+    """A table that was computed once and measured. No other code asks for a broadcast.
 
     Hours, vessel types and files are few next to pings, and one of them can match a large share
     of all pings. Broadcasting them spares the pings a shuffle on such a key. A lookup over the

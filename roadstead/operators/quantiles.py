@@ -51,8 +51,12 @@ MEDIAN = interpolated(0.5)
 def count_values(
     rows: DataFrame, keys: Sequence[str], value: str = "value", weight: str = "1"
 ) -> DataFrame:
-    """Per group, each distinct ``value`` with the number of its ``occurrences``."""
-    return summarize(derive(rows, value=value), [*keys, "value"], occurrences=f"sum({weight})")
+    """Per group, each distinct ``value``, null included, with its number of ``occurrences``.
+
+    This is the only pass over ``rows``; the counts are stored for the passes that follow.
+    """
+    named = derive(rows, value=value)
+    return materialize(summarize(named, [*keys, "value"], occurrences=f"sum({weight})"))
 
 
 def exact_quantiles(counts: DataFrame, keys: Sequence[str], /, **wanted: Quantile) -> DataFrame:
@@ -61,7 +65,7 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], /, **wanted: Quantil
     Null values are skipped. Without keys there is always exactly one row.
     """
     banded = derive(
-        materialize(counts).where("value IS NOT NULL AND NOT isnan(value)"),
+        counts.where("value IS NOT NULL AND NOT isnan(value)"),
         band=f"if(abs(value) < double('inf'), {_BAND}, bigint(sign(value)) * 8000000)",
     )
     ranks = {

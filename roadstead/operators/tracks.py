@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 
 from roadstead.frames import Expression, derive, summarize
 from roadstead.functions.clock import DAY_SECONDS
+from roadstead.runtime import materialize
 from roadstead.settings import DEFAULTS, Rules
 
 # Windows for the SQL of a measure. Tracks fills in the columns that identify a ship.
@@ -86,8 +87,11 @@ class Tracks:
     fill: Sequence[str] = ()
     scope: Sequence[str] = ()
 
-    def pings(self) -> DataFrame:
-        """The source rows with their nulls filled and the measures' output columns added."""
+    def pings(self, summarize_now: bool = False) -> DataFrame:
+        """The source rows with their nulls filled and the measures' output columns added.
+
+        ``summarize_now`` runs steps 1 to 3 at once, for a caller that has other passes under way.
+        """
         inherited = [
             "opening_gap",
             "opening_sog",
@@ -96,9 +100,10 @@ class Tracks:
             *(name for measure in self.measures for name in measure.inherited),
         ]
         key = [*self._ship, "segment"]
+        context = self.segments().selectExpr(*key, *inherited)
+        context = materialize(context) if summarize_now else context
         # The pings are already partitioned and sorted by this key, so a merge join moves none.
-        context = self.segments().selectExpr(*key, *inherited).hint("merge")
-        joined = self._running.join(context, key, "left")
+        joined = self._running.join(context.hint("merge"), key, "left")
         joined = derive(joined, **self._merge(measure.combined for measure in self.measures))
         filled = {name: f"coalesce(heard_{name}, nearest_{name})" for name in self.fill}
         output = self._merge([filled, *(measure.output for measure in self.measures)])

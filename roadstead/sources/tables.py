@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from roadstead.errors import MissingDatasetError
-from roadstead.frames import small_frame, stack
+from roadstead.frames import derive, small_frame, stack
 from roadstead.operators.joins import Lookup
 from roadstead.runtime import materialize
-from roadstead.schemas import project
+from roadstead.schemas import STRING, project
 from roadstead.sources.files import Location
 
 # Characters that Spark writes as %XX in the name of a partition folder.
@@ -144,7 +144,10 @@ class Table:
         reader = self.spark.read.schema(self.schema)
         if paths != [self.path]:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.schema.names)
+        # Empty text shares its partition folder with null, and would come back as null.
+        texts = [name for name in self.partition_by if self.schema[name].dataType == STRING]
+        restored = {name: f"coalesce({name}, '')" for name in texts}
+        return derive(reader.parquet(*paths), **restored).selectExpr(*self.schema.names)
 
     def _swap_in(self, rows: DataFrame, also: Collection[str]) -> None:
         existing = {folder for folder in also if (self.location / folder).exists()}

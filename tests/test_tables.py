@@ -1,5 +1,6 @@
 """Stored tables change only what they should, and survive a crash in mid-write."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -56,6 +57,14 @@ def test_files_without_a_declared_column_are_noticed(warehouse, table):
         warehouse.table("things", struct(SCHEMA, extra=STRING), "part").validate_files()
 
 
+def test_any_text_survives_as_a_partition_value_and_prunes_the_scan(table, rows, capsys):
+    table.upsert(rows((4, "", "blank")), ["id"])
+    blank = table.read().where("part = ''")
+    assert [row["text"] for row in blank.collect()] == ["blank"]
+    blank.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*part", capsys.readouterr().out)
+
+
 def test_an_upsert_rewrites_only_its_partitions(table, rows):
     other = Path(table.path) / "part=a%2Fb%3Ac%2A"
     before = data_files(other)
