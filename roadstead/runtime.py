@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from roadstead.sources.files import Location
 
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SINGLE_TASK_LIMIT_SETTING = "spark.roadstead.maxSingleTaskBytes"
-DEFAULT_SINGLE_TASK_LIMIT = 8 * 1024 * 1024
 MAX_CONCURRENT_ACTIONS = 8
 
 SESSION_DEFAULTS = {
@@ -37,7 +37,8 @@ SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
-_scratch_lock = threading.Lock()
+_PACKAGE = Path(__file__).parent
+_scratch_lock = threading.RLock()
 
 
 def start_session(name: str, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,57 +48,77 @@ def start_session(name: str, config: Mapping[str, str] | None = None) -> SparkSe
 
 
 def _scratch_root(spark: SparkSession) -> str:
-    """The shared folder named in ``spark.checkpoint.dir``; local mode may do without one."""
+    """The shared folder named in ``spark.checkpoint.dir``, or else one in the SQL warehouse."""
     context = spark.sparkContext
     with _scratch_lock:
         root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if root is None:
-            if context.master.partition("[")[0] != "local":
+            root = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+            if root.startswith("file:") and context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="roadstead-")
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(root)
+            context.setCheckpointDir(_new_folder(spark, root, "checkpoints"))
     return root
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new shared folder that lasts as long as this application."""
-    folder = Location(spark, _scratch_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+def _new_folder(spark: SparkSession, root: str, purpose: str) -> str:
+    folder = Location(spark, root) / f"{purpose}-{uuid.uuid4().hex}"
     folder.create_temporary()
     return folder.path
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new shared folder that lasts as long as this application."""
+    return _new_folder(spark, _scratch_root(spark), purpose)
+
+
+def share_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once, so that tasks can import it uninstalled."""
+    name = f"{_PACKAGE.name}.zip"
+    with _scratch_lock:
+        if any(file.endswith(f"/{name}") for file in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as package:
+            for module in _PACKAGE.rglob("*.py"):
+                package.write(module, module.relative_to(_PACKAGE.parent))
+        archive = Location(spark, scratch_folder(spark, "library")) / name
+        archive.write_bytes(content.getvalue())
+        spark.sparkContext.addPyFile(archive.uri())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
-    return materialize_and_measure(rows)[0]
+    _scratch_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet: smaller, and later passes read only the columns they need."""
+    folder = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, and the size of the rows in bytes as counted on the way."""
-    _scratch_root(rows.sparkSession)
     row_size = " + ".join(_size_in_bytes(f"`{part.name}`", part.dataType) for part in rows.schema)
     counts = Observation()
-    stored = rows.observe(
-        counts,
-        F.expr(f"coalesce(sum({row_size}), 0) AS size"),
-        F.expr("count_if(spark_partition_id() > 0) AS beyond_first_partition"),
-    ).checkpoint()
-    size, beyond_first_partition = counts.get.values()
-    limit = rows.sparkSession.conf.get(SINGLE_TASK_LIMIT_SETTING, str(DEFAULT_SINGLE_TASK_LIMIT))
-    if size <= int(limit) and not beyond_first_partition:
-        # A checkpoint forgets that it has one partition. Knowing so, Spark plans no shuffles.
-        stored = stored.coalesce(1)
-    return stored, size
+    stored = materialize(rows.observe(counts, F.expr(f"coalesce(sum({row_size}), 0) AS size")))
+    return stored, counts.get["size"]
 
 
 def _size_in_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(_size_in_bytes(f"{value}.{part.name}", part.dataType) for part in kind)
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return f"8 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, ArrayType):
-        return f"8 + 8 * coalesce(array_size({value}), 0)"
-    return "8"
+        item_size = _size_in_bytes("item", kind.elementType)
+        return f"8 + coalesce(aggregate({value}, 0L, (size, item) -> size + {item_size}), 0)"
+    if isinstance(kind, AtomicType):
+        return "8"
+    raise TypeError(f"cannot measure {value} of type {kind.simpleString()}")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -30,6 +30,10 @@ class Location:
     def _file_system(self) -> Any:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._file_system.makeQualified(self._handle).toUri().toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._handle)
@@ -63,7 +67,10 @@ class Location:
 
     def write_json(self, document: Any) -> None:
         """Write ``document`` as this file."""
-        content = json.dumps(document, indent=1, default=str).encode()
+        self.write_bytes(json.dumps(document, indent=1, default=str).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Write ``content`` as this file."""
         stream = self._file_system.create(self._handle, True)
         try:
             stream.write(content)

@@ -10,16 +10,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 from roadstead.operators.joins import BROADCAST_LIMIT_SETTING
-from roadstead.runtime import SINGLE_TASK_LIMIT_SETTING
+from roadstead.runtime import CHECKPOINT_SETTING
 from roadstead.sources.warehouse import Warehouse
 from tests.awkward_archive import write_awkward_archive
 from tests.local_session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a zone with daylight saving and a 45-minute offset, which nothing may notice."""
-    return local_session("tests", {"spark.sql.session.timeZone": "Pacific/Chatham"})
+    config = {
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
+    }
+    return local_session("tests", config)
 
 
 @pytest.fixture(scope="session")
@@ -65,4 +69,3 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure(BROADCAST_LIMIT_SETTING, -1)
-    configure(SINGLE_TASK_LIMIT_SETTING, -1)
