@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from roadstead import schemas
 from roadstead.errors import MissingDatasetError, ValidationError
 from roadstead.plans import bronze, datasets, experiments, gold, reporting, training
+from roadstead.plans.backtest import walk_forward
 from roadstead.plans.end_to_end import ForecastRun
+from roadstead.plans.remaining_wait import train_remaining_wait
 from roadstead.reports.quality import bronze_validation
 from roadstead.runtime import start_session
 from roadstead.settings import DEFAULTS, Settings
@@ -66,7 +68,6 @@ ARGUMENTS: dict[str, dict[str, Any]] = {
     "run_name": {"help": "give the same name again to continue a stopped run"},
     "--days-per-step": {"type": _positive, "default": bronze.DAYS_PER_STEP},
     "--single-file": {"action": "store_true"},
-    "--trials": {"type": _positive, "default": experiments.TRIALS},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 
@@ -222,6 +223,24 @@ def _train_live(call: Call) -> None:
     train_live_model(call.warehouse, gold.stored_pings(call.warehouse), call.settings)
 
 
+@command("train-remaining")
+def _train_remaining(call: Call) -> None:
+    """Train and save a model of the time left until mooring at each ping of the clean dataset."""
+    train_remaining_wait(call.warehouse, call.settings)
+
+
+@command("export-trees")
+def _export_trees(call: Call) -> None:
+    """Fit the mean model on the feature table and save it as a table of nodes."""
+    training.export_trees(call.warehouse, call.visit_features(), call.settings)
+
+
+@command("backtest")
+def _backtest(call: Call) -> None:
+    """Replay retraining at every half-year on the clean dataset, and store the forecasts."""
+    walk_forward(call.warehouse, call.settings)
+
+
 @command("score")
 def _score(call: Call) -> None:
     """Forecast the visits of the feature table with the latest run."""
@@ -236,10 +255,10 @@ def _explain(call: Call) -> DataFrame:
     )
 
 
-@command("tune", "--trials")
+@command("tune")
 def _tune(call: Call) -> DataFrame:
     """Search the tree settings for the lowest validation error."""
-    return experiments.tune(call.warehouse, call.visit_features(), call.settings, call.args.trials)
+    return experiments.tune(call.warehouse, call.visit_features(), call.settings)
 
 
 @command("compare-strategies")

@@ -1,158 +1,206 @@
-"""Fitting trees to the log wait with MLlib: a model of its mean and models of its quantiles."""
+"""Gradient-boosted trees with early stopping, grown by passes over distributed examples.
+
+MLlib's boosting has no pinball loss, patience, leaf penalties or missing values, does not shrink
+its first tree, and samples by position. Here tasks sum histograms over their examples, and only
+those sums are collected. They are exact, so a model does not depend on how its examples are laid
+out.
+
+A pass grows a tree by one level. To need about one pass per tree instead of one per level, the next
+few trees are begun before the last is finished. Their upper splits are thus chosen on residuals
+that are a few small steps old, as far as ``max_lag`` allows. Leaf values and the side of missing
+values are always set last, on exactly what all earlier trees left, so a fit cannot overshoot.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Any
-
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
-
-from roadstead.frames import derive, summarize
-from roadstead.models.ensemble import Ensemble, Tree, trees_of
-from roadstead.models.splits import TRAIN, VALIDATION
-from roadstead.models.training_set import TrainingSet
-from roadstead.runtime import concurrently, materialize
+import math
+from collections import deque
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import count, islice
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+
+from roadstead.models.ensemble import LEAF, Ensemble, Tree
+from roadstead.models.examples import Examples
+from roadstead.models.histograms import Answer, Block, Question, Sapling, add_answers
+from roadstead.models.losses import Loss, SquaredLoss
+from roadstead.models.splitting import correct_missing_side, propose_splits, split_tips
+from roadstead.runtime import concurrently, share_library
 from roadstead.settings import DEFAULTS, Settings, Trees
 
 log = logging.getLogger(__name__)
 
-# To a thousandth, residuals of a log wait take some thousand values however many visits there are.
-# Their exact quantile then needs little memory and, unlike a sketch, ignores the order of tasks.
-_RESIDUAL = "rint(residual * 1000) / 1000"
-
-
-def _tree_parameters(trees: Trees) -> dict[str, Any]:
-    return {
-        "maxDepth": trees.max_depth,
-        "maxBins": trees.max_bins,
-        "minInstancesPerNode": trees.min_child_samples,
-        "subsamplingRate": trees.subsample,
-        "featureSubsetStrategy": str(float(trees.colsample_bytree)),
-    }
-
-
-def _boost(examples: DataFrame, trees: Trees, count: int) -> GBTRegressionModel:
-    learner = GBTRegressor(
-        maxIter=count, stepSize=trees.learning_rate, seed=trees.seed, **_tree_parameters(trees)
-    )
-    return learner.fit(examples)
-
-
-def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
-    """The tree count with the lowest error, and the count at which patience runs out, if ever."""
-    best = 1
-    for count, error in enumerate(errors, start=1):
-        if error < errors[best - 1]:
-            best = count
-        if count - best >= patience:
-            return best, count
-    return best, None
-
-
-@dataclass(frozen=True)
-class EarlyStopping:
-    """A model grown on train visits, with the mean absolute validation error after each tree."""
-
-    data: TrainingSet
-    grown: GBTRegressionModel
-    validation_errors: list[float]
-    best_count: int
-
-    @classmethod
-    def run(cls, data: TrainingSet, trees: Trees = DEFAULTS.trees) -> EarlyStopping:
-        """Add trees until ``patience`` of them bring no new best, or up to ``max_trees``.
-
-        MLlib can only stop at the first tree that fails to improve, and cannot resume a fit. So a
-        longer model is fitted whenever one proves too short; doubling bounds the repeated work.
-        """
-        count = min(2 * trees.patience, trees.max_trees)
-        while True:
-            grown = _boost(data.examples_of(TRAIN), trees, count)
-            errors = grown.evaluateEachIteration(data.examples_of(VALIDATION), "absolute")
-            best, stop = stopping_point(errors, trees.patience)
-            if stop or count == trees.max_trees:
-                return cls(data, grown, list(errors[:stop]), best)
-            count = min(2 * count, trees.max_trees)
+# Every task sends whole histograms, so one with fewer examples costs more than it saves.
+MIN_EXAMPLES_PER_TASK = 2048
+MAX_EXAMPLES_PER_TASK = 1_000_000
 
-    def best_model(self) -> Ensemble:
-        """The model cut to the tree count with the lowest validation error."""
-        return Ensemble(self.data.encoding, trees_of(self.grown)).first(self.best_count)
+_MODELS_PER_PASS = 8
+_PASSES_PER_CHECKPOINT = 25
+_TASKS_PER_REDUCER = 64
 
-    def train_errors(self) -> list[float]:
-        """The counterpart of ``validation_errors`` on the train visits."""
-        errors = self.grown.evaluateEachIteration(self.data.examples_of(TRAIN), "absolute")
-        return list(errors[: len(self.validation_errors)])
 
+class Booster:
+    """One model as it grows. ``train_errors`` and ``validation_errors`` start at 0 trees.
 
-def fit_mean_model(data: TrainingSet, settings: Settings = DEFAULTS) -> Ensemble:
-    """Boosted trees under squared loss, as many as do best on the held-out validation visits.
-
-    With ``refit_on_validation``, that many are then fitted on train and validation together.
+    By itself it fits the examples that are not held out, until ``patience`` trees bring no new
+    best on those that are. With ``count_from`` it fits all, with as many trees as that one chose.
     """
-    trees = settings.trees
-
-    def refit(count: int) -> Ensemble:
-        return Ensemble(data.encoding, trees_of(_boost(data.examples, trees, count)))
-
-    if not settings.training.refit_on_validation:
-        model = EarlyStopping.run(data, trees).best_model()
-    elif trees.max_trees <= trees.patience:
-        # The search cannot stop early, so the refit need not wait for it and is cut afterwards.
-        search, longest = concurrently(
-            data.visits.sparkSession,
-            lambda: EarlyStopping.run(data, trees),
-            lambda: refit(trees.max_trees),
+
+    def __init__(
+        self, data: Examples, loss: Loss, settings: Trees, count_from: Booster | None = None
+    ) -> None:
+        self.data, self.loss, self.settings, self.count_from = data, loss, settings, count_from
+        self.base = loss.best_constant(data.rows if count_from else data.rows.where("NOT held_out"))
+        self.trees: list[Tree] = []
+        self.train_errors: list[float] = []
+        self.validation_errors: list[float] = []
+        self.checkpointed_trees = 0
+        self._lowest_at = loss.fewest_trees
+        self._saplings: deque[Sapling] = deque()
+        self._plant()
+
+    @property
+    def best_count(self) -> int:
+        """The earliest tree count with the lowest validation error so far."""
+        return self.count_from.best_count if self.count_from else self._lowest_at
+
+    def best_model(self) -> Ensemble:
+        """The model cut to its best count."""
+        return Ensemble(self.data.encoding, self.trees[: self.best_count], self.base)
+
+    def needs_pass(self) -> bool:
+        """Whether there is a tree to grow or to judge."""
+        if self.count_from:
+            return len(self.trees) < self.best_count
+        last = min(self.best_count + self.settings.patience, self.settings.max_trees)
+        return len(self.validation_errors) <= last
+
+    def is_finished(self) -> bool:
+        """Whether it will never need another pass."""
+        return not self.needs_pass() and (not self.count_from or self.count_from.is_finished())
+
+    def ask(self) -> Question:
+        """What the next pass should sum up."""
+        oldest = self._saplings[0] if self._saplings else None
+        return Question(
+            self.loss,
+            self.base,
+            recent=self.trees[self.checkpointed_trees :],
+            fits_held_out=self.count_from is not None,
+            subsample=self.settings.subsample,
+            growing=[sapling for sapling in self._saplings if sapling.tips],
+            grown=oldest if oldest and not oldest.tips else None,
         )
-        model = longest.first(search.best_count)
-    else:
-        model = refit(EarlyStopping.run(data, trees).best_count)
-    log.info("chose %d of at most %d trees", len(model.trees), trees.max_trees)
-    return model
 
+    def learn(self, question: Question, answer: Answer) -> None:
+        """Record the errors, finish the oldest tree if it is grown, and deepen the others."""
+        if len(self.validation_errors) == len(self.trees):
+            counts, sums = answer.errors
+            on_train, on_validation = (sums / np.maximum(counts, 1)).tolist()
+            self.train_errors.append(on_train)
+            self.validation_errors.append(on_validation)
+            if on_validation < self.validation_errors[min(self._lowest_at, len(self.trees))]:
+                self._lowest_at = len(self.trees)
+        if question.grown:
+            self._finish(question.grown, answer)
+        proposals = propose_splits(answer.histograms, self.settings)
+        for sapling in question.growing:
+            own = list(islice(proposals, len(sapling.tips)))
+            split_tips(sapling, own, self.data.thresholds, self.settings)
+        self._plant()
+
+    def _finish(self, sapling: Sapling, answer: Answer) -> None:
+        sums = dict(zip(sorted(sapling.tree), answer.nodes, strict=True))
+        if correct_missing_side(sapling, sums, self.settings):
+            return
+        targets = (self.loss.leaf_value(summary, self.settings) for summary in answer.leaves)
+        tree = {}
+        for number, node in sorted(sapling.tree.items()):
+            value = self.settings.learning_rate * next(targets) if node.feature == LEAF else 0.0
+            tree[number] = node._replace(examples=int(sums[number][0, 0]), value=value)
+        self.trees.append(tree)
+        self._saplings.popleft()
+
+    def _plant(self) -> None:
+        settings, number = self.settings, len(self.trees) + len(self._saplings)
+        lag = len(self._saplings) * settings.learning_rate
+        if number < settings.max_trees and lag <= settings.max_lag:
+            draws, width = np.random.default_rng([settings.seed, number]), len(self.data.thresholds)
+            features = draws.permutation(width)[: math.ceil(settings.colsample_bytree * width)]
+            self._saplings.append(Sapling(np.sort(features), int(draws.integers(2**63))))
+
+
+def grow(boosters: Sequence[Booster]) -> None:
+    """Grow models of the same examples to their end, several in each pass."""
+    blocks = _blocks(boosters[0].data)
+    for passes in count(1):
+        unfinished = (pair for pair in enumerate(boosters) if not pair[1].is_finished())
+        active = dict(islice(unfinished, _MODELS_PER_PASS))
+        if not active:
+            break
+        if passes % _PASSES_PER_CHECKPOINT == 0:
+            blocks = _checkpoint(blocks, active)
+        questions = {no: booster.ask() for no, booster in active.items() if booster.needs_pass()}
+        depth = 1 + int(math.log(blocks.getNumPartitions(), _TASKS_PER_REDUCER))
+        answers = blocks.map(partial(Block.answer, questions=questions))
+        for no, answer in answers.treeReduce(add_answers, depth).items():
+            active[no].learn(questions[no], answer)
+    blocks.unpersist()
+
+
+def _blocks(data: Examples) -> RDD[Block]:
+    """The examples as cached arrays. Planning a query for each pass would outlast the pass."""
+    spark = data.rows.sparkSession
+    share_library(spark)
+    worthwhile = min(data.count // MIN_EXAMPLES_PER_TASK, spark.sparkContext.defaultParallelism - 1)
+    tasks = 1 + max(worthwhile, data.count // MAX_EXAMPLES_PER_TASK)
+    pack = partial(Block.pack, thresholds=data.thresholds)
+    return data.rows.repartition(tasks).rdd.mapPartitions(pack).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _checkpoint(blocks: RDD[Block], boosters: Mapping[int, Booster]) -> RDD[Block]:
+    """Store the outputs so far, so that neither a pass nor a lost executor replays old trees."""
+    questions = {no: booster.ask() for no, booster in boosters.items()}
+    advanced = blocks.map(partial(Block.advance, questions=questions))
+    advanced.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+    advanced.count()
+    blocks.unpersist()
+    for booster in boosters.values():
+        booster.checkpointed_trees = len(booster.trees)
+    return advanced
+
+
+def search(data: Examples, candidates: Sequence[tuple[Loss, Trees]]) -> list[Booster]:
+    """Grow a model for each loss and settings until it stops improving on the held-out examples."""
+    boosters = _start(data, candidates)
+    grow(boosters)
+    return boosters
+
+
+def fit_models(
+    data: Examples, losses: Sequence[Loss], settings: Settings = DEFAULTS
+) -> list[Ensemble]:
+    """A model for each loss, with as many trees as do best on the held-out examples.
+
+    With ``refit_on_validation``, that many are fitted on all examples, in the same passes.
+    """
+    searches = finals = _start(data, [(loss, settings.trees) for loss in losses])
+    if settings.training.refit_on_validation:
+        finals = _start(data, [(each.loss, settings.trees, each) for each in searches])
+    grow(list(dict.fromkeys([*searches, *finals])))
+    for final in finals:
+        log.info("%s: %d of at most %d trees", final.loss, final.best_count, settings.trees.max_trees)
+    return [final.best_model() for final in finals]
 
-def fit_forest(data: TrainingSet, trees: Trees, count: int) -> Ensemble:
-    """A random forest of ``count`` trees, each on a bootstrap sample of the train visits."""
-    learner = RandomForestRegressor(numTrees=count, seed=trees.seed, **_tree_parameters(trees))
-    return Ensemble(data.encoding, trees_of(learner.fit(data.examples_of(TRAIN))))
 
+def fit_mean_model(data: Examples, settings: Settings = DEFAULTS) -> Ensemble:
+    """``fit_models`` for squared loss alone."""
+    return fit_models(data, [SquaredLoss()], settings)[0]
 
-def fit_quantile_model(data: TrainingSet, level: float, trees: Trees = DEFAULTS.trees) -> Ensemble:
-    """Boosted trees under the pinball loss at ``level``, on train and validation visits.
 
-    MLlib has no such loss, so it only grows the trees, on the loss's slope. Each leaf then moves
-    toward the quantile of its residuals by the learning rate. As one tree barely changes the slope,
-    a step grows several on different samples, in the same passes over the data.
-    """
-    quantile = f"percentile({_RESIDUAL}, {level}D)"
-    # A residual of 0 has no slope, which matters because many waits tie at zero and at the cap.
-    slope = f"CASE sign({_RESIDUAL}) WHEN 1 THEN {level}D WHEN -1 THEN {level}D - 1 ELSE 0 END"
-
-    state = data.examples.selectExpr("features", "label AS residual")
-    base = summarize(state, base=quantile).first()["base"]
-    state = derive(state, residual=f"residual - {base}D")
-    fitted: list[Tree] = []
-    for step in range(trees.quantile_steps):
-        state = materialize(state.selectExpr("features", "residual", f"{slope} AS label"))
-        forest = RandomForestRegressor(
-            numTrees=trees.quantile_trees_per_step,
-            bootstrap=False,
-            leafCol="leaves",
-            seed=trees.seed + step,
-            **_tree_parameters(trees),
-        ).fit(state)
-        placed = derive(forest.transform(state), leaves=vector_to_array("leaves"))
-        by_leaf = placed.selectExpr("residual", "posexplode(leaves) AS (tree, leaf)")
-        targets = summarize(by_leaf, ["tree", "leaf"], target=quantile).collect()
-        moves = {(tree, int(leaf)): trees.learning_rate * target for tree, leaf, target in targets}
-
-        outputs = []
-        for number, tree in enumerate(trees_of(forest)):
-            values = [moves.get((number, leaf), 0.0) for leaf in range(len(tree.leaves()))]
-            fitted.append(tree.with_leaf_values(values))
-            outputs.append(f"array({', '.join(f'{v}D' for v in values)})[int(leaves[{number}])]")
-        state = derive(placed, residual=f"residual - ({' + '.join(outputs)})")
-    return Ensemble(data.encoding, fitted, base)
+def _start(data: Examples, arguments: Sequence[tuple]) -> list[Booster]:
+    starts = (partial(Booster, data, *each) for each in arguments)
+    return concurrently(data.rows.sparkSession, *starts)

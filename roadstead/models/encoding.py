@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +16,15 @@ from roadstead.frames import summarize
 from roadstead.functions.numbers import finite
 from roadstead.schemas import STRING
 
-# Lies below every real value, so one split can set missing values apart.
-MISSING = -1e30
 MAX_CATEGORIES = 1000
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """The features of a model in order, the levels of categorical ones, and what a null becomes."""
+    """The features of a model in order, and the levels of the categorical ones."""
 
     features: list[str]
     categories: dict[str, list[str]] = field(default_factory=dict)
-    missing_value: float = MISSING
 
     @classmethod
     def learn(
@@ -45,14 +45,14 @@ class Encoding:
         return cls(list(features), categories)
 
     def apply(self, visits: DataFrame) -> Column:
-        """The features of ``visits`` as an array, matched by name. New levels count as missing."""
+        """The features of ``visits`` by name, as an array. Nulls and new levels are NaN."""
         absent = sorted(set(self.features) - set(visits.columns))
         if absent:
             raise ValidationError(f"the model needs features that are absent: {', '.join(absent)}")
         codes = [self._code(name) for name in self.features]
         # A sum's last digits depend on the order of its rows. Trees must not split on them.
         steady = F.transform(F.array(*codes), lambda x: (F.rint(x * 1e9) / 1e9).cast("float"))
-        missing = F.lit(self.missing_value)
+        missing = F.lit(math.nan)
         return F.transform(steady, lambda x: F.coalesce(finite(x.cast("double")), missing))
 
     def _code(self, name: str) -> Column:
@@ -61,3 +61,8 @@ class Encoding:
         levels = F.lit(self.categories[name]).cast("array<string>")
         code = F.array_position(levels, F.col(name).cast("string"))
         return F.when(code > 0, code.cast("double"))
+
+
+def as_matrix(encoded: pa.Array) -> np.ndarray:
+    """A batch of results of ``Encoding.apply``, with a line for each feature."""
+    return np.ascontiguousarray(encoded.flatten().to_numpy().reshape(len(encoded), -1).T)

@@ -1,76 +1,72 @@
-"""Fitted trees as plain data.
-
-MLlib grows the trees, but its models can neither be cut to their best length nor have their leaves
-set to quantiles. An ``Ensemble`` can, and it is saved as one JSON document.
-"""
+"""Fitted trees as plain data, which can be saved as JSON or published as a table of nodes."""
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import Any
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import asdict, dataclass
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadstead.models.encoding import Encoding
+from roadstead.models.encoding import Encoding, as_matrix
+from roadstead.runtime import share_library
+from roadstead.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, struct
 
+ROOT = 1
 LEAF = -1
-
-# A line of MLlib's description of a model, which lists each tree's nodes in preorder.
-_NODE_LINE = re.compile(
-    r"^ *(?:(?P<tree>Tree) |If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)"
-    r"|(?P<other_side>Else) |Predict: (?P<value>\S+))",
-    re.MULTILINE,
+NODE_TABLE = struct(
+    tree=INT,
+    node=INT,
+    feature=STRING,
+    threshold=DOUBLE,
+    missing_left=BOOLEAN,
+    visits=BIGINT,
+    leaf_value=DOUBLE,
 )
 
 
-@dataclass(frozen=True)
-class Tree:
-    """Nodes in preorder. A value up to ``threshold`` goes to the next node, others to ``right``."""
-
-    feature: list[int]
-    threshold: list[float]
-    right: list[int]
-    value: list[float]
-
-    def leaves(self) -> list[int]:
-        """The leaf nodes, in the order in which MLlib numbers them."""
-        return [node for node, feature in enumerate(self.feature) if feature == LEAF]
-
-    def with_leaf_values(self, values: Sequence[float]) -> Tree:
-        """The same splits with other outputs, given in the order of ``leaves``."""
-        by_node = dict(zip(self.leaves(), values, strict=True))
-        return replace(self, value=[by_node.get(node, 0.0) for node in range(len(self.value))])
-
-
-def trees_of(model: GBTRegressionModel | RandomForestRegressionModel) -> list[Tree]:
-    """The trees of a model on continuous features, scaled so that they add up to its output."""
-    weights = model.treeWeights
-    if isinstance(model, RandomForestRegressionModel):
-        weights = [weight / len(weights) for weight in weights]
-    trees: list[Tree] = []
-    open_splits: list[int] = []
-    for line in _NODE_LINE.finditer(model.toDebugString):
-        if line["tree"]:
-            trees.append(Tree([], [], [], []))
-            continue
-        tree = trees[-1]
-        if line["other_side"]:
-            tree.right[open_splits.pop()] = len(tree.feature)
-            continue
-        if line["feature"]:
-            open_splits.append(len(tree.feature))
-        tree.feature.append(int(line["feature"] or LEAF))
-        tree.threshold.append(float(line["threshold"] or 0))
-        tree.right.append(0)
-        tree.value.append(float(line["value"] or 0) * weights[len(trees) - 1])
-    return trees
+class Node(NamedTuple):
+    """A leaf with its ``value``, or a split that sends values up to ``threshold`` to the left.
+
+    With an infinite threshold, it splits on whether the feature is missing.
+    """
+
+    feature: int = LEAF
+    threshold: float = math.inf
+    missing_left: bool = False
+    examples: int = 0
+    value: float = 0.0
+
+
+Tree = dict[int, Node]
+"""Nodes by number. Node ``n`` has the children ``2n`` on the left and ``2n + 1`` on the right."""
+
+
+def route(tree: Tree, values: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+    """Which of ``rows`` reach each node. ``values`` has a line for each feature."""
+    reached = {ROOT: rows}
+    for number, node in sorted(tree.items()):
+        if node.feature != LEAF:
+            rows = reached[number]
+            own = values[node.feature][rows]
+            left = ~(own > node.threshold) if node.missing_left else own <= node.threshold
+            reached[2 * number], reached[2 * number + 1] = rows[left], rows[~left]
+    return reached
+
+
+def add_trees(outputs: np.ndarray, trees: Iterable[Tree], values: np.ndarray) -> np.ndarray:
+    """``outputs`` plus the leaf that each row reaches in each tree."""
+    outputs, rows = outputs.copy(), np.arange(len(outputs))
+    for tree in trees:
+        for number, reaching in route(tree, values, rows).items():
+            if tree[number].feature == LEAF:
+                outputs[reaching] += tree[number].value
+    return outputs
 
 
 @dataclass(frozen=True)
@@ -82,50 +78,59 @@ class Ensemble:
     base: float = 0.0
 
     def output(self, visits: DataFrame) -> Column:
-        """The model's output for each row of ``visits``."""
-        return self._walk(visits, give_nodes=False)
-
-    def leaf_nodes(self, visits: DataFrame) -> Column:
-        """For each row of ``visits``, the node that it reaches in each tree."""
-        return self._walk(visits, give_nodes=True)
-
-    def _walk(self, visits: DataFrame, give_nodes: bool) -> Column:
-        trees = [[np.array(nodes) for nodes in asdict(tree).values()] for tree in self.trees]
-        base, width = self.base, len(self.encoding.features)
-
-        def walk(encoded: pa.Array) -> pa.Array:
-            values = encoded.flatten().to_numpy().reshape(-1, width)
-            rows = np.arange(len(values))
-            total, reached = np.full(len(values), base), []
-            for feature, threshold, right, value in trees:
-                node = np.zeros_like(rows)
-                while (splits := feature[node] != LEAF).any():
-                    goes_left = values[rows, feature[node]] <= threshold[node]
-                    node = np.where(splits, np.where(goes_left, node + 1, right[node]), node)
-                total += value[node]
-                if give_nodes:
-                    reached.append(node)
-            return pa.array(list(np.transpose(reached)) if give_nodes else total)
-
-        kind = "array<bigint>" if give_nodes else "double"
-        return F.arrow_udf(walk, kind)(self.encoding.apply(visits))
-
-    def first(self, count: int) -> Ensemble:
-        """The model as it was after ``count`` trees."""
-        return replace(self, trees=self.trees[:count])
+        """The model's output for each row of ``visits``.
+
+        Thousands of trees are too many for generated code, so they are applied to Arrow batches.
+        """
+
+        def apply(encoded: pa.Array) -> pa.Array:
+            start = np.full(len(encoded), self.base)
+            return pa.array(add_trees(start, self.trees, as_matrix(encoded)))
+
+        share_library(visits.sparkSession)
+        return F.arrow_udf(apply, "double")(self.encoding.apply(visits))
 
     def split_counts(self) -> dict[str, int]:
         """How many nodes split on each feature, from the most used; ties go by name."""
-        used = Counter(feature for tree in self.trees for feature in tree.feature)
+        used = Counter(node.feature for tree in self.trees for node in tree.values())
         counts = [(name, used[index]) for index, name in enumerate(self.encoding.features)]
         return dict(sorted(counts, key=lambda count: (-count[1], count[0])))
 
+    def to_nodes(self, fitted: int) -> Iterator[dict[str, Any]]:
+        """The rows of a ``NODE_TABLE``. Tree 0 is the base, which all ``fitted`` examples reach."""
+        for tree_no, tree in enumerate([{ROOT: Node(examples=fitted, value=self.base)}, *self.trees]):
+            for number, node in sorted(tree.items()):
+                row = {"tree": tree_no, "node": number, "visits": node.examples}
+                if node.feature == LEAF:
+                    yield {**row, "leaf_value": node.value}
+                else:
+                    yield {
+                        **row,
+                        "feature": self.encoding.features[node.feature],
+                        "threshold": node.threshold if node.threshold < math.inf else None,
+                        "missing_left": node.missing_left,
+                    }
+
+    @classmethod
+    def from_nodes(cls, encoding: Encoding, rows: Iterable[Mapping[str, Any]]) -> Ensemble:
+        """The inverse of ``to_nodes``, for rows in any order."""
+        trees: dict[int, Tree] = defaultdict(dict)
+        for row in rows:
+            if row.get("feature") is None:
+                node = Node(examples=row["visits"], value=row["leaf_value"])
+            else:
+                threshold = math.inf if row["threshold"] is None else row["threshold"]
+                feature = encoding.features.index(row["feature"])
+                node = Node(feature, threshold, row["missing_left"], row["visits"])
+            trees[row["tree"]][row["node"]] = node
+        base, *grown = (trees[number] for number in sorted(trees))
+        return cls(encoding, grown, base[ROOT].value)
+
     def to_document(self) -> dict[str, Any]:
         """The model as plain JSON values."""
-        return asdict(self)
+        return {"encoding": asdict(self.encoding), "nodes": list(self.to_nodes(fitted=0))}
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> Ensemble:
         """The inverse of ``to_document``."""
-        trees = [Tree(**tree) for tree in document["trees"]]
-        return cls(Encoding(**document["encoding"]), trees, document["base"])
+        return cls.from_nodes(Encoding(**document["encoding"]), document["nodes"])

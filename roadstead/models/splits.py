@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 TRAIN = "train"
 VALIDATION = "validation"
 TEST = "test"
+IS_VALIDATION = f"split = '{VALIDATION}'"
 
 SPLIT_COLUMNS = ("split", "in_final_fit", "actual_minutes", "target_log", "delay_class")
 

@@ -15,6 +15,7 @@ from roadstead.operators.tracks import WHOLE_VISIT, TrackMeasure, Tracks
 from roadstead.settings import DEFAULTS, Rules, Settings
 
 DELAY_MINUTES = "(unix_seconds(t_moored) - unix_seconds(t_enter)) / 60"
+MOORING_TIME = "timestamp_seconds(unix_seconds(arrival_time) + bigint(round(delay_minutes * 60)))"
 
 VISIT_ID = TrackMeasure(output={"visit_id": "visit_no"})
 """Numbers a ship's visits from 1. A silence longer than the visit gap starts the next one."""

@@ -5,18 +5,20 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstead import schemas
+from roadstead.errors import ValidationError
 from roadstead.frames import derive, small_frame, summarize
 from roadstead.functions.delay import QUANTILE_LEVELS, to_minutes
 from roadstead.models import evaluation
-from roadstead.models.boosting import fit_mean_model, fit_quantile_model
-from roadstead.models.ensemble import Ensemble
+from roadstead.models.boosting import fit_mean_model, fit_models
+from roadstead.models.encoding import Encoding
+from roadstead.models.ensemble import NODE_TABLE, Ensemble
 from roadstead.models.explain import explain
+from roadstead.models.losses import PinballLoss, SquaredLoss
 from roadstead.models.runs import MEAN, RunStore, SavedRun
 from roadstead.models.selection import CorrelationMatrix, feature_columns
 from roadstead.models.splits import TEST, with_split
@@ -29,7 +31,8 @@ from roadstead.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-ALL_MODELS = (MEAN, *QUANTILE_LEVELS)
+LOSSES = {MEAN: SquaredLoss(), **{name: PinballLoss(at) for name, at in QUANTILE_LEVELS.items()}}
+EXPORT_KIND = "exported"
 
 _VERDICTS = struct(feature=STRING, feature_no=INT, mean_abs_corr=DOUBLE, kept=BOOLEAN)
 _IMPORTANCE = struct(place=INT, feature=STRING, splits=BIGINT, total_splits=BIGINT)
@@ -88,7 +91,7 @@ def train(
     warehouse: Warehouse,
     visits: DataFrame,
     settings: Settings = DEFAULTS,
-    model_names: Sequence[str] = ALL_MODELS,
+    model_names: Sequence[str] = tuple(LOSSES),
     kind: str | None = None,
     save_residuals: bool = False,
 ) -> TrainingResult:
@@ -96,14 +99,9 @@ def train(
 
     The run is filed under ``kind``, which is the feature mode unless given.
     """
-    data = TrainingSet.of(visits, settings.training)
-    fits = [
-        partial(fit_mean_model, data, settings)
-        if name == MEAN
-        else partial(fit_quantile_model, data, QUANTILE_LEVELS[name], settings.trees)
-        for name in model_names
-    ]
-    models = dict(zip(model_names, concurrently(warehouse.spark, *fits), strict=True))
+    data = TrainingSet.of(visits, settings)
+    fitted = fit_models(data.examples, [LOSSES[name] for name in model_names], settings)
+    models = dict(zip(model_names, fitted, strict=True))
 
     tested = forecast(models, data.visits_of(TEST))
     forecasts = materialize(tested.drop(*feature_columns(data.visits)))
@@ -119,14 +117,14 @@ def train(
         documents["feature_importance"] = models[MEAN].split_counts()
         if save_residuals:
             tables |= _residual_tables(scored)
-    documents["metrics"] = _metrics(scored)
+    documents["metrics"] = scores_of(scored)
     log.info("test metrics: %s", documents["metrics"])
 
     store = run_store(warehouse, kind or settings.features.mode)
     return TrainingResult(models, store.save(models, documents, tables), forecasts)
 
 
-def _metrics(scored: DataFrame) -> dict[str, Any]:
+def scores_of(scored: DataFrame) -> dict[str, Any]:
     """Point and interval scores, as far as ``scored`` has the forecasts for them."""
     scores = []
     if "predicted" in scored.columns:
@@ -170,9 +168,33 @@ def score_latest(warehouse: Warehouse, visits: DataFrame, kind: str) -> DataFram
 def explain_latest(warehouse: Warehouse, visits: DataFrame, kind: str) -> DataFrame:
     """Store the Shapley values of ``visits`` under the latest run, and return their mean sizes."""
     run = run_store(warehouse, kind).latest()
-    training = Settings.from_document(run.document("settings")).training
-    fitted = with_split(visits, training).where("in_final_fit")
-    contributions = explain(run.model(), visits, background=fitted)
+    contributions = explain(run.model(), visits)
     table = warehouse.table("explanations", contributions.schema)
     table.overwrite(contributions)
     return summarize(table.read(), ["feature"], mean_abs_contribution="avg(abs(contribution))")
+
+
+def export_trees(
+    warehouse: Warehouse, visits: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Fit the mean model and save it as a table of nodes, which any tool can score from.
+
+    Every tree sees all fitted visits, so its leaves can be checked against them. Returns the
+    stored table, after making sure that it forecasts all visits as the model does.
+    """
+    settings = settings.override(trees={"subsample": 1.0})
+    data = TrainingSet.of(visits, settings)
+    model = fit_mean_model(data.examples, settings)
+    run = run_store(warehouse, EXPORT_KIND).save(
+        {},
+        {"settings": settings.to_document(), "features": asdict(data.encoding)},
+        {"nodes": small_frame(warehouse.spark, model.to_nodes(data.examples.count), NODE_TABLE)},
+    )
+
+    nodes = warehouse.spark.read.schema(NODE_TABLE).parquet((run.folder / "nodes").path)
+    stored = Ensemble.from_nodes(Encoding(**run.document("features")), nodes.toArrow().to_pylist())
+    compared = derive(data.visits, gap=model.output(data.visits) - stored.output(data.visits))
+    widest = summarize(compared, gap="max(abs(gap))").first()["gap"]
+    if widest > 1e-9:
+        raise ValidationError(f"the nodes of {run.run_id} forecast up to {widest} off the model")
+    return nodes

@@ -19,11 +19,10 @@ from roadstead.settings import DEFAULTS, Settings
 from roadstead.sources.archive import Archive
 from roadstead.sources.warehouse import Warehouse
 
-# Queries run on archives of any size and should answer within a minute, so they ask for no
-# minimum of labeled pings and grow few trees. The jobs themselves default to full-size models.
+# Models are as large as in the jobs. An archive may be small, so fewer labeled pings will do, and
+# tuning is a short search. A replay feeds a stream months at a time, so its ledger is coarser.
 QUERY_SETTINGS = DEFAULTS.override(
-    features={"min_labeled_pings": 0},
-    trees={"max_trees": 20, "quantile_steps": 5, "quantile_trees_per_step": 20},
+    features={"min_labeled_pings": 100}, training={"trials": 4}, storage={"ledger_days": 32}
 )
 
 _ALL = tuple(name for name in REPORT.names if name not in PING_KEY)

@@ -9,7 +9,7 @@ from roadstead.models.boosting import fit_mean_model
 from roadstead.models.explain import explain
 from roadstead.models.runs import MEAN
 from roadstead.models.training_set import TrainingSet
-from roadstead.plans import experiments, training
+from roadstead.plans import backtest, experiments, remaining_wait, training
 from roadstead.plans.datasets import build_visit_features
 from roadstead.plans.end_to_end import ForecastRun
 from roadstead.queries import inputs
@@ -21,7 +21,6 @@ from roadstead.sources.archive import Archive
 from roadstead.sources.warehouse import Warehouse
 
 TOP_FEATURES = 20
-QUERY_TRIALS = 4
 
 _OBSERVED = (*VISIT_KEY, "arrival_time", "actual_minutes")
 
@@ -68,15 +67,37 @@ def score_with_saved_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 features on which the delay model splits most often."""
-    model = fit_mean_model(TrainingSet.of(inputs.visit_features(spark, folder)), QUERY_SETTINGS)
+    data = TrainingSet.of(inputs.visit_features(spark, folder), QUERY_SETTINGS)
+    model = fit_mean_model(data.examples, QUERY_SETTINGS)
     return training.feature_importance(spark, model).where(f"place <= {TOP_FEATURES}")
 
 
 def explain_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """The Shapley contribution of every feature to every labeled visit's forecast."""
-    data = TrainingSet.of(inputs.visit_features(spark, folder))
-    model = fit_mean_model(data, QUERY_SETTINGS)
-    return explain(model, data.visits, background=data.visits.where("in_final_fit"))
+    data = TrainingSet.of(inputs.visit_features(spark, folder), QUERY_SETTINGS)
+    return explain(fit_mean_model(data.examples, QUERY_SETTINGS), data.visits)
+
+
+def export_model_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The delay model as a stored table with one row per node."""
+    visits = inputs.visit_features(spark, folder)
+    return training.export_trees(Warehouse.temporary(spark), visits, QUERY_SETTINGS)
+
+
+def train_remaining_wait_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The time left until mooring, as forecast at each ping of the waiting test visits."""
+    warehouse = inputs.with_clean(spark, folder)
+    return remaining_wait.train_remaining_wait(warehouse, QUERY_SETTINGS).forecasts
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each half-year's arrivals, forecast by a model of the waits that had ended before it."""
+    return backtest.walk_forward(inputs.with_clean(spark, folder), QUERY_SETTINGS)
+
+
+def quantile_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and validation pinball loss of P10, P50 and P90 after each tree, and where to stop."""
+    return experiments.quantile_curves(inputs.visit_features(spark, folder), QUERY_SETTINGS)
 
 
 def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +108,7 @@ def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
 def tune_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     """The trials of a search for the settings with the lowest validation error."""
     visits = inputs.visit_features(spark, folder)
-    return experiments.tune(Warehouse.temporary(spark), visits, QUERY_SETTINGS, QUERY_TRIALS)
+    return experiments.tune(Warehouse.temporary(spark), visits, QUERY_SETTINGS)
 
 
 def compare_tree_learners(spark: SparkSession, folder: str) -> DataFrame:

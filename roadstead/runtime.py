@@ -35,6 +35,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    # Over TCP every Python task waits 40 ms for an acknowledgement, and boosting runs thousands.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 _PACKAGE = Path(__file__).parent

@@ -104,6 +104,7 @@ class Training(_Section):
     """How visits are split (at UTC midnight) and which target and features a model sees.
 
     Codes such as ``vessel_type`` count as plain numbers unless they are named in ``categorical``.
+    ``trials`` is how many settings tuning tries, and ``backtest_from`` where a backtest begins.
     """
 
     validation_from: date = date(2024, 7, 1)
@@ -112,33 +113,64 @@ class Training(_Section):
     max_correlation: float = 0.95
     refit_on_validation: bool = True
     categorical: tuple[str, ...] = ()
+    trials: int = 100
+    backtest_from: date = date(2024, 7, 1)
 
     def _validate(self) -> None:
         _require(self.validation_from < self.test_from, "validation must begin before the test")
-        _require(self.cap_hours >= 1, "cap_hours must be at least 1")
+        for name in ("cap_hours", "trials"):
+            _require(getattr(self, name) >= 1, f"{name} must be at least 1")
 
 
 @dataclass(frozen=True)
 class Trees(_Section):
-    """Settings of the boosted tree models."""
+    """Settings of the boosted tree models.
+
+    A fit ends ``patience`` trees after its best validation error, or at ``max_trees``. A tree may
+    be begun while earlier ones are unfinished, as long as their learning rates add up to no more
+    than ``max_lag``. At 0, each waits for the one before, which takes several times as many passes.
+    """
 
     max_depth: int = 9
     learning_rate: float = 0.0236
+    num_leaves: int = 84
     min_child_samples: int = 157
     subsample: float = 0.949
     colsample_bytree: float = 0.732
+    reg_alpha: float = 0.183
+    reg_lambda: float = 0.0809
     max_bins: int = 32
     max_trees: int = 2000
     patience: int = 100
-    quantile_steps: int = 20
-    quantile_trees_per_step: int = 10
+    max_lag: float = 0.25
     seed: int = 42
 
     def _validate(self) -> None:
         for name in ("learning_rate", "subsample", "colsample_bytree"):
             _require(0 < getattr(self, name) <= 1, f"{name} must be above 0 and at most 1")
-        for name in ("max_trees", "patience", "quantile_steps", "quantile_trees_per_step"):
+        for name in ("num_leaves", "min_child_samples", "max_trees", "patience"):
             _require(getattr(self, name) >= 1, f"{name} must be at least 1")
+        for name in ("reg_alpha", "reg_lambda", "max_lag", "seed"):
+            _require(getattr(self, name) >= 0, f"{name} must not be negative")
+        _require(1 <= self.max_depth <= 30, "max_depth must be from 1 to 30")
+        _require(2 <= self.max_bins <= 255, "max_bins must be from 2 to 255")
+
+
+@dataclass(frozen=True)
+class Storage(_Section):
+    """How the tables that are updated in place are laid out, and how much a stream takes at once.
+
+    An update rewrites the buckets of its ships, so a large fleet needs more ``ship_buckets``. A
+    stream keeps the pings that it has admitted in one folder per ``ledger_days``.
+    """
+
+    ship_buckets: int = 16
+    ledger_days: int = 1
+    max_trigger_bytes: int = 8 * 1024**3
+
+    def _validate(self) -> None:
+        for field in fields(self):
+            _require(getattr(self, field.name) >= 1, f"{field.name} must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -150,6 +182,7 @@ class Settings:
     features: Features = Features()
     training: Training = Training()
     trees: Trees = Trees()
+    storage: Storage = Storage()
 
     def override(self, **sections: Mapping[str, Any]) -> Settings:
         """Return a copy with some values changed: ``override(rules={"berth_km": 1.5})``."""
@@ -169,7 +202,7 @@ class Settings:
     def from_document(cls, document: Mapping[str, Mapping[str, Any]]) -> Settings:
         """Read parsed JSON or TOML. Whatever it leaves out keeps its default."""
         training = dict(document.get("training", {}))
-        for name in ("validation_from", "test_from"):
+        for name in ("validation_from", "test_from", "backtest_from"):
             if isinstance(training.get(name), str):
                 training[name] = date.fromisoformat(training[name])
         if isinstance(training.get("categorical"), list):

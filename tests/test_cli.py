@@ -20,7 +20,6 @@ min_labeled_pings = 100
 max_trees = 2
 min_child_samples = 20
 max_depth = 2
-quantile_steps = 1
 """
 
 

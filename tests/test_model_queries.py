@@ -1,38 +1,91 @@
-"""The queries whose results come from fitted models: their rows, and their held-out accuracy."""
+"""The queries whose results come from fitted models: their rows, and their held-out accuracy.
+
+They run on the largest sample archive, where a constant model would fail each test. The accuracy
+is asked for already at a low tree ceiling; where stopping is the point, the real one applies.
+"""
+
+from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 from pytest import approx
 
+from roadstead import DEFAULTS, Settings
 from roadstead.functions.delay import QUANTILE_LEVELS
-from roadstead.queries import live, training
+from roadstead.queries import inputs, live, training
 from roadstead.queries.inputs import QUERY_SETTINGS
-from tests.builders import column, records
+from roadstead.runtime import materialize
+from tests.builders import records
 from tests.comparing import assert_same_rows, defined_result
 
-OBSERVED = ["mmsi", "visit_id", "arrival_time", "actual_minutes"]
+LOW_CEILING = QUERY_SETTINGS.override(trees={"max_trees": 100})
+VISIT = ["mmsi", "visit_id"]
+OBSERVED = [*VISIT, "arrival_time", "actual_minutes"]
+
+
+@pytest.fixture(scope="module")
+def folder(data_dir):
+    """The archive. Its clean dataset and its feature tables are built once for all queries."""
+    build = inputs.visit_features
+    stored = cache(lambda spark, folder, settings: materialize(build(spark, folder, settings)))
+
+    def visit_features(spark, folder, settings=QUERY_SETTINGS):
+        return stored(spark, folder, Settings(features=settings.features))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(inputs, "visit_features", visit_features)
+        patch.setattr(inputs, "with_clean", cache(inputs.with_clean))
+        for module in (inputs, training):
+            patch.setattr(module, "QUERY_SETTINGS", LOW_CEILING)
+        yield str(data_dir / "sf0.1")
 
 
 @pytest.fixture(scope="module")
-def split(archive):
-    return defined_result("temporal_split", archive)
+def split(folder):
+    return defined_result("temporal_split", folder)
+
+
+@pytest.fixture(scope="module")
+def fitted(split):
+    return split.filter(split["in_final_fit"])["target_log"].to_numpy()
 
 
 def visits_in(split, name):
     return split.filter(split["split"].to_numpy() == name)
 
 
-def test_the_training_run_is_accurate_on_a_held_out_year(spark, data_dir):
-    folder = str(data_dir / "sf0.1")
-    split = defined_result("temporal_split", folder)
-    fitted = split.filter(split["in_final_fit"])["target_log"].to_numpy()
-    forecasts = training.delay_training_run(spark, folder)
+def error_ratio(minutes, predicted_log, constant):
+    """The squared error on the log scale, as a share of that of a constant."""
+    target = np.log1p(minutes)
+    return ((target - predicted_log) ** 2).mean() / ((target - constant) ** 2).mean()
+
+
+def test_queries_grow_models_as_large_as_the_jobs_do():
+    assert QUERY_SETTINGS.trees == DEFAULTS.trees
+
+
+@pytest.mark.parametrize(
+    ("query", "ratio"), [(training.train_delay_model, 0.5), (training.train_arrival_model, 0.8)]
+)
+def test_point_forecasts_beat_the_mean_on_the_test_year(spark, folder, split, fitted, query, ratio):
+    forecasts = query(spark, folder)
+    assert_same_rows(forecasts.select(OBSERVED), visits_in(split, "test").select(OBSERVED))
+    tested = forecasts.toPandas()
+    np.testing.assert_allclose(tested.predicted_minutes, np.expm1(tested.predicted_log).clip(0))
+    assert error_ratio(tested.actual_minutes, tested.predicted_log, fitted.mean()) < ratio
+
+
+@pytest.mark.parametrize("query", [training.delay_training_run, training.train_quantile_models])
+def test_intervals_cover_a_held_out_year_and_beat_constants(spark, folder, split, fitted, query):
+    forecasts = query(spark, folder).where("least(p10, p50, p90) >= 0").dropna()
     assert_same_rows(forecasts.select(OBSERVED), visits_in(split, "test").select(OBSERVED))
 
     tested = forecasts.toPandas()
     target = np.log1p(tested.actual_minutes)
-    squared_error = ((target - np.log1p(tested.predicted_minutes)) ** 2).mean()
-    assert squared_error < 0.5 * ((target - fitted.mean()) ** 2).mean()
+    if query is training.delay_training_run:
+        predicted = np.log1p(tested.predicted_minutes)
+        assert error_ratio(tested.actual_minutes, predicted, fitted.mean()) < 0.5
     assert 0.7 < tested.actual_minutes.between(tested.p10, tested.p90).mean() < 0.9
     for name, level in QUANTILE_LEVELS.items():
         model, constant = (
@@ -42,67 +95,115 @@ def test_the_training_run_is_accurate_on_a_held_out_year(spark, data_dir):
         assert model < 0.8 * constant
 
 
-@pytest.mark.parametrize("query", [training.train_delay_model, training.train_arrival_model])
-def test_every_test_visit_gets_a_point_forecast(spark, archive, split, query):
-    forecasts = query(spark, archive).toArrow()
-    assert_same_rows(forecasts.select(OBSERVED), visits_in(split, "test").select(OBSERVED))
-    minutes = np.maximum(np.expm1(forecasts["predicted_log"]), 0)
-    assert np.isfinite(minutes).all()
-    np.testing.assert_allclose(forecasts["predicted_minutes"], minutes)
-
-
-def test_every_test_visit_gets_an_interval(spark, archive, split):
-    forecasts = training.train_quantile_models(spark, archive).where("least(p10, p50, p90) >= 0")
-    assert_same_rows(forecasts.dropna().select(OBSERVED), visits_in(split, "test").select(OBSERVED))
-
-
-def test_a_reloaded_run_scores_every_visit_as_before_saving(spark, archive, split):
-    scored = training.score_with_saved_run(spark, archive).toArrow()
+def test_a_reloaded_run_scores_every_visit_as_before_saving(spark, folder, split, fitted):
+    scored = training.score_with_saved_run(spark, folder).toArrow()
     assert_same_rows(scored.select([*OBSERVED, "split"]), split.select([*OBSERVED, "split"]))
     assert scored["predicted_log"].equals(scored["log_before_saving"])
+    tested = visits_in(scored, "test").to_pandas()
+    assert error_ratio(tested.actual_minutes, tested.predicted_log, fitted.mean()) < 0.5
 
 
-def test_importance_ranks_kept_features_by_splits_then_name(spark, archive):
-    top = records(training.top_feature_importance(spark, archive), "place")
-    verdicts = defined_result("prune_correlated_features", archive).to_pylist()
+def test_importance_ranks_kept_features_by_splits_then_name(spark, folder):
+    top = records(training.top_feature_importance(spark, folder), "place")
+    verdicts = defined_result("prune_correlated_features", folder).to_pylist()
     assert [row["place"] for row in top] == list(range(1, 21))
     assert top == sorted(top, key=lambda row: (-row["splits"], row["feature"]))
     assert {row["feature"] for row in top} <= {row["feature"] for row in verdicts if row["kept"]}
+    assert top[0]["total_splits"] >= sum(row["splits"] for row in top) > 0
 
 
 def test_contributions_add_up_to_each_forecast(spark, data_dir):
     explained = training.explain_forecasts(spark, str(data_dir / "sf0.01")).toPandas()
-    by_visit = explained.groupby(["mmsi", "visit_id"])
+    by_visit = explained.groupby(VISIT)
     assert explained.contribution.abs().max() > 0
     np.testing.assert_allclose(
         by_visit.contribution.sum() + by_visit.baseline_log.first(), by_visit.predicted_log.first()
     )
 
 
-def test_the_learning_curve_marks_its_earliest_lowest_point(spark, archive, split):
+def test_the_exported_nodes_can_be_recalculated_from_the_visits(spark, folder, split):
+    nodes = training.export_model_trees(spark, folder).toPandas().sort_values(["tree", "node"])
+    visits = defined_result("visit_features_retrospective", folder).to_pandas()
+    visits = visits.merge(split.select([*VISIT, "target_log", "in_final_fit"]).to_pandas())
+    target, fitted = visits.target_log.to_numpy(), visits.in_final_fit.to_numpy()
+    forecast = np.full(len(visits), target[fitted].mean())
+    assert nodes.leaf_value.iloc[0] == approx(forecast[0])
+
+    def leaf(rows):
+        total = (target - forecast)[rows & fitted].sum()
+        return np.sign(total) * max(abs(total) - 0.183, 0), (rows & fitted).sum() + 0.0809
+
+    def gain(rows, left):
+        sides = leaf(rows & left), leaf(rows & ~left)
+        return sum(total**2 / size if size > 157 else -np.inf for total, size in sides)
+
+    for _, tree in nodes[nodes.tree > 0].groupby("tree"):
+        reached, step = {1: np.ones(len(visits), bool)}, np.zeros(len(visits))
+        for node in tree.itertuples():
+            rows = reached[node.node]
+            assert node.visits == (rows & fitted).sum() >= 157
+            if pd.isna(node.feature):
+                assert node.leaf_value == approx(0.0236 * np.divide(*leaf(rows)), abs=1e-7)
+                step[rows] = node.leaf_value
+                continue
+            values = visits[node.feature].to_numpy(float)
+            left = np.where(np.isnan(values), node.missing_left, ~(values > node.threshold))
+            assert gain(rows, left) > gain(rows, left ^ np.isnan(values)) - 1e-5
+            reached |= {2 * node.node: rows & left, 2 * node.node + 1: rows & ~left}
+        forecast += step
+    minutes = np.expm1(target[~fitted])
+    assert error_ratio(minutes, forecast[~fitted], target[fitted].mean()) < 0.5
+
+
+def test_under_the_real_ceiling_the_learning_curve_ends_on_patience(spark, archive, monkeypatch):
+    monkeypatch.setattr(training, "QUERY_SETTINGS", QUERY_SETTINGS)
     curve = records(training.early_stopping_curve(spark, archive), "trees")
-    assert [row["trees"] for row in curve] == list(range(1, QUERY_SETTINGS.trees.max_trees + 1))
-    assert [row for row in curve if row["is_best"]] == [min(curve, key=lambda r: r["val_mae_log"])]
-    assert curve[0]["n_train"] == visits_in(split, "train").num_rows
+    (best,) = [row for row in curve if row["is_best"]]
+    assert [row["trees"] for row in curve] == list(range(1, best["trees"] + 101))
+    assert len(curve) < best["max_trees"] == 2000
 
 
-def test_trials_are_scored_on_the_validation_visits(spark, archive, split):
-    trials = training.tune_delay_model(spark, archive)
-    expected = [visits_in(split, "validation").num_rows] * training.QUERY_TRIALS
-    assert column(trials, "n_validation", "trial") == expected
+def test_the_learning_curve_falls_and_marks_its_earliest_lowest_point(spark, folder, split):
+    curve = records(training.early_stopping_curve(spark, folder), "trees")
+    (best,) = [row for row in curve if row["is_best"]]
+    assert best == min(curve, key=lambda row: row["val_mae_log"])
+    assert best["val_mae_log"] < 0.6 * curve[0]["val_mae_log"]
+    assert best["n_train"] == visits_in(split, "train").num_rows
 
 
-def test_the_constant_learner_predicts_the_train_mean(spark, archive, split):
-    learners = records(training.compare_tree_learners(spark, archive))
-    scores = {row["learner"]: row for row in learners}
+def test_each_quantile_model_improves_in_small_steps_until_it_stops(spark, folder, split):
+    curves = training.quantile_early_stopping(spark, folder).toPandas().sort_values("trees")
+    target = visits_in(split, "train")["target_log"].to_numpy()
+    for name, level in QUANTILE_LEVELS.items():
+        curve = curves[curves.bound == name.upper()].set_index("trees")
+        best = curve.val_loss.idxmin()
+        assert list(curve.index) == list(range(min(best + 100, LOW_CEILING.trees.max_trees) + 1))
+        assert list(curve.index[curve.is_best]) == [best]
+        miss = target - np.quantile(target, level, method="inverted_cdf")
+        assert curve.train_loss[0] == approx(np.maximum(level * miss, (level - 1) * miss).mean())
+        assert curve.val_loss[best] < 0.7 * curve.val_loss[0]
+        assert curve.train_loss.pct_change().abs().max() < 0.06
+
+
+def test_trials_learn_and_are_scored_on_the_validation_visits(spark, folder, split):
+    trials = records(training.tune_delay_model(spark, folder))
+    assert len(trials) == QUERY_SETTINGS.training.trials
+    for trial in trials:
+        assert trial["n_validation"] == visits_in(split, "validation").num_rows
+        assert trial["val_r2"] > 0.2 and trial["trees"] > 1
+
+
+def test_both_tree_learners_beat_the_train_mean(spark, folder, split):
+    scores = {row["learner"]: row for row in records(training.compare_tree_learners(spark, folder))}
     constant = np.expm1(np.mean(visits_in(split, "train")["target_log"]))
     actual = visits_in(split, "validation")["actual_minutes"].to_numpy()
-    assert set(scores) == {"constant", "random_forest", "boosted_trees"}
     assert scores["constant"]["mae"] == approx(np.abs(actual - constant).mean())
+    for learner in ("random_forest", "boosted_trees"):
+        assert scores[learner]["r2_log"] > scores["constant"]["r2_log"] + 0.3
 
 
-def test_strategies_differ_as_described(spark, archive, split):
-    results = training.compare_training_strategies(spark, archive)
+def test_strategies_differ_as_described_and_all_learn(spark, folder, split):
+    results = training.compare_training_strategies(spark, folder)
     baseline, combined, enhanced, no_merge = rows = records(results, "strategy")
     train, validation = (visits_in(split, name).num_rows for name in ("train", "validation"))
     assert [row["n_fit"] for row in rows] == [train + validation, train, train + validation, train]
@@ -110,10 +211,43 @@ def test_strategies_differ_as_described(spark, archive, split):
     assert no_merge["n_features"] == baseline["n_features"] < combined["n_features"]
     assert enhanced["r2_gain"] == approx(enhanced["r2"] - baseline["r2"])
     assert [row["r2"] for row in rows if row["is_best"]] == [max(row["r2"] for row in rows)]
+    assert min(row["r2_log"] for row in rows) > 0.5
+
+
+def test_the_backtest_learns_only_from_waits_that_had_ended(spark, folder, split):
+    replayed = training.walk_forward_backtest(spark, folder).toArrow()
+    later = split.filter(split["split"].to_numpy() != "train")
+    assert_same_rows(replayed.select(OBSERVED), later.select(OBSERVED))
+
+    moorings = defined_result("visit_delays", folder).select([*VISIT, "t_moored"])
+    visits = split.to_pandas().merge(moorings.to_pandas())
+    for cutoff, rows in replayed.to_pandas().groupby("cutoff"):
+        known = visits.target_log[visits.t_moored < cutoff]
+        assert rows.arrival_time.between(cutoff, cutoff + pd.DateOffset(months=6), "left").all()
+        assert set(rows.n_fit) == {len(known)}
+        np.testing.assert_allclose(rows.constant_log, known.mean())
+        assert error_ratio(rows.actual_minutes, rows.predicted_log, rows.constant_log) < 0.7
+
+
+def test_the_remaining_wait_is_forecast_at_every_waiting_test_ping(spark, folder, split):
+    pings = defined_result("dwell_times", folder).select([*VISIT, "base_date_time"]).to_pandas()
+    visits = defined_result("visit_delays", folder).select([*VISIT, "t_enter", "t_moored"])
+    pings = pings.merge(visits.to_pandas()).merge(split.select([*VISIT, "split"]).to_pandas())
+    pings = pings[pings.base_date_time < pings.t_moored].sort_values(["mmsi", "base_date_time"])
+    remaining = ((pings.t_moored - pings.base_date_time).dt.total_seconds() / 60).clip(upper=4320)
+    waited, is_test = (pings.base_date_time - pings.t_enter).dt.total_seconds(), pings.split == "test"
+
+    tested = training.train_remaining_wait_model(spark, folder).toArrow().to_pandas()
+    tested = tested.sort_values(["mmsi", "base_date_time"])
+    np.testing.assert_allclose(tested.remaining_minutes, remaining[is_test])
+    np.testing.assert_allclose(tested.waited_minutes, waited[is_test] / 60)
+    constant = np.log1p(remaining[~is_test]).mean()
+    assert error_ratio(tested.remaining_minutes, tested.predicted_log, constant) < 0.65
 
 
-def test_a_restarted_run_accounts_for_all_seven_stages(spark, archive, split):
+def test_a_restarted_run_accounts_for_all_seven_stages(spark, archive):
     account = training.reports_to_forecasts_run(spark, archive)
+    split = defined_result("temporal_split", archive)
     pings, hours = (defined_result(n, archive).num_rows for n in ("bronze_pings", "hourly_weather"))
     assert [(row["stage"], row["row_count"]) for row in records(account, "stage_no")] == [
         ("bronze", pings),
@@ -126,10 +260,13 @@ def test_a_restarted_run_accounts_for_all_seven_stages(spark, archive, split):
     ]
 
 
-def test_every_visit_of_the_live_feed_gets_one_forecast(spark, archive):
-    forecasts = live.stream_arrival_forecasts(spark, archive).where("predicted_minutes >= 0")
-    visits = defined_result("stream_visit_delays", archive)
+def test_every_visit_of_the_live_feed_gets_one_useful_forecast(spark, folder, fitted):
+    forecasts = live.stream_arrival_forecasts(spark, folder).where("predicted_minutes >= 0")
+    visits = defined_result("stream_visit_delays", folder)
     assert_same_rows(
         forecasts.selectExpr("mmsi", "arrival_time AS t_enter", "delay_minutes"),
         visits.select(["mmsi", "t_enter", "delay_minutes"]),
     )
+    tested = forecasts.where("out_of_sample AND delay_minutes <= 43200").toPandas()
+    minutes = tested.delay_minutes.clip(upper=4320)
+    assert error_ratio(minutes, tested.predicted_log, fitted.mean()) < 0.9

@@ -8,16 +8,17 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pytest import approx
 
 from roadstead import DEFAULTS, MissingDatasetError, Settings, ValidationError
 from roadstead.frames import derive, small_frame
 from roadstead.functions.delay import QUANTILE_LEVELS
-from roadstead.models.boosting import EarlyStopping, fit_mean_model, stopping_point
+from roadstead.models import boosting
+from roadstead.models.boosting import fit_mean_model, search
 from roadstead.models.encoding import Encoding
-from roadstead.models.ensemble import LEAF, Ensemble, Tree, trees_of
+from roadstead.models.ensemble import LEAF, Ensemble, Node
 from roadstead.models.explain import explain
+from roadstead.models.losses import PinballLoss, SquaredLoss
 from roadstead.models.runs import MEAN
 from roadstead.models.selection import CorrelationMatrix, correlations
 from roadstead.models.splits import with_split
@@ -29,14 +30,7 @@ from roadstead.sources.warehouse import Warehouse
 from tests.builders import DAY, at, column, records
 
 SMALL = DEFAULTS.override(
-    trees={
-        "max_trees": 5,
-        "max_depth": 4,
-        "learning_rate": 0.1,
-        "min_child_samples": 30,
-        "quantile_steps": 4,
-        "quantile_trees_per_step": 6,
-    }
+    trees={"max_trees": 30, "max_depth": 3, "learning_rate": 0.1, "min_child_samples": 30}
 )
 
 
@@ -121,34 +115,56 @@ def test_of_two_equal_features_the_later_is_dropped(data):
 
 
 def test_a_code_can_be_declared_categorical(visits):
-    declared = DEFAULTS.override(training={"categorical": ("noise",)}).training
+    declared = DEFAULTS.override(training={"categorical": ("noise",)})
     encoding = TrainingSet.of(visits, declared, ["queue", "noise"]).encoding
     assert sorted(encoding.categories["noise"]) == ["false", "true"]
 
 
-@pytest.mark.parametrize(
-    ("errors", "expected"),
-    [([3, 2, 2, 2, 1], (2, 4)), ([3, 2, 2, 1], (4, None)), ([1], (1, None))],
-)
-def test_patience_runs_from_the_earliest_best(errors, expected):
-    assert stopping_point(errors, patience=2) == expected
-
-
-def test_early_stopping_fits_longer_models_until_patience_runs_out(data):
-    trees = SMALL.override(trees={"max_trees": 200, "patience": 2, "learning_rate": 0.4}).trees
-    search = EarlyStopping.run(data, trees)
-    assert search.best_count > 2
-    assert len(search.validation_errors) == search.best_count + 2
-    assert search.grown.getNumTrees < 200
-
-    whole = Ensemble(data.encoding, trees_of(search.grown))
-    visits = derive(
-        data.visits,
-        features=array_to_vector(data.encoding.apply(data.visits)),
-        own=whole.output(data.visits),
+def test_a_fit_ends_when_patience_runs_out_after_the_earliest_best(data):
+    trees = SMALL.override(trees={"max_trees": 200, "patience": 3, "learning_rate": 0.4}).trees
+    (booster,) = search(data.examples, [(SquaredLoss(), trees)])
+    errors = booster.validation_errors
+    assert 2 < booster.best_count == errors.index(min(errors)) == len(errors) - 1 - 3 < 100
+
+
+def test_without_lag_each_tree_takes_the_best_split_of_what_is_left(data):
+    whole = {"subsample": 1.0, "colsample_bytree": 1.0, "reg_alpha": 0.0, "reg_lambda": 0.0}
+    stumps = {"max_trees": 8, "max_depth": 1, "learning_rate": 0.5, "max_lag": 0.0, **whole}
+    (booster,) = search(data.examples, [(SquaredLoss(), SMALL.override(trees=stumps).trees)])
+    fitted = data.examples.rows.where("NOT held_out").toPandas()
+    values, left_over = np.stack(fitted.features).T, fitted.label - fitted.label.mean()
+    splits = [
+        (own <= threshold) | (np.isnan(own) & missing_left)
+        for own, thresholds in zip(values, data.examples.thresholds)
+        for threshold in (*thresholds, math.inf)
+        for missing_left in (False, True)
+    ]
+    for error in booster.train_errors[1:]:
+        permitted = (left for left in splits if min(left.sum(), (~left).sum()) >= 30)
+        steps = (left_over.groupby(left).transform("mean") for left in permitted)
+        left_over = left_over - 0.5 * max(steps, key=lambda step: (step**2).sum())
+        assert error == approx(left_over.abs().mean(), abs=1e-6)
+
+
+@pytest.mark.parametrize("rate", [0.0236, 0.2])
+def test_the_median_model_beats_a_constant_at_a_low_and_at_a_high_rate(data, rate):
+    trees = SMALL.override(trees={"learning_rate": rate, "max_trees": 40}).trees
+    (booster,) = search(data.examples, [(PinballLoss(0.5), trees)])
+    assert booster.validation_errors[-1] < 0.7 * booster.validation_errors[0]
+    steps = -np.diff(booster.train_errors) / booster.train_errors[:-1]
+    assert steps.min() > -0.001 and steps.max() <= rate
+
+
+def test_trees_keep_their_leaf_limit_and_split_on_a_rarely_missing_value(visits):
+    rare = derive(
+        visits,
+        queue="if(mmsi % 100 = 0, NULL, queue)",
+        delay_minutes="if(mmsi % 100 = 0, 4000, 10 + int(noise) + mmsi % 7)",
     )
-    both = search.grown.transform(visits).select("own", "prediction").toPandas()
-    np.testing.assert_allclose(both["own"], both["prediction"], atol=1e-12)
+    settings = SMALL.override(trees={"max_trees": 3, "min_child_samples": 5, "num_leaves": 3})
+    model = fit_mean_model(TrainingSet.of(rare, settings, ["queue", "noise"]).examples, settings)
+    assert [tree[1][:3] for tree in model.trees] == [(0, math.inf, False)] * 3
+    assert [len(tree) for tree in model.trees] == [5] * 3
 
 
 def test_the_mean_model_finds_the_signal(trained):
@@ -171,7 +187,11 @@ def test_quantile_models_are_calibrated_and_beat_a_constant(trained, name, level
     assert pinball(np.log1p(tested[name])) < 0.7 * pinball(tested.target_log.quantile(level))
 
 
-def test_test_visits_and_row_order_have_no_influence(warehouse, visits, trained):
+def test_test_visits_and_the_layout_have_no_influence(
+    warehouse, visits, trained, configure, monkeypatch
+):
+    configure("spark.sql.shuffle.partitions", 3)
+    monkeypatch.setattr(boosting, "MAX_EXAMPLES_PER_TASK", 500)
     tested = "arrival_time >= timestamp '2025-01-01 00:00:00Z'"
     tampered = derive(
         visits.repartition(3),
@@ -185,8 +205,10 @@ def test_test_visits_and_row_order_have_no_influence(warehouse, visits, trained)
 
 
 def test_refitting_beside_the_search_equals_refitting_after_it(data, trained):
-    after = fit_mean_model(data, SMALL.override(trees={"patience": SMALL.trees.max_trees - 1}))
-    assert after == trained.models[MEAN]
+    (searched,) = search(data.examples, [(SquaredLoss(), SMALL.trees)])
+    after = boosting.Booster(data.examples, SquaredLoss(), SMALL.trees, count_from=searched)
+    boosting.grow([after])
+    assert after.best_model() == trained.models[MEAN]
 
 
 def test_a_saved_run_holds_what_was_trained_and_measured(spark, trained):
@@ -220,22 +242,31 @@ def test_scoring_uses_the_latest_complete_run_and_matches_features_by_name(store
 
 
 def test_contributions_are_the_shapley_values_of_the_tree(spark):
-    tree = Tree(
-        feature=[0, 1, LEAF, 0, LEAF, LEAF, 2, LEAF, LEAF],
-        threshold=[0.6, 0.5, 0, 0.2, 0, 0, 0.3, 0, 0],
-        right=[6, 3, 0, 5, 0, 0, 8, 0, 0],
-        value=[0, 0, 1.0, 0, -2.0, 4.0, 0, 8.0, 0.5],
-    )
+    splits = {1: (0, 0.6, False), 2: (1, 0.5, True), 3: (2, 0.3, False), 5: (0, 0.2, True)}
+    values = {4: 1.0, 10: -2.0, 11: 4.0, 6: 8.0, 7: 0.5}
     points = np.random.default_rng(2).random((60, 3))
+    points[::7, 0] = points[::5, 1] = np.nan
+
+    def goes_left(point, node):
+        feature, threshold, missing_left = splits[node]
+        return missing_left if np.isnan(point[feature]) else point[feature] <= threshold
+
+    crowds = {1: points}
+    for node in splits:
+        left = np.array([goes_left(point, node) for point in crowds[node]])
+        crowds |= {2 * node: crowds[node][left], 2 * node + 1: crowds[node][~left]}
+    tree = {
+        node: Node(*splits.get(node, ()), examples=len(crowd), value=values.get(node, 0.0))
+        for node, crowd in crowds.items()
+    }
 
-    def expectation(point, known, node=0, crowd=points):
-        feature = tree.feature[node]
+    def expectation(point, known, node=1):
+        feature = tree[node].feature
         if feature == LEAF:
-            return tree.value[node]
-        left = crowd[:, feature] <= tree.threshold[node]
-        share = float(point[feature] <= tree.threshold[node]) if feature in known else left.mean()
-        on_left = expectation(point, known, node + 1, crowd[left])
-        on_right = expectation(point, known, tree.right[node], crowd[~left])
+            return values[node]
+        crowd_share = len(crowds[2 * node]) / len(crowds[node])
+        share = float(goes_left(point, node)) if feature in known else crowd_share
+        on_left, on_right = (expectation(point, known, 2 * node + side) for side in (0, 1))
         return share * on_left + (1 - share) * on_right
 
     def shapley(point, feature):
@@ -246,7 +277,7 @@ def test_contributions_are_the_shapley_values_of_the_tree(spark):
     rows = [dict(zip(schema.names, (no, 1, *point))) for no, point in enumerate(points.tolist())]
     frame = small_frame(spark, rows, schema)
     model = Ensemble(Encoding([*"abc"]), [tree], base=1.0)
-    explained = records(explain(model, frame, frame), "mmsi", "feature")
+    explained = records(explain(model, frame), "mmsi", "feature")
 
     expected = [shapley(point, feature) for point in points for feature in range(3)]
     assert [row["contribution"] for row in explained] == approx(expected)
@@ -260,8 +291,9 @@ def test_tuning_is_repeatable_and_saves_usable_settings(warehouse, visits):
     for name, (low, high) in experiments.SEARCH_SPACE.items():
         assert all(low <= getattr(trees, name) <= high for trees in drawn)
 
-    trials = records(experiments.tune(warehouse, visits, SMALL, trials=4), "trial")
-    assert [trial["subsample"] for trial in trials] == [trees.subsample for trees in drawn[:4]]
+    short = SMALL.override(training={"trials": 10}, trees={"max_trees": 5})
+    trials = records(experiments.tune(warehouse, visits, short), "trial")
+    assert [trial["subsample"] for trial in trials] == [trees.subsample for trees in drawn[:10]]
     (best,) = [trial for trial in trials if trial["is_best"]]
     assert best["val_mae"] == min(trial["val_mae"] for trial in trials)
     saved = json.loads(Path(warehouse.root, "experiments/best_settings.json").read_text())

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from roadstead import schemas
 from roadstead.frames import small_frame
 from roadstead.models.encoding import Encoding
-from roadstead.models.ensemble import LEAF, Ensemble, Tree
+from roadstead.models.ensemble import Ensemble, Node
 from roadstead.models.runs import MEAN
 from roadstead.plans.training import run_store
 from roadstead.streaming.arrival_forecasts import RUN_KIND, ArrivalForecasts
@@ -81,7 +81,7 @@ def test_a_repeat_is_dropped_however_long_after_the_first(with_weather):
 
 
 def test_a_forecast_gives_way_when_a_late_ping_moves_the_arrival(with_weather):
-    alone_or_not = Tree([0, LEAF, LEAF], [1.5, 0, 0], [2, 0, 0], [0.0, 1.0, 2.0])
+    alone_or_not = {1: Node(feature=0, threshold=1.5), 2: Node(value=1.0), 3: Node(value=2.0)}
     model = Ensemble(Encoding(["ships_last_hour"]), [alone_or_not])
     run_store(with_weather, RUN_KIND).save({MEAN: model}, {})
     first = [report(END_OF_MONTH - 60, 1), report(END_OF_MONTH + 5 * HOUR, 2)]
