@@ -18,7 +18,7 @@ from roadstead import schemas
 from roadstead.errors import MissingDatasetError, ValidationError
 from roadstead.plans import bronze, datasets, experiments, gold, reporting, training
 from roadstead.plans.backtest import walk_forward
-from roadstead.plans.end_to_end import ForecastRun
+from roadstead.plans.end_to_end import ForecastRun, deliver_to_gold
 from roadstead.plans.remaining_wait import train_remaining_wait
 from roadstead.reports.quality import bronze_validation
 from roadstead.runtime import start_session
@@ -84,9 +84,13 @@ class Call:
         """The requested range of days."""
         return bronze.days_between(self.args.first, self.args.last or self.args.first)
 
-    def lines(self) -> DataFrame:
+    def landing(self) -> daily_files.Landing:
+        """The landed files."""
+        return daily_files.Landing(self.warehouse.spark, self.args.landing)
+
+    def lines(self, undated: bool = False) -> DataFrame:
         """The landed lines of the requested days."""
-        return daily_files.read_lines(self.warehouse.spark, self.args.landing, self.days())
+        return self.landing().lines(self.days(), undated)
 
     def feed(self) -> DataFrame:
         """The typed report feed."""
@@ -119,13 +123,13 @@ def command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 @command("ingest", "landing", "first", "last")
 def _ingest(call: Call) -> DataFrame:
     """Load one day or a range of days into bronze, replacing what these days held."""
-    return bronze.load_days(call.warehouse, call.args.landing, call.days(), call.settings)
+    return bronze.load_days(call.warehouse, call.landing(), call.days(), call.settings)
 
 
 @command("backfill", "landing", "first", "last", "--days-per-step")
 def _backfill(call: Call) -> DataFrame:
     """Load a range of days in order, skipping those that an earlier run finished."""
-    landing, step = call.args.landing, call.args.days_per_step
+    landing, step = call.landing(), call.args.days_per_step
     return bronze.backfill(call.warehouse, landing, call.days(), call.settings, step)
 
 
@@ -143,10 +147,16 @@ def _upsert(call: Call) -> DataFrame:
     return merged.groupBy("change").count()
 
 
+@command("refresh", "landing", "first", "last")
+def _refresh(call: Call) -> None:
+    """Merge new and corrected files into bronze and bring gold up to date."""
+    deliver_to_gold(call.warehouse, call.landing(), call.days(), call.settings)
+
+
 @command("quarantine", "landing", "first", "last")
 def _quarantine(call: Call) -> DataFrame:
-    """Store the lines that loading these days rejects."""
-    delivery = Delivery.of(daily_files.number_lines(call.lines()))
+    """Store the lines that loading these days rejects, and those of files without a day."""
+    delivery = Delivery.of(daily_files.number_lines(call.lines(undated=True)))
     return bronze.quarantine(call.warehouse, delivery, call.settings)
 
 
@@ -205,6 +215,12 @@ def _clean(call: Call) -> None:
     datasets.build_clean(call.warehouse, call.settings)
 
 
+@command("join-batches")
+def _join_batches(call: Call) -> None:
+    """Rebuild the gold, merged and clean datasets from separately built batches and weather."""
+    datasets.build_clean_from_batches(call.warehouse, call.settings)
+
+
 @command("features")
 def _features(call: Call) -> None:
     """Rebuild the visit feature table from the clean dataset."""

@@ -10,58 +10,80 @@ from roadstead.frames import derive, stack, summarize
 from roadstead.functions.clock import hour_key
 from roadstead.functions.numbers import null_above
 from roadstead.functions.vessel import AT_ANCHOR, MOORED
-from roadstead.operators.imputation import impute
 from roadstead.operators.joins import Lookup
 from roadstead.operators.kinematics import mooring_transition
 from roadstead.operators.ordering import look_back
-from roadstead.operators.tracks import SEGMENT
+from roadstead.operators.tracks import Tracks
 from roadstead.runtime import materialize, shuffle_partitions
+from roadstead.schemas import PING_KEY
 from roadstead.settings import DEFAULTS, Rules
 
 RECENT_WAIT_HOURS = 24
 
 
-def _per_hour(
-    pings: DataFrame, scope: Sequence[str], ship: Sequence[str], /, **ships_where: str
-) -> DataFrame:
-    """Pings, ships and mean speed per hour, and the ships with a ping that meets each condition.
+def _per_hour(ship_hours: DataFrame, scope: Sequence[str], *conditions: str) -> DataFrame:
+    """Pings, ships and mean speed per hour, and the ships that meet each condition.
 
     Reducing to ship-hours first makes every count exact without a distinct aggregate for each.
     """
-    keys = [*scope, "hour_key"]
-    ship_hours = summarize(
-        derive(pings, hour_key=hour_key("base_date_time")),
-        [*keys, *ship],
-        pings="count(*)",
-        knots="sum(sog)",
-        speeds="count(sog)",
-        **{name: f"bool_or({condition})" for name, condition in ships_where.items()},
-    )
     return summarize(
         ship_hours,
-        keys,
+        [*scope, "hour_key"],
         pings="sum(pings)",
         ship_density="count(*)",
         mean_speed="try_divide(sum(knots), sum(speeds))",
-        **{name: f"count_if({name})" for name in ships_where},
+        **{name: f"count_if({name})" for name in conditions},
     )
 
 
-def hourly_port_state(
-    pings: DataFrame, rules: Rules = DEFAULTS.rules, scope: Sequence[str] = ()
-) -> DataFrame:
+def hourly_port_state(pings: DataFrame, rules: Rules = DEFAULTS.rules) -> DataFrame:
     """Per hour of bronze pings: ships present, their mean filled speed and ships turning moored."""
-    moving = impute(pings, rules, ["sog"], [SEGMENT, mooring_transition()], scope)
-    # An hour lies within one segment, and naming the segment saves a shuffle of the ship-hours.
-    hours = _per_hour(moving, scope, ["mmsi", "segment"], port_throughput="turned_moored")
+    narrow = pings.select(*PING_KEY, "sog", "status")
+    return port_state_of(Tracks(narrow, rules, [mooring_transition()], ["sog"], stored=True))
+
+
+def port_state_of(tracks: Tracks) -> DataFrame:
+    """``hourly_port_state`` from tracks that measure ``mooring_transition``.
+
+    An hour lies within one segment, so what that inherits is joined to ship-hours, not to pings.
+    """
+    limit = tracks.rules.max_speed_knots
+    pings = derive(
+        tracks.running, hour_key=hour_key("base_date_time"), sog=null_above("heard_sog", limit)
+    )
+    ship_hours = summarize(
+        pings,
+        [*tracks.segment_key, "hour_key"],
+        pings="count(*)",
+        own_knots="coalesce(sum(sog), 0)",
+        own_speeds="count(sog)",
+        unheard="count_if(heard_sog IS NULL)",
+        turns_moored=f"bool_or(status = {MOORED} AND previous_status != {MOORED})",
+        opens_moored=f"bool_or(status = {MOORED} AND inner_gap IS NULL)",
+    )
+    ship_hours = derive(
+        derive(tracks.inherit(ship_hours), opening_sog=null_above("opening_sog", limit)),
+        knots="own_knots + coalesce(unheard * opening_sog, 0)",
+        speeds="own_speeds + nvl2(opening_sog, unheard, 0)",
+        port_throughput=f"turns_moored OR opens_moored AND opening_status != {MOORED}",
+    )
+    hours = _per_hour(ship_hours, tracks.scope, "port_throughput")
     return hours.drop("pings").withColumnRenamed("mean_speed", "avg_port_speed")
 
 
 def reported_port_state(pings: DataFrame, rules: Rules = DEFAULTS.rules) -> DataFrame:
     """Hourly figures from what ships report, unfilled, so an hour depends on its own pings only."""
-    valid = derive(pings, sog=null_above("sog", rules.max_speed_knots))
-    statuses = {"ships_at_anchor": f"status = {AT_ANCHOR}", "ships_moored": f"status = {MOORED}"}
-    hours = _per_hour(valid, (), ["mmsi"], **statuses)
+    valid = null_above("sog", rules.max_speed_knots)
+    ship_hours = summarize(
+        derive(pings, hour_key=hour_key("base_date_time"), sog=valid),
+        ["mmsi", "hour_key"],
+        pings="count(*)",
+        knots="sum(sog)",
+        speeds="count(sog)",
+        ships_at_anchor=f"bool_or(status = {AT_ANCHOR})",
+        ships_moored=f"bool_or(status = {MOORED})",
+    )
+    hours = _per_hour(ship_hours, (), "ships_at_anchor", "ships_moored")
     return hours.withColumnRenamed("mean_speed", "avg_reported_speed")
 
 

@@ -70,12 +70,18 @@ def impute(
     An impossible speed is handed on to the nulls after it before it is removed, so those end up
     null too. ``measures`` are taken along the filled tracks in the same pass.
     """
-    tracks = Tracks(flag_missing(pings, columns), rules, measures, columns, scope)
+    return fill_tracks(Tracks(flag_missing(pings, columns), rules, measures, columns, scope))
+
+
+def fill_tracks(tracks: Tracks) -> DataFrame:
+    """``impute`` for tracks that the caller has set up, perhaps to take more from them."""
+    columns, rules, scope = tracks.fill, tracks.rules, tracks.scope
     if set(columns) & set(DIMENSIONS):
+        unfilled = tracks.running
         tracked, medians = concurrently(
-            pings.sparkSession,
-            lambda: tracks.pings(summarize_now=True),
-            lambda: Lookup.of(type_medians(pings, rules.exact_medians, scope).drop("pings")),
+            unfilled.sparkSession,
+            tracks.pings,
+            lambda: Lookup.of(type_medians(unfilled, rules.exact_medians, scope).drop("pings")),
         )
         tracked = medians.attach_to(tracked, [*scope, "vessel_type"])
     else:

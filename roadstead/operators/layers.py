@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from roadstead import schemas
 from roadstead.frames import compile_apart, derive
 from roadstead.functions.numbers import clip, null_above
-from roadstead.operators.congestion import attach_hourly, hourly_port_state
-from roadstead.operators.imputation import IMPUTED, impute
+from roadstead.operators.congestion import attach_hourly, port_state_of
+from roadstead.operators.imputation import IMPUTED, fill_tracks, flag_missing
 from roadstead.operators.joins import Lookup
-from roadstead.operators.kinematics import acceleration, dwell
+from roadstead.operators.kinematics import acceleration, dwell, mooring_transition
 from roadstead.operators.ping_features import with_approach, with_calendar, with_geometry
 from roadstead.operators.tracks import Tracks
 from roadstead.operators.visits import visit_delay
@@ -23,29 +23,37 @@ from roadstead.settings import DEFAULTS, Rules, Settings
 MEASURED_COLUMNS = ("latitude", "longitude", "vessel_type", "status", *IMPUTED)
 
 
-def enrich(pings: DataFrame, settings: Settings = DEFAULTS, scope: Sequence[str] = ()) -> DataFrame:
-    """Bronze pings with every gold column, and the by-products that gold does not keep.
-
-    Whole rows are shuffled once. Medians, hourly port state and what segments inherit come from
-    passes over a few columns, so ``pings`` should be a stored table or otherwise cheap to reread.
-    """
+def gold_tracks(
+    pings: DataFrame,
+    settings: Settings = DEFAULTS,
+    scope: Sequence[str] = (),
+    precedence: Sequence[str] = (),
+    fill: Sequence[str] = IMPUTED,
+) -> Tracks:
+    """Tracks with all that gold measures. They read ``pings`` once and shuffle them once."""
     rules = settings.rules
+    measures = [acceleration(rules), dwell(rules), visit_delay(settings), mooring_transition()]
+    return Tracks(flag_missing(pings, fill), rules, measures, fill, scope, precedence, stored=True)
 
-    def per_ping() -> DataFrame:
-        measures = [acceleration(rules), dwell(rules), visit_delay(settings)]
-        silver = compile_apart(impute(pings, rules, measures=measures, scope=scope))
-        return with_approach(with_calendar(with_geometry(silver), rules.calendar_zone), settings)
 
+def enrich(tracks: Tracks, settings: Settings = DEFAULTS) -> DataFrame:
+    """The pings of ``gold_tracks`` with every gold column, and by-products that gold does not keep.
+
+    Medians, hourly port state and what segments inherit come from passes over a few stored columns.
+    """
+    silver, zone = compile_apart(fill_tracks(tracks)), settings.rules.calendar_zone
     described, port_state = concurrently(
-        pings.sparkSession, per_ping, lambda: Lookup.of(hourly_port_state(pings, rules, scope))
+        silver.sparkSession,
+        lambda: with_approach(with_calendar(with_geometry(silver), zone), settings),
+        lambda: Lookup.of(port_state_of(tracks)),
     )
-    enriched = port_state.attach_to(described, [*scope, "hour_key"])
+    enriched = port_state.attach_to(described, [*tracks.scope, "hour_key"])
     return derive(enriched, time_in_zone_hours="ship_dwell_hours")
 
 
 def to_gold(pings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The 48 gold columns, one row per bronze ping."""
-    return schemas.project(enrich(pings, settings), schemas.GOLD)
+    return schemas.project(enrich(gold_tracks(pings, settings), settings), schemas.GOLD)
 
 
 def to_merged(gold: DataFrame, weather: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ cut into *segments* of at most a day, which hold at most 86,400 pings, and measu
 4. that inheritance is joined back to the pings and combined with step 1.
 
 The result equals that of a window over the whole track. All measures that are asked for together
-share these steps, and the pings are partitioned by ship and segment throughout.
+share these steps. Where several results are wanted, step 1 can be stored and read by each.
 
 The SQL of a measure can build on these columns:
 
@@ -35,7 +35,8 @@ from pyspark.sql import DataFrame
 
 from roadstead.frames import Expression, derive, summarize
 from roadstead.functions.clock import DAY_SECONDS
-from roadstead.runtime import materialize
+from roadstead.operators.joins import Lookup
+from roadstead.runtime import materialize_columns
 from roadstead.settings import DEFAULTS, Rules
 
 # Windows for the SQL of a measure. Tracks fills in the columns that identify a ship.
@@ -68,10 +69,6 @@ class TrackMeasure:
     output: Columns = field(default_factory=dict)
 
 
-SEGMENT = TrackMeasure(output={"segment": "segment"})
-"""Keeps each ping's ``segment``, so that grouping by ship and segment needs no further shuffle."""
-
-
 @dataclass(frozen=True)
 class Tracks:
     """Pings, one per ship and whole second, and what to measure along them.
@@ -79,6 +76,9 @@ class Tracks:
     A null in a ``fill`` column takes the ship's latest earlier value, else its earliest later one.
     If speed is filled, the measures take a ship that never reports one to be lying still.
     Rows that differ in a ``scope`` column, such as the batch or the port, never see each other.
+
+    With ``precedence``, the source may repeat a ship and second, and the first by those columns
+    counts. With ``stored``, the source is read and shuffled once, however many results are taken.
     """
 
     source: DataFrame
@@ -86,24 +86,12 @@ class Tracks:
     measures: Sequence[TrackMeasure] = ()
     fill: Sequence[str] = ()
     scope: Sequence[str] = ()
+    precedence: Sequence[str] = ()
+    stored: bool = False
 
-    def pings(self, summarize_now: bool = False) -> DataFrame:
-        """The source rows with their nulls filled and the measures' output columns added.
-
-        ``summarize_now`` runs steps 1 to 3 at once, for a caller that has other passes under way.
-        """
-        inherited = [
-            "opening_gap",
-            "opening_sog",
-            "visit_no",
-            *(f"nearest_{name}" for name in self.fill),
-            *(name for measure in self.measures for name in measure.inherited),
-        ]
-        key = [*self._ship, "segment"]
-        context = self.segments().selectExpr(*key, *inherited)
-        context = materialize(context) if summarize_now else context
-        # The pings are already partitioned and sorted by this key, so a merge join moves none.
-        joined = self._running.join(context.hint("merge"), key, "left")
+    def pings(self) -> DataFrame:
+        """The source rows with their nulls filled and the measures' output columns added."""
+        joined = self.inherit(self.running)
         joined = derive(joined, **self._merge(measure.combined for measure in self.measures))
         filled = {name: f"coalesce(heard_{name}, nearest_{name})" for name in self.fill}
         output = self._merge([filled, *(measure.output for measure in self.measures)])
@@ -128,21 +116,52 @@ class Tracks:
         }
 
         summaries = self._merge([summary, *(measure.summary for measure in self.measures)])
-        segments = summarize(self._running, [*self._ship, "segment"], **summaries)
+        segments = summarize(self.running, self.segment_key, **summaries)
         segments = derive(segments, **self._merge([openings]))
         segments = derive(segments, **self._merge([context]))
         return derive(segments, **self._merge(measure.inherited for measure in self.measures))
 
+    def inherit(self, rows: DataFrame) -> DataFrame:
+        """Add the results of step 3 to rows made from ``running`` that still name their segment."""
+        if self.stored:
+            return self._stored_inheritance.attach_to(rows, self.segment_key)
+        # The rows are already partitioned by this key, so a merge join moves none.
+        return rows.join(self._inheritance().hint("merge"), self.segment_key, "left")
+
+    @property
+    def segment_key(self) -> list[str]:
+        return [*self._ship, "segment"]
+
     @cached_property
-    def _running(self) -> DataFrame:
+    def running(self) -> DataFrame:
+        """The source rows, not yet filled, with the columns of step 1."""
         length = min(DAY_SECONDS, self.rules.visit_gap_seconds)
         pings = derive(
             self.source, second="unix_seconds(base_date_time)", segment=f"floor(second / {length})"
         )
+        if self.precedence:
+            order = IN_SEGMENT.replace("BY second", f"BY second, {', '.join(self.precedence)}")
+            is_repeat = self._merge([{"is_repeat": f"second <=> lag(second) {order}"}])
+            pings = derive(pings, **is_repeat).where("NOT is_repeat").drop("is_repeat")
         basics = {"inner_gap": f"second - lag(second) {IN_SEGMENT}", "heard_sog": self._own_speed}
         heard = {f"heard_{name}": f"last({name}, true) {IN_SEGMENT}" for name in self.fill}
         pings = derive(pings, **self._merge([basics, heard]))
-        return derive(pings, **self._merge(measure.running for measure in self.measures))
+        pings = derive(pings, **self._merge(measure.running for measure in self.measures))
+        return materialize_columns(pings) if self.stored else pings
+
+    def _inheritance(self) -> DataFrame:
+        return self.segments().selectExpr(
+            *self.segment_key,
+            "opening_gap",
+            "opening_sog",
+            "visit_no",
+            *(f"nearest_{name}" for name in self.fill),
+            *(name for measure in self.measures for name in measure.inherited),
+        )
+
+    @cached_property
+    def _stored_inheritance(self) -> Lookup:
+        return Lookup.of(self._inheritance())
 
     @property
     def _ship(self) -> list[str]:

@@ -137,5 +137,7 @@ def renumber_batch_visits(batch_gold: DataFrame, settings: Settings = DEFAULTS)
 
     Put together as they are, different visits of a ship would share a number, and a wait across
     a batch edge would be measured from the edge. All other columns stay as each batch made them.
+    A report that two batches hold is taken from the earlier one.
     """
-    return Tracks(batch_gold, settings.rules, [visit_delay(settings)]).pings()
+    measures = [visit_delay(settings)]
+    return Tracks(batch_gold, settings.rules, measures, precedence=["batch"]).pings()

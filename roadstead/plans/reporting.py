@@ -12,7 +12,7 @@ from roadstead import schemas
 from roadstead.operators import congestion, imputation, visits
 from roadstead.operators.kinematics import dwell
 from roadstead.plans.gold import stored_pings
-from roadstead.reports import delays, profiles, quality, rules, traffic
+from roadstead.reports import delays, profiles, quality, recalculation, rules, traffic
 from roadstead.settings import DEFAULTS, Rules, Settings
 from roadstead.sources.warehouse import Warehouse
 
@@ -86,6 +86,9 @@ REPORTS: dict[str, Callable[[ReportInputs], DataFrame]] = {
     "stitched_visits": lambda data: visits.stitch_batch_visits(
         data.warehouse.batch_gold.read(), data.rules
     ),
+    "gold_recalculation_audit": lambda data: recalculation.recalculation_audit(
+        data.warehouse.batch_gold.read(), data.settings
+    ),
 }
 
 

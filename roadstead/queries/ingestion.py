@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstead import schemas
 from roadstead.plans import bronze
+from roadstead.plans.end_to_end import deliver_to_gold
+from roadstead.plans.gold import build_gold
+from roadstead.queries import inputs
 from roadstead.runtime import scratch_folder
 from roadstead.sources.archive import Archive, restore_files
-from roadstead.sources.daily_files import landed_days
+from roadstead.sources.daily_files import Landing
 from roadstead.sources.delivery import Delivery
 from roadstead.sources.warehouse import Warehouse
 
@@ -17,10 +20,10 @@ def _delivery(spark: SparkSession, folder: str) -> Delivery:
     return Delivery.of(Archive(spark, folder).csv_lines())
 
 
-def _landing(spark: SparkSession, folder: str) -> str:
+def _landing(spark: SparkSession, folder: str) -> Landing:
     landing = scratch_folder(spark, "landing")
     restore_files(Archive(spark, folder).csv_lines(), landing)
-    return landing
+    return Landing(spark, landing)
 
 
 def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -51,7 +54,7 @@ def ingest_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """The load log of a backfill that is resumed after a day was stored but not yet logged."""
     warehouse, landing = Warehouse.temporary(spark), _landing(spark, folder)
-    landed = landed_days(spark, landing)
+    landed = landing.files_per_day
     days = bronze.days_between(min(landed), max(landed)) if landed else []
     if days:
         finished = min(bronze.DAYS_PER_STEP, len(days) // 2)
@@ -74,3 +77,11 @@ def bronze_upsert_redelivery(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_replace_days(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of bronze, what changed when the daily files replaced their days."""
     return bronze.replace_days(_loaded_warehouse(spark, folder), _delivery(spark, folder))
+
+
+def delivery_to_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold after a refresh from the daily files that is stopped behind bronze and started again."""
+    warehouse, landing = inputs.with_bronze(spark, folder), _landing(spark, folder)
+    build_gold(warehouse)
+    bronze.upsert_delivery(warehouse, Delivery.of(landing.lines()))
+    return deliver_to_gold(warehouse, landing)

@@ -53,7 +53,8 @@ def congested_pings(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold(spark: SparkSession, folder: str, columns: Sequence[str] = _ALL) -> DataFrame:
     """Pings with the given report columns, all derived gold columns and their by-products."""
-    return layers.enrich(pings(spark, folder, *columns))
+    bronze = Archive(spark, folder).pings().selectExpr(*PING_KEY, *columns)
+    return layers.enrich(layers.gold_tracks(bronze))
 
 
 def merged(spark: SparkSession, folder: str, columns: Sequence[str] = _ALL) -> DataFrame:

@@ -20,7 +20,7 @@ INCREMENTS = 3
 
 def _replay_feed(job_type: type[FeedJob], warehouse: Warehouse, folder: str) -> DataFrame:
     spark = warehouse.spark
-    job = job_type(warehouse, scratch_folder(spark, "feed"))
+    job = job_type(warehouse, scratch_folder(spark, "feed"), inputs.QUERY_SETTINGS)
     for increment in feed_increments(Archive(spark, folder).feed(), INCREMENTS):
         increment.write.mode("append").parquet(job.source)
         job.catch_up()

@@ -12,6 +12,7 @@ from roadstead.operators.imputation import DIMENSIONS, MOTION, impute
 from roadstead.operators.visits import VISIT_ID, find_visits, renumber_batch_visits, visit_delay
 from roadstead.plans import datasets, gold
 from roadstead.queries import inputs
+from roadstead.reports.recalculation import recalculation_audit
 from roadstead.runtime import concurrently
 from roadstead.schemas import PING_KEY
 from roadstead.settings import DEFAULTS
@@ -108,6 +109,22 @@ def renumbered_batch_gold(spark: SparkSession, folder: str) -> DataFrame:
     return renumber_batch_visits(gold_by_batch(spark, folder))
 
 
+def gold_recalculation_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored batch and derived column, the values that a recalculation contradicts."""
+    return recalculation_audit(gold_by_batch(spark, folder))
+
+
+def batch_gold_to_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored clean dataset, built from gold batches that were each built by themselves."""
+    warehouse = inputs.with_bronze(spark, folder)
+    concurrently(
+        spark,
+        lambda: gold.build_batch_gold(warehouse, gold.stored_batches(warehouse)),
+        lambda: datasets.build_weather(warehouse, *Archive(spark, folder).responses()),
+    )
+    return datasets.build_clean_from_batches(warehouse)
+
+
 def gold_with_weather(spark: SparkSession, folder: str) -> DataFrame:
     """The stored 54-column merged dataset, built from stored gold and weather."""
     warehouse = Warehouse.temporary(spark)

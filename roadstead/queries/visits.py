@@ -47,7 +47,7 @@ def mooring_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_port_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour: ships present, their mean speed, and ships that turned to moored."""
-    return congestion.hourly_port_state(inputs.pings(spark, folder, "sog", "status"))
+    return congestion.hourly_port_state(Archive(spark, folder).pings())
 
 
 def hourly_recent_wait(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,18 @@ so they are read as text and parsed in ``roadstead.sources.delivery``.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstead.frames import Expression, as_column, summarize
+from roadstead.frames import Expression, as_column, small_frame, summarize
 from roadstead.operators.joins import Lookup
 from roadstead.runtime import materialize
+from roadstead.schemas import STRING, struct
 from roadstead.sources.files import Location
 
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -42,26 +45,33 @@ def file_name(file_path: Expression) -> Column:
     return F.concat(unescape(from_folder), own)
 
 
-def landed_days(spark: SparkSession, landing: str) -> set[date]:
-    """The days that have a file under ``landing``, found without opening any."""
-    paths = spark.read.load(Location(spark, landing).require(), "binaryFile", **_FILE_OPTIONS)
-    days = paths.select(file_date(file_name("_metadata.file_path")).alias("day"))
-    return {day for (day,) in days.distinct().collect() if day is not None}
-
-
-def read_lines(
-    spark: SparkSession, landing: str, days: Collection[date] | None = None
-) -> DataFrame:
-    """The lines of the plain or compressed files under ``landing``, as ``in_file_order``.
-
-    With ``days``, files of other days are ruled out by name and never opened.
-    """
-    text = spark.read.load(Location(spark, landing).require(), "text", **_FILE_OPTIONS)
-    if days is not None:
-        # Spark tests this once more on every line, so it reads the day without decoding the path.
-        day = F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1)
-        text = text.where(day.isin([str(wanted) for wanted in days]))
-    return in_file_order(_with_origin(text))
+class Landing:
+    """The plain or compressed files under a folder, listed once."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._text = spark.read.load(Location(spark, folder).require(), "text", **_FILE_OPTIONS)
+
+    @cached_property
+    def files_per_day(self) -> Counter[date]:
+        """How many files each day has, empty ones included, found without opening any."""
+        listed = ({"path": path} for path in self._text.inputFiles())
+        paths = small_frame(self._text.sparkSession, listed, struct(path=STRING))
+        days = paths.groupBy(file_date(file_name("path")).alias("day")).count().dropna()
+        return Counter(dict(days.collect()))
+
+    def lines(self, days: Collection[date] | None = None, undated: bool = False) -> DataFrame:
+        """The lines of all files, as ``in_file_order``.
+
+        With ``days``, files of other days are ruled out by name and never opened. So are files
+        whose name has no valid day, unless ``undated`` asks for them.
+        """
+        text = self._text
+        if days is not None:
+            # Spark tests this once more on every line, so the path is not decoded for it.
+            day = F.regexp_extract("_metadata.file_path", _DAY_IN_PATH, 1)
+            wanted = day.isin([str(each) for each in days])
+            text = text.where(wanted | day.try_cast("date").isNull() if undated else wanted)
+        return in_file_order(_with_origin(text))
 
 
 def stream_lines(spark: SparkSession, landing: str, max_files: int) -> DataFrame:

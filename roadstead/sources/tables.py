@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Collection, Sequence
@@ -32,6 +33,11 @@ def partition_folder(**values: object) -> str:
     return "/".join(names)
 
 
+def version_of(stored: DataFrame) -> str:
+    """A digest of the names of the files behind some rows. Every write gives files new names."""
+    return hashlib.sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet dataset with one writer at a time. ``schema`` includes the partition columns."""

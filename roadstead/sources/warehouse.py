@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from roadstead import schemas
 from roadstead.runtime import scratch_folder
 from roadstead.schemas import BIGINT, DATE, INT, STRING, struct
+from roadstead.settings import Storage
 from roadstead.sources.files import Location
 from roadstead.sources.tables import Table
 
@@ -17,8 +18,10 @@ LOAD_LOG = struct(
     file_date=DATE, state=STRING, files=BIGINT, lines=BIGINT, stored_rows=BIGINT, ships=BIGINT
 )
 
-# Spreads ships over the partitions of tables that are updated ship by ship.
-SHIP_BUCKET = "int(pmod(xxhash64(mmsi), 16))"
+
+def ship_bucket(storage: Storage) -> str:
+    """SQL that spreads ships over the partitions of tables that are updated ship by ship."""
+    return f"int(pmod(xxhash64(mmsi), {storage.ship_buckets}))"
 
 
 @dataclass(frozen=True)

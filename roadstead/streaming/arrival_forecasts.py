@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from roadstead.schemas import BIGINT, DOUBLE, PING_KEY, STRING, TIMESTAMP, struc
 from roadstead.settings import DEFAULTS, Settings
 from roadstead.sources.tables import Table
 from roadstead.sources.warehouse import Warehouse
-from roadstead.streaming.feed import months_of, report_columns
+from roadstead.streaming.feed import report_columns
 from roadstead.streaming.live_tables import VisitDelays
 
 RUN_KIND = "live"
@@ -117,11 +118,12 @@ class ArrivalForecasts(VisitDelays):
         )
         return self.table("forecasts", schema, "increment")
 
-    def apply(self, new: DataFrame, months: Collection[str], increment: int) -> None:
-        super().apply(new, months, increment)
-        open_visits = self.visits.read().where(F.col("month") >= min(months))
+    def apply(self, new: DataFrame, periods: Collection[date], increment: int) -> None:
+        super().apply(new, periods, increment)
+        open_visits = self.visits.read().where(F.col("month") >= min(periods).isoformat()[:7])
         first_pings = _first_pings(schemas.project(new, self.ping_columns), open_visits, "t_enter")
-        recent = self.admitted({*months, *months_of(first_pings, utc_date(_AN_HOUR_EARLIER))})
+        before = self.periods_of(first_pings, utc_date(_AN_HOUR_EARLIER))
+        recent = self.admitted({*before, *periods})
         arrivals = live_features(first_pings, recent, self.warehouse.weather.read(), self.settings)
         scored = training.forecast({MEAN: self.model}, arrivals)
         self.forecasts.replace_partitions(

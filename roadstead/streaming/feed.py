@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadstead import schemas
-from roadstead.frames import Expression, derive
-from roadstead.functions.clock import month_of, utc_date
+from roadstead.errors import ValidationError
+from roadstead.frames import Expression, as_column, derive
+from roadstead.functions.clock import utc_date
 from roadstead.operators.joins import Lookup
 from roadstead.operators.pings import geofence, to_pings
-from roadstead.schemas import BIGINT, PING_KEY, STRING, struct
+from roadstead.schemas import BIGINT, DATE, PING_KEY, struct
 from roadstead.sources.tables import Table, partition_folder
 from roadstead.streaming.job import StreamJob
 
@@ -22,46 +25,49 @@ def report_columns(*names: str) -> StructType:
     return StructType([schemas.REPORT[name] for name in (*PING_KEY, *names)])
 
 
-def months_of(rows: DataFrame, day: Expression) -> set[str]:
-    """The months in which the date ``day`` falls."""
-    return {month for (month,) in rows.select(month_of(day)).distinct().collect()}
-
-
 class FeedJob(StreamJob):
     """Reads Parquet files of reports that land in order of receipt.
 
     A watermark would drop late reports, and deduplicating without one would keep every key in
-    the state store for ever. Admitted pings go to a stored ledger instead, partitioned by the month
-    of their time. A micro-batch scans the keys of the months that it touches, and shuffles only
-    those of its own ships and days.
+    the state store for ever. Admitted pings go to a stored ledger instead, with a folder for each
+    *period* of their time, by default a day. A micro-batch has a bounded size, scans the keys of
+    the periods that it touches, and shuffles only those of its own ships and days.
     """
 
     ping_columns: StructType
 
     def stream(self) -> DataFrame:
-        return self.warehouse.spark.readStream.schema(schemas.FEED).parquet(self.source)
+        storage = self.settings.storage
+        layout = {"ledger_days": storage.ledger_days, "ship_buckets": storage.ship_buckets}
+        record = self.warehouse.location / f"live/{self.name}/layout.json"
+        if (recorded := record.read_json()) is None:
+            record.write_json(layout)
+        elif recorded != layout:
+            raise ValidationError(f"the tables of {self.name} are laid out for {recorded}")
+        reader = self.warehouse.spark.readStream.schema(schemas.FEED)
+        return reader.option("maxBytesPerTrigger", storage.max_trigger_bytes).parquet(self.source)
 
     def process(self, rows: DataFrame, increment: int) -> None:
         day = utc_date("base_date_time")
         in_scope = geofence(rows, self.settings)
         ship_days = Lookup.of(in_scope.select("mmsi", day.alias("day")).distinct())
-        months = months_of(ship_days.rows, "day")
-        if not months:
+        periods = self.periods_of(ship_days.rows, "day")
+        if not periods:
             return
         # A replay must not mistake what its first attempt stored for earlier pings.
-        earlier = derive(self.admitted(months).where(f"increment < {increment}"), day=day)
+        earlier = derive(self.admitted(periods).where(f"increment < {increment}"), day=day)
         earlier = ship_days.attach_to(earlier, ["mmsi", "day"], "left_semi").select(*PING_KEY)
         new = to_pings(rows, self.settings).join(earlier, list(PING_KEY), "left_anti")
-        filed = derive(self.prepare(new), month=month_of(day), increment=f"{increment}L")
+        filed = derive(self.prepare(new), period=self._period(day), increment=f"{increment}L")
         self.ledger.replace_partitions(filed)
-        self.apply(self.admitted(months).where(f"increment = {increment}"), months, increment)
+        self.apply(self.admitted(periods).where(f"increment = {increment}"), periods, increment)
 
     def prepare(self, pings: DataFrame) -> DataFrame:
         """Add any ``ping_columns`` that reports do not have."""
         return pings
 
-    def apply(self, new: DataFrame, months: Collection[str], increment: int) -> None:
-        """Update the job's tables from newly admitted pings, which lie in ``months``."""
+    def apply(self, new: DataFrame, periods: Collection[date], increment: int) -> None:
+        """Update the job's tables from newly admitted pings, which lie in ``periods``."""
 
     def table(self, name: str, schema: StructType, *partition_by: str) -> Table:
         """A table beside this job's checkpoint."""
@@ -70,9 +76,17 @@ class FeedJob(StreamJob):
     @property
     def ledger(self) -> Table:
         """Every ping admitted so far."""
-        schema = struct(self.ping_columns, month=STRING, increment=BIGINT)
-        return self.table("pings", schema, "month", "increment")
+        schema = struct(self.ping_columns, period=DATE, increment=BIGINT)
+        return self.table("pings", schema, "period", "increment")
+
+    def admitted(self, periods: Collection[date]) -> DataFrame:
+        """The ledger's pings of some periods."""
+        return self.ledger.read_partitions([partition_folder(period=first) for first in periods])
+
+    def periods_of(self, rows: DataFrame, day: Expression) -> set[date]:
+        """The first days of the periods in which the date ``day`` falls."""
+        return {first for (first,) in rows.select(self._period(day)).distinct().collect()}
 
-    def admitted(self, months: Collection[str]) -> DataFrame:
-        """The ledger's pings of some months."""
-        return self.ledger.read_partitions([partition_folder(month=month) for month in months])
+    def _period(self, day: Expression) -> Column:
+        day = as_column(day)
+        return F.date_sub(day, F.pmod(F.unix_date(day), self.settings.storage.ledger_days))

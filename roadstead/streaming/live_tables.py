@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from roadstead.operators.visits import DELAY_MINUTES, link_pieces
 from roadstead.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, struct
 from roadstead.settings import DEFAULTS, Settings
 from roadstead.sources.tables import Table
-from roadstead.sources.warehouse import SHIP_BUCKET, Warehouse
+from roadstead.sources.warehouse import Warehouse, ship_bucket
 from roadstead.streaming.feed import FeedJob, report_columns
 
 
@@ -67,10 +68,10 @@ class HourlyPortState(FeedJob):
         )
         return self.table("hours", schema, "month")
 
-    def apply(self, new: DataFrame, months: Collection[str], increment: int) -> None:
+    def apply(self, new: DataFrame, periods: Collection[date], increment: int) -> None:
         hour = hour_key("base_date_time")
         changed = new.select(hour.alias("hour_key")).distinct()
-        pings = derive(self.admitted(months), hour_key=hour)
+        pings = derive(self.admitted(periods), hour_key=hour)
         pings = Lookup.of(changed).attach_to(pings, ["hour_key"], "left_semi")
         state = reported_port_state(pings, self.settings.rules)
         self.hours.upsert(derive(state, month=utc_month("hour_key")), ["hour_key"])
@@ -95,7 +96,7 @@ class VisitDelays(FeedJob):
         schema = struct(struct(mmsi=BIGINT), schemas.VISIT_TIMES, month=STRING)
         return self.table("visits", schema, "month")
 
-    def apply(self, new: DataFrame, months: Collection[str], increment: int) -> None:
+    def apply(self, new: DataFrame, periods: Collection[date], increment: int) -> None:
         table, rules = self.visits, self.settings.rules
         table.recover()
         if table.has_applied(str(increment)):
@@ -112,7 +113,7 @@ class VisitDelays(FeedJob):
         )
         pieces = self._merge(pings, "stretch")
 
-        horizon = utc_month(f"timestamp '{min(months)}-01 00:00:00Z' - INTERVAL {gap} SECONDS")
+        horizon = utc_month(f"timestamp '{min(periods)} 00:00:00Z' - INTERVAL {gap} SECONDS")
         reach = summarize(new, ["mmsi"], reach=f"min(unix_seconds(base_date_time)) - {gap}")
         touched = (
             table.read(missing_ok=True)
@@ -159,13 +160,13 @@ class ShipState(FeedJob):
         times = {f"{name}_at": TIMESTAMP for name in self._MEASURES}
         return self.table("ships", struct(self._SHOWN, **times, ship_bucket=INT), "ship_bucket")
 
-    def apply(self, new: DataFrame, months: Collection[str], increment: int) -> None:
-        table, rules = self.ships, self.settings.rules
+    def apply(self, new: DataFrame, periods: Collection[date], increment: int) -> None:
+        table, rules, bucket = self.ships, self.settings.rules, ship_bucket(self.settings.storage)
         table.recover()
         times = [f"nvl2({name}, base_date_time, NULL) AS {name}_at" for name in self._MEASURES]
         heard = new.selectExpr(*self.ping_columns.names, *times)
-        ships = new.select("mmsi").distinct()
-        stored = table.read(missing_ok=True).join(ships, "mmsi", "left_semi")
+        ships = derive(new.select("mmsi").distinct(), ship_bucket=bucket)
+        stored = table.read_partitions(table.partitions_of(ships)).join(ships, "mmsi", "left_semi")
         latest = summarize(
             heard.unionByName(stored.select(*heard.columns)),
             ["mmsi"],
@@ -178,7 +179,7 @@ class ShipState(FeedJob):
             latest,
             sog=null_above("sog", rules.max_speed_knots),
             distance_to_port=distance_to_port(self.settings.port),
-            ship_bucket=SHIP_BUCKET,
+            ship_bucket=bucket,
         )
         table.upsert(derive(located, is_in_waiting_area=in_waiting_area(rules)), ["mmsi"])
 

@@ -15,6 +15,13 @@ from roadstead.sources.warehouse import Warehouse
 from tests.awkward_archive import write_awkward_archive
 from tests.local_session import local_session
 
+_UNLOGGED_EVENTS = (
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -22,6 +29,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     config = {
         "spark.sql.session.timeZone": "Pacific/Chatham",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(_UNLOGGED_EVENTS),
     }
     return local_session("tests", config)
 

@@ -96,6 +96,12 @@ def test_daily_files_are_loaded_quarantined_and_turned_into_visits(warehouse, ru
     assert (rejected["file_name"], rejected["line_no"]) == (file_name(day), 4)
 
 
+def test_the_lines_of_a_file_without_a_day_are_quarantined(warehouse, run, tmp_path):
+    files = {"oops.csv": [csv_line(1)], "ais-2026-02-30.csv": [csv_line(2)]}
+    assert run(warehouse, "quarantine", land(tmp_path / "landing", files), "2026-01-01") == 0
+    assert column(warehouse.quarantine.read(), "reason", "file_name") == ["bad_file_name"] * 2
+
+
 def test_a_missing_dataset_gives_a_message_and_a_failing_status(warehouse, run, caplog):
     with caplog.at_level(logging.ERROR):
         assert run(warehouse, "gold") == 1

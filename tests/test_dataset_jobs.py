@@ -4,6 +4,7 @@ import logging
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadstead import DEFAULTS, MissingDatasetError, ValidationError, schemas
@@ -11,10 +12,12 @@ from roadstead.frames import derive, small_frame
 from roadstead.operators.layers import to_clean, to_gold, to_merged
 from roadstead.operators.visits import find_visits
 from roadstead.plans import bronze, datasets, gold
+from roadstead.queries import ingestion, pings
 from roadstead.runtime import materialize
 from roadstead.sources.archive import Archive
 from tests.builders import DAY, HOUR, START, column, feed_of, records, report
-from tests.comparing import assert_same_rows, data_files
+from tests.comparing import assert_same_rows, data_files, defined_result
+from tests.event_log import measuring_work
 
 ANY_SIZE = DEFAULTS.override(features={"min_labeled_pings": 0})
 
@@ -83,6 +86,96 @@ def test_withdrawn_pings_leave_the_visit_table(warehouse):
     assert column(gold.update_visits(warehouse), "n_pings", "mmsi") == [1, 1]
 
 
+def test_the_visit_table_follows_changed_settings(warehouse):
+    load(warehouse, [report(0), report(12 * HOUR)])
+    assert gold.update_visits(warehouse).count() == 1
+    changed = DEFAULTS.override(rules={"visit_gap_hours": 6}, storage={"ship_buckets": 3})
+    assert gold.update_visits(warehouse, changed).count() == 2
+
+
+def test_an_unchanged_batch_is_neither_hashed_nor_applied_again(spark, warehouse):
+    load(warehouse, [report(second) for second in range(3000)])
+    gold.update_visits(warehouse)
+    with measuring_work(spark) as work:
+        gold.update_visits(warehouse)
+    assert sum(work.rows_shuffled) < 100
+
+
+def test_a_batch_whose_pings_were_all_withdrawn_is_emptied(warehouse):
+    load(warehouse, [report(0, batch="A"), report(60, batch="B")])
+    gold.build_batch_gold(warehouse, ["A", "B"])
+    load(warehouse, [report(60, batch="B")])
+    assert column(gold.build_batch_gold(warehouse, ["A"]), "batch") == ["B"]
+
+
+def test_a_stay_across_a_batch_edge_is_one_visit_in_the_clean_dataset(spark, warehouse):
+    stay = [report(hour * HOUR, sog=0.0, batch=batch) for hour, batch in enumerate("AAB")]
+    stay += [report(3 * HOUR, sog=0.0, status=5, batch="B"), {**stay[1], "batch": "B"}]
+    warehouse.bronze.overwrite(small_frame(spark, stay, warehouse.bronze.schema))
+    warehouse.weather.overwrite(small_frame(spark, [], schemas.HOURLY_WEATHER))
+    gold.build_batch_gold(warehouse, ["A", "B"])
+    clean = records(datasets.build_clean_from_batches(warehouse), "base_date_time")
+    shown = [(row["visit_id"], row["delay_minutes"], row["time_in_zone_hours"]) for row in clean]
+    assert shown == [(1, 180, hour) for hour in range(4)]
+    assert warehouse.merged.read().count() == 4
+
+
+def test_gold_shuffles_a_daily_bronze_with_repeats_once(spark, warehouse):
+    reports = [report(60 * minute, mmsi) for minute in range(2000) for mmsi in (1, 2)]
+    repeated = [*reports, {**reports[0], "file_date": date(2024, 3, 9)}]
+    warehouse.bronze.overwrite(small_frame(spark, repeated, warehouse.bronze.schema))
+    with measuring_work(spark) as work:
+        gold.build_gold(warehouse)
+    assert [rows for rows in work.rows_shuffled if rows > 1000] == [len(repeated)]
+    assert work.rows_read.count(len(repeated)) == 1
+
+
+def test_gold_is_refreshed_only_when_it_lags(warehouse):
+    load(warehouse, [report(0)])
+    gold.refresh_gold(warehouse)
+    files = data_files(warehouse.gold.path)
+    gold.refresh_gold(warehouse)
+    assert data_files(warehouse.gold.path) == files
+    load(warehouse, [report(0), report(HOUR, status=5)])
+    assert column(gold.refresh_gold(warehouse), "delay_minutes") == [60, 60]
+
+
+def defined_gold_of(reports, folder):
+    """What the SQL definition of gold makes of other pings than an archive's."""
+    pq.write_table(reports.append_column("seq", reports["mmsi"]), folder / "ais_pings.parquet")
+    return defined_result("gold_pings", str(folder))
+
+
+def test_refreshed_gold_equals_the_gold_of_the_merged_bronze(spark, archive, tmp_path):
+    merged = defined_result("bronze_upsert_redelivery", archive).drop_columns("change")
+    refreshed = ingestion.delivery_to_gold_refresh(spark, archive)
+    assert_same_rows(refreshed, defined_gold_of(merged, tmp_path))
+
+
+def test_the_audit_counts_what_one_history_would_change(spark, archive, tmp_path):
+    batches = defined_result("gold_by_batch", archive)
+    # As an impossible speed, a missing one stays missing instead of being filled again.
+    reports = batches.select([*schemas.REPORT.names, "batch"])
+    reports = reports.set_column(4, "sog", reports["sog"].fill_null(999.0))
+    reports = reports.append_column("file_date", reports["base_date_time"].cast("date32"))
+    stored, again = (
+        table.to_pandas().sort_values(list(schemas.PING_KEY), ignore_index=True)
+        for table in (batches, defined_gold_of(reports, tmp_path))
+    )
+
+    audit = records(pings.gold_recalculation_audit(spark, archive))
+    assert len(audit) == 26 * stored.batch.nunique()
+    assert not all(row["passed"] for row in audit)
+    for row in audit:
+        name, own = row["column_name"], stored.batch == row["batch"]
+        differs = own & False
+        if name != "hour_key" and name not in schemas.GEOMETRY.names:
+            old, new = (table[name].astype(float) for table in (stored, again))
+            differs = own & (((old - new).abs() > 1e-6) | (old.isna() != new.isna()))
+        expected = own.sum(), differs.sum(), stored.mmsi[differs].nunique()
+        assert (row["pings"], row["mismatches"], row["ships"]) == expected, row
+
+
 def test_weather_with_a_repeated_hour_is_refused(spark, warehouse, merged):
     gold.store_gold(warehouse, merged)
     hours = [{"hour_key": START}] * 2

@@ -34,7 +34,16 @@ def test_query_equals_its_definition(spark, archive, name):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
-    ["ingest_quarantine", "multi_port_visit_delays", "feature_correlations", "residual_summary"],
+    [
+        "ingest_quarantine",
+        "multi_port_visit_delays",
+        "feature_correlations",
+        "residual_summary",
+        "gold_pings",
+        "clean_pings",
+        "visit_features_retrospective",
+        "visit_features_prospective",
+    ],
 )
 def test_results_depend_on_neither_partitioning_nor_ansi_mode(spark, archive, configure, name):
     configure("spark.sql.ansi.enabled", False)

@@ -15,6 +15,7 @@ from roadstead import schemas
 from roadstead.frames import small_frame
 from roadstead.sources import daily_files
 from roadstead.sources.archive import Archive, feed_increments, restore_files
+from roadstead.sources.daily_files import Landing
 from roadstead.sources.delivery import Delivery
 from roadstead.sources.weather import hourly_measures, read_responses
 from tests.builders import HEADER, column, csv_line, file_name, land, lines_of, records
@@ -73,20 +74,20 @@ def test_compressed_files_and_windows_line_ends(spark, tmp_path):
     (tmp_path / "ais-2026-01-01.csv").write_bytes(content(1))
     (tmp_path / "ais-2026-01-02.csv.gz").write_bytes(gzip.compress(content(2)))
     (tmp_path / "ais-2026-01-03.csv.zst").write_bytes(zstandard.compress(content(3)))
-    pings = records(Delivery.of(daily_files.read_lines(spark, str(tmp_path))).pings(), "mmsi")
+    pings = records(Delivery.of(Landing(spark, str(tmp_path)).lines()).pings(), "mmsi")
     assert [(row["mmsi"], row["file_date"].day) for row in pings] == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_files_of_other_days_are_never_opened(spark, tmp_path):
     land(tmp_path, {file_name(DAY): [csv_line(1)]})
     (tmp_path / "ais-2026-01-02.csv.gz").write_bytes(b"not gzip")
-    assert daily_files.read_lines(spark, str(tmp_path), [DAY]).count() == 2
+    assert Landing(spark, str(tmp_path)).lines([DAY]).count() == 2
 
 
 def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp_path, configure):
     data = [csv_line(1, sog=float(number)) for number in range(300)]
     configure("spark.sql.files.maxPartitionBytes", 1000)
-    lines = daily_files.read_lines(spark, land(tmp_path, {file_name(DAY): data}))
+    lines = Landing(spark, land(tmp_path, {file_name(DAY): data})).lines()
     numbered = records(daily_files.number_lines(lines), "line_no")
     assert [(row["line_no"], row["line"]) for row in numbered] == [*enumerate([HEADER, *data], 1)]
     assert column(Delivery.of(lines).pings(), "sog") == [0.0]
@@ -95,7 +96,7 @@ def test_a_file_read_in_many_splits_keeps_its_header_and_line_numbers(spark, tmp
 def test_restored_files_hold_the_archived_lines(spark, tmp_path):
     archived = lines_of(spark, {"ais 100%+é=1.csv": ["b", "", "a"], "_hidden.gz": ["x"]})
     restore_files(archived, str(tmp_path), compression="gzip")
-    read = daily_files.number_lines(daily_files.read_lines(spark, str(tmp_path)))
+    read = daily_files.number_lines(Landing(spark, str(tmp_path)).lines())
     name = daily_files.file_name("file_path").alias("file_name")
     assert_same_rows(read.select(name, "line_no", "line"), archived)
 

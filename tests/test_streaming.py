@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from roadstead import schemas
+from roadstead import DEFAULTS, ValidationError, schemas
 from roadstead.frames import small_frame
 from roadstead.models.encoding import Encoding
 from roadstead.models.ensemble import Ensemble, Node
@@ -33,6 +33,7 @@ from tests.builders import (
     records,
     report,
 )
+from tests.event_log import measuring_work
 
 END_OF_MONTH = 28 * DAY
 
@@ -66,6 +67,26 @@ def test_a_late_ping_corrects_its_hour_and_a_repeat_does_not(warehouse):
     assert list(hour.values()) == [START, 3, 2, 1, 1, 5.0]
 
 
+def test_a_late_ping_reads_no_rows_of_other_days(spark, warehouse):
+    job = HourlyPortState(warehouse, "")
+    job.process(feed_of(spark, [report(0), *(report(DAY + second) for second in range(5000))]), 0)
+    with measuring_work(spark) as work:
+        job.process(feed_of(spark, [report(60)], first_seq=9000), 1)
+    assert max(work.rows_read) < 100
+    assert column(job.read(), "pings", "hour_key") == [2, 3600, 1400]
+
+
+def test_a_backlog_is_taken_in_bounded_batches_and_the_layout_is_fixed(spark, warehouse, tmp_path):
+    source = str(tmp_path / "feed")
+    for second in range(2):
+        feed_of(spark, [report(second)]).write.mode("append").parquet(source)
+    job = HourlyPortState(warehouse, source, DEFAULTS.override(storage={"max_trigger_bytes": 1}))
+    job.catch_up()
+    assert sorted(column(job.ledger.read(), "increment")) == [0, 1]
+    with pytest.raises(ValidationError, match="laid out"):
+        HourlyPortState(warehouse, source, DEFAULTS.override(storage={"ledger_days": 7})).start()
+
+
 def test_a_late_ping_only_fills_what_it_is_newest_for(warehouse):
     first = [report(0, draft=7.0, width=30.0), report(100, status=None, sog=102.3)]
     late = [report(50, sog=3.0, draft=8.0, status=5)]
