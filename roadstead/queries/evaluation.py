@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadstead.models import evaluation, registry
-from roadstead.runtime import scratch_folder
+from roadstead.runtime import materialize_columns, scratch_folder
 from roadstead.sources.archive import Archive
 
 
@@ -26,9 +26,13 @@ def forecasts_in_minutes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _stored_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize_columns(forecasts_in_minutes(spark, folder).drop("forecast_id"))
+
+
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Errors, explained variance and delay-class accuracy of each run's point forecasts."""
-    scores = evaluation.regression_metrics(forecasts_in_minutes(spark, folder))
+    scores = evaluation.regression_metrics(_stored_forecasts(spark, folder))
     return scores.join(Archive(spark, folder).model_runs(), "run_id").select(
         "run_id",
         "cap_hours",
@@ -50,7 +54,7 @@ def delay_class_confusion(spark: SparkSession, folder: str) -> DataFrame:
 
 def interval_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage and width of each run's P10 to P90 intervals, and the error of P50."""
-    return evaluation.interval_metrics(forecasts_in_minutes(spark, folder))
+    return evaluation.interval_metrics(_stored_forecasts(spark, folder))
 
 
 def quantile_calibration(spark: SparkSession, folder: str) -> DataFrame:
