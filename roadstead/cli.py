@@ -88,9 +88,9 @@ class Call:
         """The landed files."""
         return daily_files.Landing(self.warehouse.spark, self.args.landing)
 
-    def lines(self, undated: bool = False) -> DataFrame:
-        """The landed lines of the requested days."""
-        return self.landing().lines(self.days(), undated)
+    def delivery(self) -> Delivery:
+        """The landed files of the requested days."""
+        return Delivery.landed(self.landing(), self.days())
 
     def feed(self) -> DataFrame:
         """The typed report feed."""
@@ -136,14 +136,14 @@ def _backfill(call: Call) -> DataFrame:
 @command("reload", "landing", "first", "last")
 def _reload(call: Call) -> DataFrame:
     """Replace days from redelivered files and show what that changed."""
-    account = bronze.replace_days(call.warehouse, Delivery.of(call.lines()), call.settings)
+    account = bronze.replace_days(call.warehouse, call.delivery(), call.settings)
     return account.where("reloaded")
 
 
 @command("upsert", "landing", "first", "last")
 def _upsert(call: Call) -> DataFrame:
     """Merge corrected files into bronze by ship and time."""
-    merged = bronze.upsert_delivery(call.warehouse, Delivery.of(call.lines()), call.settings)
+    merged = bronze.upsert_delivery(call.warehouse, call.delivery(), call.settings)
     return merged.groupBy("change").count()
 
 
@@ -156,8 +156,8 @@ def _refresh(call: Call) -> None:
 @command("quarantine", "landing", "first", "last")
 def _quarantine(call: Call) -> DataFrame:
     """Store the lines that loading these days rejects, and those of files without a day."""
-    delivery = Delivery.of(daily_files.number_lines(call.lines(undated=True)))
-    return bronze.quarantine(call.warehouse, delivery, call.settings)
+    lines = daily_files.number_lines(call.landing().lines(call.days(), undated=True))
+    return bronze.quarantine(call.warehouse, Delivery.of(lines), call.settings)
 
 
 @command("load-feed", "feed")

@@ -34,9 +34,14 @@ def is_tracked_type(rules: Rules) -> Column:
     return F.expr(f"vessel_type BETWEEN {rules.min_vessel_type} AND {rules.max_vessel_type}")
 
 
+def in_geofence(settings: Settings) -> Column:
+    """Whether a report is an identifiable one of a tracked ship in the box."""
+    return has_key() & in_box(settings) & is_tracked_type(settings.rules)
+
+
 def geofence(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep identifiable reports of tracked ships in the box. The filter reaches the scan."""
-    return reports.where(has_key() & in_box(settings) & is_tracked_type(settings.rules))
+    """Keep the reports that are ``in_geofence``. The filter reaches the scan."""
+    return reports.where(in_geofence(settings))
 
 
 def normalize(reports: DataFrame) -> DataFrame:

@@ -83,5 +83,5 @@ def delivery_to_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Gold after a refresh from the daily files that is stopped behind bronze and started again."""
     warehouse, landing = inputs.with_bronze(spark, folder), _landing(spark, folder)
     build_gold(warehouse)
-    bronze.upsert_delivery(warehouse, Delivery.of(landing.lines()))
+    bronze.upsert_delivery(warehouse, Delivery.landed(landing))
     return deliver_to_gold(warehouse, landing)

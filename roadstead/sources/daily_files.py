@@ -7,17 +7,19 @@ so they are read as text and parsed in ``roadstead.sources.delivery``.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Collection
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from roadstead.frames import Expression, as_column, small_frame, summarize
 from roadstead.operators.joins import Lookup
-from roadstead.runtime import materialize
+from roadstead.runtime import concurrently, materialize
 from roadstead.schemas import STRING, struct
 from roadstead.sources.files import Location
 
@@ -52,12 +54,30 @@ class Landing:
         self._text = spark.read.load(Location(spark, folder).require(), "text", **_FILE_OPTIONS)
 
     @cached_property
-    def files_per_day(self) -> Counter[date]:
-        """How many files each day has, empty ones included, found without opening any."""
+    def _day_of_file(self) -> dict[str, date]:
         listed = ({"path": path} for path in self._text.inputFiles())
         paths = small_frame(self._text.sparkSession, listed, struct(path=STRING))
-        days = paths.groupBy(file_date(file_name("path")).alias("day")).count().dropna()
-        return Counter(dict(days.collect()))
+        dated = paths.select("path", file_date(file_name("path")).alias("day")).dropna()
+        return dict(dated.collect())
+
+    @property
+    def files_per_day(self) -> Counter[date]:
+        """How many files each day has, empty ones included, found without opening any."""
+        return Counter(self._day_of_file.values())
+
+    def headers(self, days: Collection[date]) -> DataFrame:
+        """The ``file_path`` and ``header`` of these days' files, reading just the start of each."""
+        spark = self._text.sparkSession
+
+        def first_line(uri: str) -> list[Row]:
+            literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+            lines = _with_origin(spark.read.load(literal_path, "text", **_FILE_OPTIONS))
+            return lines.where("split_start = 0").selectExpr("file_path", "line AS header").take(1)
+
+        wanted = (path for path, day in self._day_of_file.items() if day in days)
+        found = concurrently(spark, *(partial(first_line, path) for path in wanted))
+        rows = (row.asDict() for of_file in found for row in of_file)
+        return small_frame(spark, rows, struct(file_path=STRING, header=STRING))
 
     def lines(self, days: Collection[date] | None = None, undated: bool = False) -> DataFrame:
         """The lines of all files, as ``in_file_order``.

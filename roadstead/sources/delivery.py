@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,18 @@ from roadstead.frames import compile_apart, derive, summarize
 from roadstead.functions.clock import half_year, parse_utc_time
 from roadstead.functions.numbers import parse_number
 from roadstead.operators.joins import Lookup
-from roadstead.operators.pings import first_per_key, geofence, has_key, in_box, is_tracked_type
+from roadstead.operators.pings import (
+    first_per_key,
+    geofence,
+    has_key,
+    in_box,
+    in_geofence,
+    is_tracked_type,
+)
 from roadstead.runtime import materialize
 from roadstead.settings import DEFAULTS, Settings
 from roadstead.sources import daily_files
+from roadstead.sources.daily_files import Landing
 
 # The older spelling of each column. Newer files use the column's own name.
 OLD_HEADERS = {
@@ -98,10 +107,19 @@ class Delivery:
     file_key: str
 
     @classmethod
-    def of(cls, lines: DataFrame) -> Delivery:
-        """Index lines that have ``line``, a sortable ``line_no``, and a file name or path."""
+    def landed(cls, landing: Landing, days: Collection[date] | None = None) -> Delivery:
+        """The files of ``days``, or of all days, with headers taken from their first bytes."""
+        days = set(landing.files_per_day if days is None else days)
+        return cls.of(landing.lines(days), landing.headers(days))
+
+    @classmethod
+    def of(cls, lines: DataFrame, headers: DataFrame | None = None) -> Delivery:
+        """Index lines that have ``line``, a sortable ``line_no``, and a file name or path.
+
+        Unless each file's header is given, it takes a pass over the lines to find them.
+        """
         file_key = "file_path" if "file_path" in lines.columns else "file_name"
-        files = summarize(lines, [file_key], header="min_by(line, line_no)", lines="count(*)")
+        files = headers or summarize(lines, [file_key], header="min_by(line, line_no)")
         if file_key == "file_path":
             files = derive(files, file_name=daily_files.file_name("file_path"))
         files = derive(
@@ -114,9 +132,9 @@ class Delivery:
         return cls(lines, Lookup.of(files.drop("names")), file_key)
 
     def days(self) -> DataFrame:
-        """Per ``file_date``, its ``files``, all their ``lines`` and its ``batch``."""
+        """Per ``file_date``, its ``files`` and its ``batch``."""
         dated = self.files.rows.where("file_date IS NOT NULL")
-        days = summarize(dated, ["file_date"], files="count(*)", lines="sum(lines)")
+        days = summarize(dated, ["file_date"], files="count(*)")
         return derive(days, batch=half_year("file_date"))
 
     def reports(self) -> DataFrame:
@@ -127,9 +145,18 @@ class Delivery:
     def pings(self, settings: Settings = DEFAULTS) -> DataFrame:
         """The rows for bronze: per day, the first in-scope report of each ship and second."""
         usable = self._parsed().where("well_formed AND file_date IS NOT NULL")
-        kept = first_per_key(geofence(usable, settings), DAILY_KEY, self._line_order)
-        tagged = derive(kept, batch=half_year("file_date"))
-        return tagged.selectExpr(*schemas.BRONZE.names, "file_name AS source_file")
+        return self._first_of_each_day(geofence(usable, settings))
+
+    def pings_and_line_counts(self, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+        """``pings``, and the number of all ``lines`` per ``file_date``, from one pass."""
+        in_scope = F.col("well_formed") & in_geofence(settings)
+        report = F.when(in_scope, F.struct(*self._line_order, *schemas.REPORT.names))
+        dated = derive(self._parsed(data_only=False).where("file_date IS NOT NULL"), report=report)
+        # All lines that are out of scope shrink to one row per day before the shuffle.
+        tallied = materialize(summarize(dated, ["file_date", "report"], lines="count(*)"))
+        reports = tallied.where("report IS NOT NULL").select("file_date", "report.*")
+        line_counts = summarize(tallied, ["file_date"], lines="sum(lines)")
+        return self._first_of_each_day(reports), line_counts
 
     def rejections(self, settings: Settings = DEFAULTS) -> DataFrame:
         """Every data line that ``pings`` does not keep, with the first ``reason`` that applies."""
@@ -156,11 +183,16 @@ class Delivery:
     def _line_order(self) -> list[str]:
         return list(dict.fromkeys(["file_name", self.file_key, "line_no"]))
 
-    def _parsed(self) -> DataFrame:
-        """Lines other than blanks and headers, with ``well_formed`` and the report columns."""
+    def _first_of_each_day(self, reports: DataFrame) -> DataFrame:
+        kept = first_per_key(reports, DAILY_KEY, self._line_order)
+        tagged = derive(kept, batch=half_year("file_date"))
+        return tagged.selectExpr(*schemas.BRONZE.names, "file_name AS source_file")
+
+    def _parsed(self, data_only: bool = True) -> DataFrame:
+        """Lines, by default without blanks and headers, with ``well_formed`` and report columns."""
         with_header = self.files.attach_to(self.lines, [self.file_key], "inner")
         checked = derive(
-            with_header.where("line NOT IN ('', header)"),
+            with_header.where("line NOT IN ('', header)") if data_only else with_header,
             fields=split_fields("line"),
             well_formed="array_size(fields) = field_count",
         )

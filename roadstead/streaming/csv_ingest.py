@@ -39,9 +39,16 @@ class CsvIngest(StreamJob):
         return daily_files.stream_lines(self.warehouse.spark, self.source, self.files_per_trigger)
 
     def process(self, rows: DataFrame, increment: int) -> None:
+        # A micro-batch does not name its files, so their headers take a pass. Caching the lines
+        # spares decompressing them again for the parse.
+        try:
+            self._merge(Delivery.of(daily_files.in_file_order(rows.persist())))
+        finally:
+            rows.unpersist()
+
+    def _merge(self, delivery: Delivery) -> None:
         bronze = self.warehouse.bronze
         bronze.recover()
-        delivery = Delivery.of(daily_files.in_file_order(rows))
         days = bronze.partitions_of(delivery.days())
         candidates = derive(delivery.pings(self.settings), stored="false").unionByName(
             derive(bronze.read_partitions(days), stored="true")

@@ -1,4 +1,4 @@
-"""How many rows Spark read and shuffled, according to its event log."""
+"""How much Spark read and shuffled, according to its event log."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 class Work:
     """One figure for each stage that ran."""
 
+    bytes_read: list[int] = field(default_factory=list)
     rows_read: list[int] = field(default_factory=list)
     rows_shuffled: list[int] = field(default_factory=list)
 
@@ -33,6 +34,7 @@ def measuring_work(spark: SparkSession) -> Iterator[Work]:
             if line.startswith(b'{"Event":"SparkListenerStageCompleted"'):
                 metrics = json.loads(line)["Stage Info"]["Accumulables"]
                 totals = {metric["Name"]: metric["Value"] for metric in metrics}
+                work.bytes_read.append(totals.get("internal.metrics.input.bytesRead", 0))
                 work.rows_read.append(totals.get("internal.metrics.input.recordsRead", 0))
                 shuffled = totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
                 work.rows_shuffled.append(shuffled)
