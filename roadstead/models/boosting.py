@@ -158,7 +158,8 @@ def _blocks(data: Examples) -> RDD[Block]:
     worthwhile = min(data.count // MIN_EXAMPLES_PER_TASK, spark.sparkContext.defaultParallelism - 1)
     tasks = 1 + max(worthwhile, data.count // MAX_EXAMPLES_PER_TASK)
     pack = partial(Block.pack, thresholds=data.thresholds)
-    return data.rows.repartition(tasks).rdd.mapPartitions(pack).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = data.rows.repartition(tasks).rdd.mapPartitions(pack)
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _checkpoint(blocks: RDD[Block], boosters: Mapping[int, Booster]) -> RDD[Block]:
@@ -192,7 +193,7 @@ def fit_models(
         finals = _start(data, [(each.loss, settings.trees, each) for each in searches])
     grow(list(dict.fromkeys([*searches, *finals])))
     for final in finals:
-        log.info("%s: %d of at most %d trees", final.loss, final.best_count, settings.trees.max_trees)
+        log.info("chose %d trees for %s", final.best_count, final.loss)
     return [final.best_model() for final in finals]
 
 

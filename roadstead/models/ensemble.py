@@ -98,7 +98,8 @@ class Ensemble:
 
     def to_nodes(self, fitted: int) -> Iterator[dict[str, Any]]:
         """The rows of a ``NODE_TABLE``. Tree 0 is the base, which all ``fitted`` examples reach."""
-        for tree_no, tree in enumerate([{ROOT: Node(examples=fitted, value=self.base)}, *self.trees]):
+        base = {ROOT: Node(examples=fitted, value=self.base)}
+        for tree_no, tree in enumerate([base, *self.trees]):
             for number, node in sorted(tree.items()):
                 row = {"tree": tree_no, "node": number, "visits": node.examples}
                 if node.feature == LEAF:

@@ -20,7 +20,7 @@ _LEAST_GAP = 4e-6
 
 @dataclass(frozen=True)
 class Examples:
-    """``rows`` of ``features``, ``label``, ``held_out`` and a random ``draw`` made from their key."""
+    """``rows`` of ``features``, ``label``, ``held_out`` and a ``draw`` hashed from their key."""
 
     rows: DataFrame
     count: int

@@ -27,7 +27,7 @@ class Sapling:
 
 
 class Question(NamedTuple):
-    """What one model needs to know in a pass. ``recent`` are the trees that blocks have not seen."""
+    """What one model needs from a pass. ``recent`` are the trees that blocks have not seen."""
 
     loss: Loss
     base: float
@@ -77,8 +77,9 @@ class Block:
         while some := list(islice(rows, _ROWS_PER_BLOCK)):
             features, labels, held_out, draws = map(np.array, zip(*some))
             values = np.ascontiguousarray(features.T, np.float32)
-            bins = (1 + np.array(list(map(np.searchsorted, thresholds, values)))) * ~np.isnan(values)
-            yield cls(values, bins.astype(np.uint8), n_bins, labels, held_out, draws.view(np.uint64))
+            places = np.array(list(map(np.searchsorted, thresholds, values)))
+            bins = np.where(np.isnan(values), 0, 1 + places).astype(np.uint8)
+            yield cls(values, bins, n_bins, labels, held_out, draws.view(np.uint64))
 
     def advance(self, questions: Mapping[int, Question]) -> Block:
         """This block with the recent trees applied. Models that no longer ask are forgotten."""

@@ -235,7 +235,8 @@ def test_the_remaining_wait_is_forecast_at_every_waiting_test_ping(spark, folder
     pings = pings.merge(visits.to_pandas()).merge(split.select([*VISIT, "split"]).to_pandas())
     pings = pings[pings.base_date_time < pings.t_moored].sort_values(["mmsi", "base_date_time"])
     remaining = ((pings.t_moored - pings.base_date_time).dt.total_seconds() / 60).clip(upper=4320)
-    waited, is_test = (pings.base_date_time - pings.t_enter).dt.total_seconds(), pings.split == "test"
+    waited = (pings.base_date_time - pings.t_enter).dt.total_seconds()
+    is_test = pings.split == "test"
 
     tested = training.train_remaining_wait_model(spark, folder).toArrow().to_pandas()
     tested = tested.sort_values(["mmsi", "base_date_time"])
