@@ -25,19 +25,20 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
 from roadstead.frames import derive, stack, summarize
-from roadstead.llm.arrays import distinct, opens_run
+from roadstead.llm.arrays import distinct, opens_run, owners_of
 from roadstead.llm.documents import CHECKSUM, KEY, attach
 from roadstead.llm.expressions import let
 from roadstead.llm.suffix_sort import longest_matches
 from roadstead.llm.tasks import MEGABYTE, Columns, as_bytes, map_buckets, map_texts
 from roadstead.llm.texts import Texts
 from roadstead.operators.joins import Lookup
-from roadstead.runtime import materialize_columns
+from roadstead.runtime import materialize, materialize_columns
 
 MIN_LENGTH = 400
 MAX_BUCKET_PIECES = 4096
 
 _SPLIT_FACTOR = 4
+_PORTION_BYTES = MEGABYTE // 8
 _MULTIPLIER = 0x9E3779B1
 _PLACE = "doc_id long, checksum long, start int"
 
@@ -86,30 +87,31 @@ def find_repeats(
     pieces = map_texts(
         docs.where(f"octet_length(text) >= {min_length}"),
         partial(_find_pieces, min_length=min_length),
-        f"{_PLACE}, length int, anchor int, bucket long",
+        f"{_PLACE}, stop int, bucket long",
         "text",
         "doc_id",
         CHECKSUM,
-        portion_bytes=MEGABYTE // 8,
+        portion_bytes=_PORTION_BYTES,
     )
     pieces = materialize_columns(pieces)
     shared_anchors = Lookup.of(pieces.groupBy("bucket").count().where("count > 1").drop("count"))
-    suspects = shared_anchors.attach_to(pieces, ["bucket"], "semi").drop("bucket")
-    suspects = materialize_columns(suspects.distinct())
+    suspects = shared_anchors.attach_to(pieces, ["bucket"], "semi")
+    suspects = materialize(_edges(_changes(suspects, 1)))
 
-    listed = summarize(suspects, KEY, pieces="flatten(collect_list(array(start, length, anchor)))")
     contents = map_texts(
-        attach(docs, listed, "inner"),
-        _cut_pieces,
+        attach(docs, suspects, "inner"),
+        partial(_cut_pieces, min_length=min_length),
         f"{_PLACE}, anchor int, content binary, copies long",
         "text",
         "doc_id",
         CHECKSUM,
-        "pieces",
+        "edges",
+        portion_bytes=_PORTION_BYTES,
     )
     contents = derive(contents, bucket=f"xxhash64(substr(content, anchor + 1, {min_length // 3}))")
-    windows = suspects.selectExpr(*KEY, "start", f"start + length - {min_length - 1} AS stop")
-    return _spans(windows, _single_windows(contents, min_length, max_bucket_pieces), min_length)
+    single = _changes(_single_windows(contents, min_length, max_bucket_pieces), -1)
+    suspected = "inline(transform(edges, (at, i) -> struct(at AS at, 1 - i % 2 * 2 AS change)))"
+    return _spans(_edges(stack([suspects.selectExpr(*KEY, suspected), single])), min_length)
 
 
 def _slide(
@@ -124,8 +126,11 @@ def _slide(
     return values
 
 
-def _find_pieces(texts: Texts, doc_id: pa.Array, checksum: pa.Array, min_length: int) -> Columns:
-    """Where the pieces of these texts lie, each text being at least one window long."""
+def _pieces_of(texts: Texts, min_length: int) -> tuple[np.ndarray, ...]:
+    """Per piece: its text's number, where its windows start and stop, and where its anchor is.
+
+    Every text must be at least one window long.
+    """
     anchor_length = min_length // 3
     hashes = _slide(
         texts.codes * np.uint32(_MULTIPLIER),
@@ -140,33 +145,45 @@ def _find_pieces(texts: Texts, doc_id: pa.Array, checksum: pa.Array, min_length:
     cuts = distinct(np.concatenate([np.flatnonzero(opens_run(least)), text_starts, window_stops]))
     owners = np.searchsorted(text_starts, cuts[:-1], side="right") - 1
     within_text = cuts[:-1] < window_stops[owners]
-    starts, stops, owners = cuts[:-1][within_text], cuts[1:][within_text], owners[within_text]
-    anchors = least[starts] & (2**31 - 1)
-    buckets = (xxh3_64_intdigest(texts.data[at : at + anchor_length]) for at in anchors.tolist())
+    starts, stops = cuts[:-1][within_text], cuts[1:][within_text]
+    return owners[within_text], starts, stops, least[starts] & (2**31 - 1)
+
+
+def _find_pieces(texts: Texts, doc_id: pa.Array, checksum: pa.Array, min_length: int) -> Columns:
+    """The windows of each piece, and the hash of its anchor."""
+    owners, starts, stops, anchors = _pieces_of(texts, min_length)
+    buckets = (xxh3_64_intdigest(texts.data[at : at + min_length // 3]) for at in anchors.tolist())
     return {
         "doc_id": doc_id.take(owners),
         "checksum": checksum.take(owners),
-        "start": starts - text_starts[owners],
-        "length": stops - starts + min_length - 1,
-        "anchor": anchors - starts,
+        "start": starts - texts.offsets[owners],
+        "stop": stops - texts.offsets[owners],
         "bucket": np.fromiter(buckets, np.uint64).view(np.int64),
     }
 
 
-def _cut_pieces(texts: Texts, doc_id: pa.Array, checksum: pa.Array, pieces: pa.Array) -> Columns:
-    """The distinct contents of the listed pieces, each with one place and its number of copies."""
+def _cut_pieces(
+    texts: Texts, doc_id: pa.Array, checksum: pa.Array, edges: pa.Array, min_length: int
+) -> Columns:
+    """The distinct pieces in runs of windows, each with one place and its number of copies."""
+    firsts, ends = edges.flatten().to_numpy().reshape(-1, 2).T
+    text_numbers = owners_of(edges.value_lengths().to_numpy() // 2)
+    bounds = texts.offsets[text_numbers] + np.stack([firsts, ends + min_length - 1])
+    runs = Texts.of([texts.data[start:stop] for start, stop in bounds.T.tolist()])
+    owners, starts, stops, anchors = _pieces_of(runs, min_length)
+
     found: dict[tuple[int, bytes], list[int]] = {}
-    for owner, (text, listed) in enumerate(zip(texts, pieces)):
-        for start, length, anchor in listed.values.to_numpy().reshape(-1, 3).tolist():
-            found.setdefault((anchor, text[start : start + length]), [owner, start, 0])[2] += 1
-    owners, starts, copies = np.array(list(found.values())).T
-    anchors, contents = zip(*found)
+    for number, (start, stop, anchor) in enumerate(np.transpose([starts, stops, anchors]).tolist()):
+        piece = anchor - start, runs.data[start : stop + min_length - 1]
+        found.setdefault(piece, [number, 0])[1] += 1
+    chosen, copies = np.array(list(found.values())).T
+    owners = owners[chosen]
     return {
-        "doc_id": doc_id.take(owners),
-        "checksum": checksum.take(owners),
-        "start": starts,
-        "anchor": anchors,
-        "content": contents,
+        "doc_id": doc_id.take(text_numbers[owners]),
+        "checksum": checksum.take(text_numbers[owners]),
+        "start": firsts[owners] + starts[chosen] - runs.offsets[owners],
+        "anchor": anchors[chosen] - starts[chosen],
+        "content": [content for _, content in found],
         "copies": copies,
     }
 
@@ -243,18 +260,22 @@ def _sort_pieces(pieces: pa.RecordBatch, min_length: int) -> Columns:
     return {**places, "start": run_starts[runs], "stop": run_stops[runs]}
 
 
-def _spans(suspect_windows: DataFrame, single_windows: DataFrame, min_length: int) -> DataFrame:
-    """The bytes under the suspect windows that are not single, as maximal spans per document."""
-    changes = stack(
-        runs.selectExpr(*KEY, f"stack(2, start, {sign}, stop, {-sign}) AS (at, change)")
-        for runs, sign in ((suspect_windows, 1), (single_windows, -1))
-    )
-    # What does not cancel out alternates between the start and the stop of repeated windows.
-    edges = summarize(changes, [*KEY, "at"], change="sum(change)").where("change != 0")
-    listed = summarize(edges, KEY, edges="sort_array(collect_list(at))")
+def _changes(runs: DataFrame, sign: int) -> DataFrame:
+    """Runs of windows as the changes that add them to a document's marks, or take them off."""
+    return runs.selectExpr(*KEY, f"stack(2, start, {sign}, stop, {-sign}) AS (at, change)")
+
+
+def _edges(changes: DataFrame) -> DataFrame:
+    """Per document, the ``edges`` at which marked windows start and stop, in turn."""
+    net = summarize(changes, [*KEY, "at"], change="sum(change)").where("change != 0")
+    return summarize(net, KEY, edges="sort_array(collect_list(at))")
+
+
+def _spans(marked: DataFrame, min_length: int) -> DataFrame:
+    """The bytes under the marked windows, as maximal spans."""
     tail = min_length - 1
     opens = f"(at, i) -> i % 2 = 0 AND coalesce(at > get(edges, i - 1) + {tail}, true)"
     closes = f"(at, i) -> i % 2 = 1 AND coalesce(get(edges, i + 1) > at + {tail}, true)"
     span = f"(start, stop) -> struct(start AS start, stop + {tail} AS stop)"
     spans = f"zip_with(filter(edges, {opens}), filter(edges, {closes}), {span})"
-    return listed.selectExpr(*KEY, f"{spans} AS spans")
+    return marked.selectExpr(*KEY, f"{spans} AS spans")
