@@ -96,8 +96,9 @@ def _meet(probes: pa.RecordBatch, open_bits: int, radius: int) -> Columns:
     """Pair all owners of a variant with the one nearest to it, and verify the distinct pairs.
 
     If the variant is the midpoint of two within the radius, both are within it of that owner too.
+    Ties go by fingerprint, so a task that is run again after a loss gives the very same links.
     """
-    fingerprints, flipped = _unpack(probes, open_bits)
+    fingerprints, flipped = _unpack(probes.sort_by("fingerprint"), open_bits)
     half, variants, owners = (radius + 1) // 2, [], []
     for used in range(half + 1):
         rows = np.flatnonzero(np.bitwise_count(flipped) == used)

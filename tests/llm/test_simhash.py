@@ -41,6 +41,16 @@ def test_no_link_is_missed_or_invented_even_when_buckets_are_divided(spark, radi
     assert brute_force.components(signed, lambda *pair: frozenset(pair) in links) == expected
 
 
+def test_the_links_do_not_depend_on_the_order_in_which_rows_arrive(spark):
+    draws = random.Random(0)
+    crowd = sorted({sum(1 << bit for bit in draws.sample(range(50, 62), 3)) for _ in range(60)})
+    forward, backward = (
+        sorted(link_fingerprints(table(spark, "fingerprint long", zip(order)), 4).collect())
+        for order in (crowd, crowd[::-1])
+    )
+    assert forward == backward
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_long_chain_and_a_hub_each_end_at_their_least_node(spark):
     chain = random.Random(0).sample(range(-60, 60), 120)
