@@ -73,7 +73,7 @@ def map_texts(
 def map_batches(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, min_rows: int = 1
 ) -> DataFrame:
-    """Apply ``function`` to the rows where they lie, ``min_rows`` at a time if there are so many."""
+    """Apply ``function`` to the rows where they lie, ``min_rows`` at a time if it can."""
     spark_schema, arrow_schema = _prepare(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -114,5 +114,5 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 
 def _entropy(ones: str, zeros: str) -> str:
     """SQL for the nats that it takes to tell so many ones and zeros apart."""
-    parts = (f"({count}) * ln(greatest({count}, 1))" for count in (f"{ones} + {zeros}", ones, zeros))
+    parts = (f"({n}) * ln(greatest({n}, 1))" for n in (f"{ones} + {zeros}", ones, zeros))
     return f"({' - '.join(parts)})"

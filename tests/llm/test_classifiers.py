@@ -87,7 +87,8 @@ def test_toxicity_names_its_evidence_and_reads_to_the_end(spark):
 @pytest.mark.parametrize("block_size", [1, 4, 64])
 def test_the_block_max_index_finds_the_exact_top_with_ties(block_size):
     draws = np.random.default_rng(block_size)
-    vectors, asked = (draws.integers(1, 4, (n, 30)) * (draws.random((n, 30)) < 0.1) for n in (900, 99))
+    sparse = draws.random((999, 30)) < 0.1
+    vectors, asked = np.split(draws.integers(1, 4, (999, 30)) * sparse, [900])
     rows, terms = np.nonzero(vectors)
     index = BlockMaxIndex.of(rows, terms, vectors[rows, terms] / 4, 30, block_size)
     for query in asked:

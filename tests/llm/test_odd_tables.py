@@ -24,11 +24,11 @@ def labels_of(docs):
     return docs.selectExpr("doc_id", f"{label} AS toxic", f"{label} AS quality", "label")
 
 
-def learning_from(training):
+def learning_from(known):
     return {
-        "language": lambda docs: LanguageIdentifier.fit(training(docs)).identify(docs),
-        "toxicity": lambda docs: ToxicityClassifier.fit(docs, labels_of(training(docs))).score(docs),
-        "quality": lambda docs: QualityClassifier.fit(docs, labels_of(training(docs))).score(docs),
+        "language": lambda docs: LanguageIdentifier.fit(known(docs)).identify(docs),
+        "toxicity": lambda docs: ToxicityClassifier.fit(docs, labels_of(known(docs))).score(docs),
+        "quality": lambda docs: QualityClassifier.fit(docs, labels_of(known(docs))).score(docs),
     }
 
 

@@ -22,7 +22,7 @@ def folder(spark, tmp_path_factory):
     texts |= {no: prose(no, 80) + INSULTS for no in (*LABELED_TOXIC, TOXIC)}
     texts |= {COPY: texts[0], NEAR_COPY: texts[1] + " more"}
     texts |= {QUOTING: f"{prose(500, 40)} {item}", PERSONAL: f"{prose(501, 40)} {ADDRESS}"}
-    rows = [(no, text, "en", "big" if no < 100 else "small", len(text)) for no, text in texts.items()]
+    rows = [(no, text, "en", "big" if no < 100 else None, len(text)) for no, text in texts.items()]
     labels = [(no, int(no in LABELED_TOXIC)) for no in (*CLEAN[::2], *LABELED_TOXIC)]
 
     folder = tmp_path_factory.mktemp("corpus")
