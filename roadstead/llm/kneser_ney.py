@@ -50,12 +50,11 @@ class SortedHashes:
     values: np.ndarray
 
     @classmethod
-    def of(cls, entries: pa.Table) -> SortedHashes:
-        """Store rows of ``gram`` and ``nats``."""
-        hashes = entries["gram"].to_numpy().view(np.uint64) * _SPREAD
-        order = np.argsort(hashes)
-        values = np.append(entries["nats"].to_numpy()[order], np.float32(0))
-        return cls(np.append(hashes[order], ~np.uint64(0)), values)
+    def of(cls, grams: np.ndarray, chances: np.ndarray) -> SortedHashes:
+        """Store minus the log of each distinct gram's chance."""
+        hashes, places = np.unique(grams.view(np.uint64) * _SPREAD, return_index=True)
+        values = np.append(-np.log(chances[places]), 0).astype(np.float32)
+        return cls(np.append(hashes, ~np.uint64(0)), values)
 
     @cached_property
     def _directory(self) -> tuple[np.uint64, np.ndarray]:
@@ -89,6 +88,18 @@ class Shard:
     grams: SortedHashes
     contexts: SortedHashes
 
+    @classmethod
+    def of(cls, order: int, routes: range, entries: pa.Table) -> Shard:
+        """Store each gram's interpolated chance, so that a seen gram takes a single lookup."""
+        grams, own, freed = (column.to_numpy() for column in entries.sort_by("gram").columns)
+        chances = own + freed / N_SYMBOLS
+        for length in range(2, order + 1):
+            level = np.flatnonzero(grams >> _LENGTH & 15 == length)
+            shorter = np.searchsorted(grams, _without_first(grams[level], length))
+            chances[level] = own[level] + freed[level] * chances[shorter]
+        contexts = SortedHashes.of(_without_last(grams), freed)
+        return cls(order, routes, SortedHashes.of(grams, chances), contexts)
+
     def surprise(self, grams: np.ndarray, length: int) -> np.ndarray:
         """Minus the log chance of each gram's last byte after the others."""
         if not length:
@@ -96,10 +107,8 @@ class Shard:
         nats, known = self.grams.find(grams)
         if not known.all():
             unseen = grams[~known]
-            head, content = (unseen & ~_BYTES) - (1 << _LENGTH), unseen & _BYTES
-            shorter = head | content & (256 ** (length - 1) - 1)
-            penalty, _ = self.contexts.find(head | content >> 8)
-            nats[~known] = penalty + self.surprise(shorter, length - 1)
+            penalty, _ = self.contexts.find(_without_last(unseen))
+            nats[~known] = penalty + self.surprise(_without_first(unseen, length), length - 1)
         return nats
 
     def score(self, texts: Texts, languages: pa.Array) -> Columns:
@@ -115,9 +124,10 @@ class Shard:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """One model per language, as a table of ``gram``, ``is_context``, ``nats`` and ``route``.
+    """One model per language, as a table of ``gram``, ``own``, ``freed`` and ``route``.
 
-    ``nats`` is minus the log of a gram's interpolated chance, or of a context's backoff weight.
+    A gram's chance is its ``own`` discounted share of its context, plus the share that discounting
+    has ``freed`` there times the chance of the next shorter gram.
     """
 
     order: int
@@ -144,7 +154,7 @@ class KneserNey:
         )
         longest = materialize(summarize(counts, ["gram"], n="sum(n)"))
         counts = materialize(longest.unionByName(_continuation_counts(longest, order)))
-        return cls(order, languages, materialize(_interpolate(_discount(counts), order)))
+        return cls(order, languages, materialize(derive(_discount(counts), route=_ROUTE)))
 
     def cross_entropy(
         self, docs: DataFrame, max_shard_entries: int = MAX_SHARD_ENTRIES
@@ -181,11 +191,7 @@ class KneserNey:
             in_range = f"route >= {routes.start} AND route < {routes.stop}"
             in_language = _overlaps(f"shiftright(gram, {_LANGUAGE})", routes)
             own = self.entries.where(f"coalesce({in_range}, {in_language})")
-            grams, contexts = (
-                SortedHashes.of(own.where(kind).select("gram", "nats").toArrow())
-                for kind in ("NOT is_context", "is_context")
-            )
-            yield Shard(self.order, routes, grams, contexts)
+            yield Shard.of(self.order, routes, own.select("gram", "own", "freed").toArrow())
 
 
 def _language() -> Column:
@@ -211,6 +217,14 @@ def _grams_of(texts: Texts, languages: pa.Array, order: int) -> tuple[np.ndarray
     return grams, padded.offsets[:-1]
 
 
+def _without_first(grams: np.ndarray, length: int) -> np.ndarray:
+    return (grams - (1 << _LENGTH)) & ~(0xFF << 8 * (length - 1))
+
+
+def _without_last(grams: np.ndarray) -> np.ndarray:
+    return ((grams & ~_BYTES) - (1 << _LENGTH)) | ((grams & _BYTES) >> 8)
+
+
 def _count_grams(texts: Texts, languages: pa.Array, order: int) -> Columns:
     grams, counts = np.unique(_grams_of(texts, languages, order)[0], return_counts=True)
     within_text = grams & 0xFF != BEGIN
@@ -226,6 +240,10 @@ def _last_bytes(length: str | int) -> str:
 _GRAM_LENGTH = f"(shiftright(gram, {_LENGTH}) & 15)"
 _SHORTER = _last_bytes(f"{_GRAM_LENGTH} - 1")
 _CONTEXT = f"((gram & {~_BYTES}) - {1 << _LENGTH}) | shiftright(gram & {_BYTES}, 8)"
+_ROUTE = (
+    f"CASE WHEN {_GRAM_LENGTH} > 2 "
+    f"THEN shiftleft(shiftright(gram, {_LANGUAGE}), 16) | (shiftright(gram, 8) & 65535) END"
+)
 
 
 def _continuation_counts(longest: DataFrame, order: int) -> DataFrame:
@@ -251,32 +269,6 @@ def _discount(counts: DataFrame) -> DataFrame:
     total = "sum(n) OVER (PARTITION BY context)"
     return discounted.selectExpr(
         "gram",
-        "context",
-        f"(n - d) / {total} AS own",
-        f"sum(d) OVER (PARTITION BY context) / {total} AS freed",
+        f"float((n - d) / {total}) AS own",
+        f"float(sum(d) OVER (PARTITION BY context) / {total}) AS freed",
     )
-
-
-def _interpolate(shares: DataFrame, order: int) -> DataFrame:
-    """The entries of the model: each length hands its freed share to the next shorter one."""
-    shares = materialize(shares)
-    single = shares.where(f"{_GRAM_LENGTH} = 1")
-    levels = [single.selectExpr("gram", f"own + freed / {N_SYMBOLS} AS chance")]
-    for length in range(2, order + 1):
-        level = derive(shares.where(f"{_GRAM_LENGTH} = {length}"), shorter=_SHORTER)
-        level = level.join(levels[-1].selectExpr("gram AS shorter", "chance AS lower"), "shorter")
-        levels.append(level.selectExpr("gram", "own + freed * lower AS chance"))
-    contexts = summarize(derive(shares, gram="context"), ["gram"], chance="max(freed)")
-
-    def entries(rows: DataFrame, is_context: bool) -> DataFrame:
-        predicted = 0 if is_context else 1
-        pair = f"shiftright(gram, {8 * predicted}) & 65535"
-        route = f"shiftleft(shiftright(gram, {_LANGUAGE}), 16) | ({pair})"
-        return rows.selectExpr(
-            "gram",
-            f"{is_context} AS is_context",
-            "float(-ln(chance)) AS nats",
-            f"if({_GRAM_LENGTH} >= {2 + predicted}, {route}, NULL) AS route",
-        )
-
-    return entries(stack(levels), False).unionByName(entries(contexts, True))
