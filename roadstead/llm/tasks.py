@@ -1,6 +1,7 @@
 """Running NumPy code inside Spark tasks, on portions of bounded size.
 
 Each function here takes a Python function that returns named columns, and the schema of those.
+Unless the session has its own limit on the bytes in an Arrow batch, they give it a low one.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ Columns = Mapping[str, Any]
 
 MEGABYTE = 1 << 20
 
+# A task holds several copies of a batch, which at Spark's default of 64 MB outweigh all its work.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * MEGABYTE
+
 
 def as_bytes(text: Expression) -> Column:
     """The UTF-8 bytes of a text. Null has none."""
@@ -117,7 +122,10 @@ def map_buckets(
 
 
 def _prepare(schema: str) -> tuple[StructType, pa.Schema]:
-    share_library(SparkSession.active())
+    spark = SparkSession.active()
+    share_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     parsed = StructType.fromDDL(schema)
     return parsed, to_arrow_schema(parsed)
 
