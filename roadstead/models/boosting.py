@@ -6,9 +6,9 @@ those sums are collected. They are exact, so a model does not depend on how its
 out.
 
 A pass grows a tree by one level. To need about one pass per tree instead of one per level, the next
-few trees are begun before the last is finished. Their upper splits are thus chosen on residuals
-that are a few small steps old, as far as ``max_lag`` allows. Leaf values and the side of missing
-values are always set last, on exactly what all earlier trees left, so a fit cannot overshoot.
+few trees are begun before the last is finished. Their splits are thus chosen on residuals
+that are a few small steps old, as far as ``max_lag`` allows. Leaf values are always set last, on
+exactly what all earlier trees left, so a fit cannot overshoot.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ class Booster:
 
     def _finish(self, sapling: Sapling, answer: Answer) -> None:
         sums = dict(zip(sorted(sapling.tree), answer.nodes, strict=True))
-        if correct_missing_side(sapling, sums, self.settings):
+        if self.settings.recheck_missing and correct_missing_side(sapling, sums, self.settings):
             return
         targets = (self.loss.leaf_value(summary, self.settings) for summary in answer.leaves)
         tree = {}

@@ -179,10 +179,10 @@ def export_trees(
 ) -> DataFrame:
     """Fit the mean model and save it as a table of nodes, which any tool can score from.
 
-    Every tree sees all fitted visits, so its leaves can be checked against them. Returns the
+    Every tree sees all fitted visits, so its nodes can be checked against them. Returns the
     stored table, after making sure that it forecasts all visits as the model does.
     """
-    settings = settings.override(trees={"subsample": 1.0})
+    settings = settings.override(trees={"subsample": 1.0, "recheck_missing": True})
     data = TrainingSet.of(visits, settings)
     model = fit_mean_model(data.examples, settings)
     run = run_store(warehouse, EXPORT_KIND).save(

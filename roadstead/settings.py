@@ -129,6 +129,7 @@ class Trees(_Section):
     A fit ends ``patience`` trees after its best validation error, or at ``max_trees``. A tree may
     be begun while earlier ones are unfinished, as long as their learning rates add up to no more
     than ``max_lag``. At 0, each waits for the one before, which takes several times as many passes.
+    ``recheck_missing`` decides the side of missing values again once all earlier trees are finished.
     """
 
     max_depth: int = 9
@@ -143,6 +144,7 @@ class Trees(_Section):
     max_trees: int = 2000
     patience: int = 100
     max_lag: float = 0.25
+    recheck_missing: bool = False
     seed: int = 42
 
     def _validate(self) -> None:
