@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cache
 from itertools import islice
 from typing import NamedTuple
 
@@ -15,6 +17,10 @@ from roadstead.models.losses import Loss, on_grid
 
 _ROWS_PER_BLOCK = 50_000
 
+# Spark's Python workers collect garbage after every task. Unless the imported modules are exempted
+# from that, once, walking through them adds about a quarter to every pass.
+_exempt_modules = cache(gc.freeze)
+
 
 @dataclass
 class Sapling:
@@ -88,6 +94,7 @@ class Block:
 
     def answer(self, questions: Mapping[int, Question]) -> dict[int, Answer]:
         """This block's share of the answer to each model's question."""
+        _exempt_modules()
         return {model: self._answer(model, question) for model, question in questions.items()}
 
     def _outputs(self, model: int, question: Question) -> np.ndarray:
