@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstead.runtime import materialize_and_measure
@@ -14,6 +14,11 @@ BROADCAST_LIMIT_SETTING = "spark.roadstead.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may measure and still be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table that was computed once and measured. No other code asks for a broadcast.
@@ -31,8 +36,11 @@ class Lookup:
         """Compute and measure ``rows``."""
         return cls(*materialize_and_measure(rows))
 
+    @property
+    def fits(self) -> bool:
+        """Whether this table is small enough to broadcast."""
+        return self.size_in_bytes <= broadcast_limit(self.rows.sparkSession)
+
     def attach_to(self, large: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join ``large`` with this table on equal ``keys``."""
-        limit = large.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        fits = self.size_in_bytes <= int(limit)
-        return large.join(F.broadcast(self.rows) if fits else self.rows, list(keys), how)
+        return large.join(F.broadcast(self.rows) if self.fits else self.rows, list(keys), how)
