@@ -163,11 +163,13 @@ class Storage(_Section):
     """How the tables that are updated in place are laid out, and how much a stream takes at once.
 
     An update rewrites the buckets of its ships, so a large fleet needs more ``ship_buckets``. A
-    stream keeps the pings that it has admitted in one folder per ``ledger_days``.
+    stream keeps the pings that it has admitted in up to ``ledger_slots`` folders for each period of
+    ``ledger_days``. With more slots, a micro-batch lists more folders and rewrites fewer pings.
     """
 
     ship_buckets: int = 16
     ledger_days: int = 1
+    ledger_slots: int = 64
     max_trigger_bytes: int = 8 * 1024**3
 
     def _validate(self) -> None:

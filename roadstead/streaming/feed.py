@@ -15,10 +15,12 @@ from roadstead.frames import Expression, as_column, derive
 from roadstead.functions.clock import utc_date
 from roadstead.operators.joins import Lookup
 from roadstead.operators.pings import geofence, to_pings
-from roadstead.schemas import BIGINT, DATE, PING_KEY, struct
+from roadstead.schemas import BIGINT, DATE, INT, PING_KEY, struct
 from roadstead.sources.tables import Table, partition_folder
 from roadstead.streaming.job import StreamJob
 
+_LAYOUT_SETTINGS = ("ledger_days", "ledger_slots", "ship_buckets")
+
 
 def report_columns(*names: str) -> StructType:
     """The key of a ping and the named report columns."""
@@ -32,13 +34,16 @@ class FeedJob(StreamJob):
     the state store for ever. Admitted pings go to a stored ledger instead, with a folder for each
     *period* of their time, by default a day. A micro-batch has a bounded size, scans the keys of
     the periods that it touches, and shuffles only those of its own ships and days.
+
+    Micro-batches take turns at a fixed number of *slots* within a period, and each is merged with
+    what its slot already holds. So the folders stay few however often the stream is triggered.
     """
 
     ping_columns: StructType
 
     def stream(self) -> DataFrame:
         storage = self.settings.storage
-        layout = {"ledger_days": storage.ledger_days, "ship_buckets": storage.ship_buckets}
+        layout = {name: getattr(storage, name) for name in _LAYOUT_SETTINGS}
         record = self.warehouse.location / f"live/{self.name}/layout.json"
         if (recorded := record.read_json()) is None:
             record.write_json(layout)
@@ -54,12 +59,12 @@ class FeedJob(StreamJob):
         periods = self.periods_of(ship_days.rows, "day")
         if not periods:
             return
+        self.ledger.recover()
         # A replay must not mistake what its first attempt stored for earlier pings.
         earlier = derive(self.admitted(periods).where(f"increment < {increment}"), day=day)
         earlier = ship_days.attach_to(earlier, ["mmsi", "day"], "left_semi").select(*PING_KEY)
         new = to_pings(rows, self.settings).join(earlier, list(PING_KEY), "left_anti")
-        filed = derive(self.prepare(new), period=self._period(day), increment=f"{increment}L")
-        self.ledger.replace_partitions(filed)
+        self._admit(derive(self.prepare(new), period=self._period(day)), increment)
         self.apply(self.admitted(periods).where(f"increment = {increment}"), periods, increment)
 
     def prepare(self, pings: DataFrame) -> DataFrame:
@@ -76,8 +81,8 @@ class FeedJob(StreamJob):
     @property
     def ledger(self) -> Table:
         """Every ping admitted so far."""
-        schema = struct(self.ping_columns, period=DATE, increment=BIGINT)
-        return self.table("pings", schema, "period", "increment")
+        schema = struct(self.ping_columns, increment=BIGINT, period=DATE, slot=INT)
+        return self.table("pings", schema, "period", "slot")
 
     def admitted(self, periods: Collection[date]) -> DataFrame:
         """The ledger's pings of some periods."""
@@ -87,6 +92,14 @@ class FeedJob(StreamJob):
         """The first days of the periods in which the date ``day`` falls."""
         return {first for (first,) in rows.select(self._period(day)).distinct().collect()}
 
+    def _admit(self, pings: DataFrame, increment: int) -> None:
+        earlier_turns, slot = divmod(increment, self.settings.storage.ledger_slots)
+        filed = derive(pings, increment=f"{increment}L", slot=str(slot))
+        if earlier_turns:
+            self.ledger.upsert(filed, PING_KEY)
+        else:
+            self.ledger.replace_partitions(filed)
+
     def _period(self, day: Expression) -> Column:
         day = as_column(day)
         return F.date_sub(day, F.pmod(F.unix_date(day), self.settings.storage.ledger_days))

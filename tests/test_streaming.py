@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,7 @@ from roadstead.models.encoding import Encoding
 from roadstead.models.ensemble import Ensemble, Node
 from roadstead.models.runs import MEAN
 from roadstead.plans.training import run_store
+from roadstead.sources.tables import Table
 from roadstead.streaming.arrival_forecasts import RUN_KIND, ArrivalForecasts
 from roadstead.streaming.csv_ingest import CsvIngest
 from roadstead.streaming.live_tables import (
@@ -33,6 +35,7 @@ from tests.builders import (
     records,
     report,
 )
+from tests.comparing import data_files
 from tests.event_log import measuring_work
 
 END_OF_MONTH = 28 * DAY
@@ -87,6 +90,32 @@ def test_a_backlog_is_taken_in_bounded_batches_and_the_layout_is_fixed(spark, wa
         HourlyPortState(warehouse, source, DEFAULTS.override(storage={"ledger_days": 7})).start()
 
 
+def test_micro_batches_share_a_fixed_number_of_folders(warehouse):
+    job = VisitDelays(warehouse, "", DEFAULTS.override(storage={"ledger_slots": 2}))
+    each_with_a_repeat = [[report(0), report(60 * minute)] for minute in range(1, 5)]
+    assert column(replay(job, *each_with_a_repeat), "n_pings", "mmsi") == [5]
+    assert column(job.ledger.read(), "increment") == [0, 0, 1, 2, 3]
+    assert len(list(Path(job.ledger.path).glob("period=*/slot=*"))) == 2
+
+
+def test_a_crash_while_merging_a_slot_loses_no_earlier_ping(with_weather, monkeypatch):
+    job = WeatherEnrichment(with_weather, "", DEFAULTS.override(storage={"ledger_slots": 1}))
+    job.process(feed_of(with_weather.spark, [report(0), report(1)]), 0)
+
+    def lose_the_slot(*_, **__):
+        (slot,) = Path(job.ledger.path).glob("period=*/slot=*")
+        for file in data_files(slot):
+            file.unlink()
+        raise OSError("lost the connection")
+
+    second = feed_of(with_weather.spark, [report(1), report(2)], first_seq=1000)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_swap_in", lose_the_slot)
+        job.process(second, 1)
+    job.process(second, 1)
+    assert column(job.ledger.read(), "increment") == [0, 0, 1]
+
+
 def test_a_late_ping_only_fills_what_it_is_newest_for(warehouse):
     first = [report(0, draft=7.0, width=30.0), report(100, status=None, sog=102.3)]
     late = [report(50, sog=3.0, draft=8.0, status=5)]
