@@ -1,4 +1,4 @@
-"""Tying narrow per-document results back to the documents, so that texts need no shuffle.
+"""Tying narrow per-document results back to the documents, so that few texts need a shuffle.
 
 A document is known by ``doc_id`` and a ``checksum`` of its text. Rows that repeat both are repeats
 of one document; a null id, or one id with two texts, confuses nothing.
@@ -11,15 +11,23 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstead.frames import summarize
-from roadstead.operators.joins import Lookup
+from roadstead.frames import derive, stack, summarize
+from roadstead.operators.joins import Lookup, broadcast_limit
 
 KEY = ("doc_id", "checksum")
 CHECKSUM = "xxhash64(text)"
 
+# A bitmap is a table of numbered 64-bit words. With more ids to a word it would rule out too few.
+_BYTES_PER_WORD = 16
+_MAX_IDS_PER_WORD = 32
+
 
 def attach(docs: DataFrame, results: DataFrame, how: str, checksum: str = CHECKSUM) -> DataFrame:
-    """Join ``docs`` with results that hold ``KEY``. Their other columns replace namesakes."""
+    """Join ``docs`` with results that hold ``KEY``. Their other columns replace namesakes.
+
+    ``how`` is ``inner``, ``semi``, ``left`` or ``anti``. If the results are too large to broadcast
+    but a bitmap of their ids is not, only the texts that the bitmap cannot rule out are shuffled.
+    """
     key = f"key_{uuid.uuid4().hex}"
     added = [name for name in results.columns if name not in KEY]
 
@@ -27,7 +35,29 @@ def attach(docs: DataFrame, results: DataFrame, how: str, checksum: str = CHECKS
         return rows.withColumn(key, F.expr(f"struct(bigint(doc_id) AS id, {checksum} AS checksum)"))
 
     lookup = Lookup.of(keyed(results, "checksum").select(key, *added))
-    return lookup.attach_to(keyed(docs, checksum).drop(*added), [key], how).drop(key)
+    docs = keyed(docs, checksum).drop(*added)
+    n_words = broadcast_limit(docs.sparkSession) // _BYTES_PER_WORD
+    if lookup.fits or lookup.rows.count() > n_words * _MAX_IDS_PER_WORD:
+        return lookup.attach_to(docs, [key], how).drop(key)
+
+    candidates, unmatched = _sift(docs, lookup.rows, f"{key}.id", n_words)
+    joined = lookup.attach_to(candidates, [key], how)
+    return (stack([joined, unmatched]) if how in ("left", "anti") else joined).drop(key)
+
+
+def _sift(docs: DataFrame, wanted: DataFrame, by: str, n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The documents whose id ``by`` may occur in ``wanted``, and those where it surely does not.
+
+    Neighboring ids share a word, so the bitmap of a densely numbered corpus is small.
+    """
+    word, bits = (f"{name}_{uuid.uuid4().hex}" for name in ("word", "bits"))
+    number = f"coalesce({by}, 0L)"
+    place = {word: f"pmod(xxhash64(shiftright({number}, 6)), {n_words})"}
+    bit = f"shiftleft(1L, int({number} & 63))"
+    bitmap = Lookup.of(summarize(derive(wanted, **place), [word], **{bits: f"bit_or({bit})"}))
+    probed = bitmap.attach_to(derive(docs, **place), [word]).drop(word)
+    is_set = f"(coalesce({bits}, 0L) & {bit}) != 0"
+    return probed.where(is_set).drop(bits), probed.where(f"NOT ({is_set})").drop(bits)
 
 
 def usable_labels(labels: DataFrame, column: str) -> Lookup:
