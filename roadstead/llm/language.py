@@ -9,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from roadstead.llm.compression import Codecs, sample_dictionaries
+from roadstead.llm.sampling import bounded_sample
 from roadstead.llm.tasks import Columns, per_text
 from roadstead.llm.texts import Texts
+from roadstead.runtime import materialize_columns
 
 UNDETERMINED = "und"
 
@@ -27,13 +29,18 @@ class LanguageIdentifier:
     dictionaries: dict[str, bytes]
 
     @classmethod
-    def fit(cls, docs: DataFrame, dictionary_bytes: int = 240_000) -> LanguageIdentifier:
-        """Learn from ``text`` and ``lang``, sampling up to ``dictionary_bytes`` per language.
+    def fit(
+        cls, docs: DataFrame, dictionary_bytes: int = 240_000, max_examples: int = 5_000
+    ) -> LanguageIdentifier:
+        """Learn from ``text`` and ``lang``.
 
-        Rows without a language or without text are ignored.
+        For each language, up to ``dictionary_bytes`` are drawn from a random ``max_examples`` of
+        its documents. Rows without a language or without text add nothing.
         """
-        examples = docs.selectExpr("doc_id", "lang AS label", "text")
-        sampled = sample_dictionaries(examples, dictionary_bytes)
+        examples = docs.selectExpr("doc_id", "lang AS label", "text").where("label IS NOT NULL")
+        drawn = bounded_sample(examples, "doc_id", max_examples, per="label")
+        drawn = materialize_columns(drawn.hint("rebalance"))
+        sampled = sample_dictionaries(drawn, dictionary_bytes)
         learned = examples.where(examples["label"].isin(*sampled))
         counts = dict(learned.groupBy("label").count().collect())
         by_frequency = sorted(sampled, key=lambda lang: -counts[lang])
