@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstead.frames import derive, stack, summarize
+from roadstead.llm.sampling import bounded_sample
 from roadstead.operators.joins import Lookup, broadcast_limit
 
 KEY = ("doc_id", "checksum")
@@ -60,7 +61,11 @@ def _sift(docs: DataFrame, wanted: DataFrame, by: str, n_words: int) -> tuple[Da
     return probed.where(is_set).drop(bits), probed.where(f"NOT ({is_set})").drop(bits)
 
 
-def usable_labels(labels: DataFrame, column: str) -> Lookup:
-    """``doc_id`` and ``label``. Values other than 0 and 1 are ignored, and 1 wins a conflict."""
+def usable_labels(labels: DataFrame, column: str, max_labels: int) -> Lookup:
+    """``doc_id`` and ``label`` of a random ``max_labels`` documents, or of all if there are fewer.
+
+    Values other than 0 and 1 are ignored, and 1 wins a conflict.
+    """
     known = labels.select("doc_id", F.col(column).cast("int").alias("label"))
-    return Lookup.of(summarize(known.where("label IN (0, 1)"), ["doc_id"], label="max(label)"))
+    known = summarize(known.where("label IN (0, 1)"), ["doc_id"], label="max(label)")
+    return Lookup.of(bounded_sample(known, "doc_id", max_labels))

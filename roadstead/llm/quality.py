@@ -13,6 +13,7 @@ from roadstead.llm.documents import usable_labels
 from roadstead.llm.sampling import bounded_sample
 from roadstead.llm.tasks import Columns, per_text
 from roadstead.llm.texts import Texts
+from roadstead.runtime import materialize_columns
 
 # Before calibration, saving one more byte in a hundred counts as one unit of log odds.
 _ODDS_PER_MARGIN = 100
@@ -35,15 +36,17 @@ class QualityClassifier:
         labels: DataFrame,
         dictionary_bytes: int = 1_000_000,
         max_calibration_docs: int = 10_000,
+        max_examples: int = 30_000,
     ) -> QualityClassifier:
-        """Learn from the documents that ``labels`` marks with ``quality`` 0 or 1.
+        """Learn from up to ``max_examples`` documents whose ``quality`` in ``labels`` is 0 or 1.
 
         One half of them gives up to ``dictionary_bytes`` of text per label. Up to
         ``max_calibration_docs`` of the other half calibrate the score. Copies fall in the same
         half. A label without examples gets an empty dictionary; with no labels, all scores are 0.5.
         """
-        known = usable_labels(labels, "quality")
+        known = usable_labels(labels, "quality", max_examples)
         examples = known.attach_to(docs.select("doc_id", "text"), ["doc_id"], "inner")
+        examples = materialize_columns(examples.hint("rebalance"))
         half = "pmod(xxhash64(text), 2)"
         sampled = sample_dictionaries(examples.where(f"{half} = 0"), dictionary_bytes)
         model = cls(bad=sampled.get(0, b""), good=sampled.get(1, b""))

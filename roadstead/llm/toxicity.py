@@ -108,14 +108,16 @@ class ToxicityClassifier:
         k: int = 10,
         max_terms: int = 1024,
         max_postings: int = 1_000_000,
+        max_examples: int = 1_000_000,
     ) -> ToxicityClassifier:
-        """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
+        """Learn from up to ``max_examples`` documents that ``labels`` marks with ``toxic`` 0 or 1.
 
         Up to ``max_terms`` are chosen on all of them, and weighted by their frequency in all of
         ``docs``. The index takes a random sample of the examples with up to ``max_postings`` terms
         in all, which bounds its size. Leave-one-out votes on those calibrate the score.
         """
-        context, known = docs.sparkSession.sparkContext, usable_labels(labels, "toxic")
+        context = docs.sparkSession.sparkContext
+        known = usable_labels(labels, "toxic", max_examples)
         docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
         vocabulary = Vocabulary.select(known.attach_to(docs, ["doc_id"], "inner"), max_terms)
         vectors = materialize(_term_counts(docs, vocabulary))

@@ -10,9 +10,13 @@ from roadstead.llm import queries
 from roadstead.llm.block_max import BlockMaxIndex
 from roadstead.llm.calibration import Calibration
 from roadstead.llm.language import LanguageIdentifier
+from roadstead.llm.quality import QualityClassifier
 from roadstead.llm.sampling import bounded_sample
 from roadstead.llm.toxicity import ToxicityClassifier
+from roadstead.operators.joins import BROADCAST_LIMIT_SETTING
+from roadstead.runtime import materialize_columns
 from tests.builders import column, records
+from tests.event_log import measuring_work
 from tests.llm.corpus import DOCUMENTS, documents, prose, table
 
 
@@ -84,6 +88,30 @@ def test_toxicity_names_its_evidence_and_reads_to_the_end(spark):
     assert column(model.remove_toxic(unseen), "doc_id", "doc_id") == [0, 2]
 
 
+@pytest.mark.parametrize("classifier", [QualityClassifier, ToxicityClassifier])
+def test_more_labels_than_a_broadcast_holds_do_not_shuffle_the_corpus(
+    spark, as_if_large, configure, classifier
+):
+    configure(BROADCAST_LIMIT_SETTING, 8000)
+    texts = [prose(no, 30, "schw ung keit ach") if no % 2 else prose(no, 30) for no in range(9000)]
+    docs = materialize_columns(documents(spark, texts))
+    labels = spark.range(1000).selectExpr("id AS doc_id", "id % 2 AS quality", "id % 2 AS toxic")
+    with measuring_work(spark) as work:
+        model = classifier.fit(docs, labels, max_examples=200)
+    assert len(texts) not in work.rows_shuffled
+    unseen = records(model.score(docs.where("doc_id >= 8900")))
+    assert all(round(row["score"]) == row["doc_id"] % 2 for row in unseen)
+
+
+def test_a_rare_language_is_learned_beside_one_that_is_sampled(spark):
+    other = "schw ung keit ach zeu pfl"
+    rows = [(no, prose(no, 100), "zz") for no in range(500)]
+    rows += [(no, prose(no, 100, other), "aa") for no in range(500, 505)]
+    identifier = LanguageIdentifier.fit(table(spark, DOCUMENTS, rows), max_examples=20)
+    assert len(identifier.dictionaries["aa"]) == sum(len(text) for _, text, _ in rows[500:])
+    assert 0 < len(identifier.dictionaries["zz"]) <= 20 * max(len(text) for _, text, _ in rows)
+
+
 @pytest.mark.parametrize("block_size", [1, 4, 64])
 def test_the_block_max_index_finds_the_exact_top_with_ties(block_size):
     draws = np.random.default_rng(block_size)
