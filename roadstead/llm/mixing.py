@@ -10,18 +10,40 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from roadstead.frames import derive, summarize
-from roadstead.llm.documents import KEY, attach
+from roadstead.llm.documents import KEY
 from roadstead.operators.joins import Lookup
 from roadstead.runtime import materialize
 
 WORDS = r"regexp_count(text, r'\S+')"
 
+_HAS_WORD = r"text RLIKE r'\S'"
 _CHECKSUM = "xxhash64(text, source IS NULL, source)"
+# The order in which a source is read, and about how many epochs of it lie before a use.
+_ORDER = "struct(epoch, turn, draw, doc_id)"
+_EPOCHS_BEFORE = "(epoch + (turn + draw / pow(2, 64) + 0.5) / n_blocks)"
 # Without a target entropy, this much of the way from the natural shares to equal ones is gone.
 _DEFAULT_EVENING = 0.75
 _BISECTION_STEPS = 60
 
 
+@dataclass(frozen=True)
+class _Schedule:
+    """Where the reading of each source stops. From that, any row can tell its own uses."""
+
+    stops: DataFrame
+    has_tokens: str
+    seed: int
+
+    def uses_of(self, docs: DataFrame) -> DataFrame:
+        rows = docs.where(self.has_tokens).drop("epoch", "position")
+        rows = rows.selectExpr(
+            "struct(*) AS whole", "doc_id", f"{_CHECKSUM} AS checksum", "struct(source) AS origin"
+        )
+        dealt = _deal(Lookup.of(self.stops).attach_to(rows, ["origin"], "inner"), self.seed)
+        uses = _permute(dealt, "last_use.epoch", self.seed).where(f"{_ORDER} <= last_use")
+        return uses.selectExpr("whole.*", "epoch", f"{_EPOCHS_BEFORE} / n_epochs AS position")
+
+
 @dataclass(frozen=True)
 class Mixture:
     """The chosen ``exponent``, the ``entropy`` of its weights in bits, and two tables.
@@ -36,10 +58,17 @@ class Mixture:
     entropy: float
     sources: DataFrame
     draws: DataFrame
+    _schedule: _Schedule
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The drawn rows of ``docs``, once per use, with ``epoch`` and ``position`` set."""
-        return attach(docs, self.draws.select(*KEY, "epoch", "position"), "inner", _CHECKSUM)
+        """The drawn rows of ``docs``, once per use, with ``epoch`` and ``position`` set.
+
+        These are exactly the uses in ``draws``, in the same order within a source. Rows are joined
+        with their source alone, so texts are shuffled only if the sources cannot be broadcast.
+        Here ``position`` takes blocks to be equally large. It differs from that in ``draws`` by
+        about one over the square root of the source's documents.
+        """
+        return self._schedule.uses_of(docs)
 
 
 def mix_sources(
@@ -76,12 +105,21 @@ def mix_sources(
         sources,
         weight=f"pow(source_tokens, {exponent}D) / {shares.total(exponent)}D",
         quota=f"floor(least(weight * {budget} * (1 + 1e-13), {max_epochs}D * source_tokens))",
+        n_blocks="shiftleft(1L, int(round(log2(n_docs) / 2)))",
+    )
+    uses = _draw(sized, Lookup.of(sources), seed)
+    stops = summarize(
+        uses,
+        ["origin", "n_blocks"],
+        last_use=f"max({_ORDER})",
+        n_epochs=f"max(greatest(quota / source_tokens, {_EPOCHS_BEFORE}))",
     )
     return Mixture(
         exponent,
         shares.entropy(exponent),
         sources.select("origin.source", "n_docs", "source_tokens", "weight", "quota"),
-        _draw(sized, Lookup.of(sources), seed),
+        uses.select(*KEY, "source", "n_tokens", "weight", "epoch", "block", "position"),
+        _Schedule(stops, _HAS_WORD if tokens == WORDS else f"bigint({tokens}) > 0", seed),
     )
 
 
@@ -128,20 +166,34 @@ def _crossing(holds: Callable[[float], bool]) -> float:
 def _draw(sized: DataFrame, sources: Lookup, seed: int) -> DataFrame:
     """Deal each source into blocks, permute the blocks anew for each epoch, and cut at the quota.
 
-    There are as many blocks as documents in a block. So no window, over the one or over the other,
-    sees more than about the square root of a source.
+    There are about as many blocks as documents in a block. So no window, over the one or over the
+    other, sees more than about the square root of a source.
     """
-    draw = f"xxhash64({seed}, doc_id, checksum)"
-    dealt = derive(sources.attach_to(sized, ["origin"]), block=f"pmod({draw}, ceil(sqrt(n_docs)))")
-    within_block = f"PARTITION BY origin, block ORDER BY {draw}, doc_id ROWS UNBOUNDED PRECEDING"
+    dealt = _deal(sources.attach_to(sized, ["origin"]), seed)
+    within_block = "PARTITION BY origin, block ORDER BY draw, doc_id ROWS UNBOUNDED PRECEDING"
     placed = derive(dealt, end_in_block=f"sum(n_tokens) OVER ({within_block})")
 
-    blocks = summarize(dealt, ["origin", "block", "source_tokens", "quota"], size="sum(n_tokens)")
-    blocks = blocks.selectExpr("*", "explode(sequence(0, int(quota div source_tokens))) AS epoch")
-    permuted = f"PARTITION BY origin, epoch ORDER BY xxhash64({seed}, origin, epoch, block), block"
+    of_block = ["origin", "block", "n_blocks", "source_tokens", "quota"]
+    blocks = summarize(dealt, of_block, size="sum(n_tokens)")
+    blocks = _permute(blocks, "int(quota div source_tokens)", seed)
+    permuted = "PARTITION BY origin, epoch ORDER BY turn"
     start = f"epoch * source_tokens + sum(size) OVER ({permuted}) - size"
-    blocks = blocks.selectExpr("origin", "block", "epoch", f"{start} AS block_start")
+    blocks = blocks.selectExpr("origin", "block", "epoch", "turn", f"{start} AS block_start")
 
     uses = derive(placed.join(blocks, ["origin", "block"]), through="block_start + end_in_block")
-    uses = derive(uses.where("through <= quota"), position="(through - n_tokens / 2) / quota")
-    return uses.select(*KEY, "source", "n_tokens", "weight", "epoch", "block", "position")
+    return derive(uses.where("through <= quota"), position="(through - n_tokens / 2) / quota")
+
+
+def _deal(rows: DataFrame, seed: int) -> DataFrame:
+    """Give each document a ``block``, and a random ``draw`` that orders it there."""
+    return derive(rows, draw=f"xxhash64({seed}, doc_id, checksum)", block="pmod(draw, n_blocks)")
+
+
+def _permute(rows: DataFrame, last_epoch: str, seed: int) -> DataFrame:
+    """Repeat the rows for each ``epoch``, with the ``turn`` at which their block is read in it.
+
+    The number of blocks is a power of two, so any odd stride reaches every turn once.
+    """
+    stride, offset = (f"pmod(xxhash64({seed}, origin, epoch, {part}), n_blocks)" for part in (0, 1))
+    rows = rows.selectExpr("*", f"explode(sequence(0, {last_epoch})) AS epoch")
+    return derive(rows, turn=f"(block * ({stride} | 1) + {offset}) % n_blocks")

@@ -7,7 +7,10 @@ import pytest
 from pytest import approx
 
 from roadstead.llm.mixing import mix_sources
+from roadstead.operators.joins import BROADCAST_LIMIT_SETTING
+from roadstead.runtime import materialize_columns
 from tests.builders import records
+from tests.event_log import measuring_work
 from tests.llm.corpus import DOCUMENTS, table
 
 SIZES = {"large": 900, "medium": 90, None: 10}
@@ -69,3 +72,36 @@ def test_draws_depend_on_the_seed_but_not_on_the_layout(docs, mixture):
 
     assert drawn(mix_sources(docs.repartition(5), 6000, 1.0, 100)) == drawn(mixture)
     assert drawn(mix_sources(docs, 6000, 1.0, 100, seed=1)) != drawn(mixture)
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, 1000])
+def test_the_mixed_rows_are_the_draws_in_their_order(docs, mixture, configure, broadcast_limit):
+    configure(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    rows = records(mixture.apply(docs), "position")
+    draws = records(mixture.draws, "position")
+    for source, size in SIZES.items():
+        found, drawn = ([use for use in uses if use["source"] == source] for uses in (rows, draws))
+        for row, draw in zip(found, drawn, strict=True):
+            assert (row["doc_id"], row["epoch"]) == (draw["doc_id"], draw["epoch"])
+            assert row["position"] == approx(draw["position"], abs=2 / math.sqrt(size))
+    assert 0 <= rows[0]["position"] and rows[-1]["position"] <= 1
+
+
+def test_texts_are_not_shuffled_when_the_draws_outgrow_a_broadcast(
+    spark, docs, mixture, as_if_large, configure
+):
+    configure(BROADCAST_LIMIT_SETTING, 1000)
+    mixed = mixture.apply(materialize_columns(docs))
+    with measuring_work(spark) as work:
+        materialize_columns(mixed)
+    assert (sum(work.rows_shuffled), work.rows_read.count(docs.count())) == (0, 1)
+
+
+def test_sizes_may_come_from_a_column_that_the_mix_replaces(docs):
+    sized = docs.selectExpr("*", "pmod(doc_id, 3) AS position", "'mine' AS epoch", "1 AS whole")
+    mixture = mix_sources(sized, tokens="position")
+    mixed, drawn = (
+        sorted(uses.select("doc_id", "epoch").collect())
+        for uses in (mixture.apply(sized), mixture.draws)
+    )
+    assert mixed == drawn and all(doc_id % 3 for doc_id, _ in mixed)
