@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from roadstead.frames import derive, stack, summarize
 from roadstead.llm.arrays import as_lists, distinct, offsets_of, opens_run, owners_of, ranges
@@ -25,6 +26,8 @@ from roadstead.operators.ordering import running_totals
 from roadstead.runtime import materialize
 
 WINDOW_WORDS = 10
+SHARD_BYTES = 4 * MEGABYTE
+BLOCK_BYTES = 8 * MEGABYTE
 
 _OVERLAP = (
     "n_words long, hit_words array<int>, items array<string>, "
@@ -36,8 +39,8 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    shard_bytes: int = 4 * MEGABYTE,
-    block_bytes: int = 8 * MEGABYTE,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """What each document shares word for word with the ``item_id`` and ``text`` of a benchmark.
 
@@ -53,24 +56,18 @@ def find_contamination(
 
     The benchmark is broadcast in blocks of about ``block_bytes``, with one pass for each.
     """
-    if window_words < 1:
-        raise ValueError("a window needs at least one word")
-
-    def compare_with(block: _Block) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-        overlap = per_text(
-            lambda texts: shared.value.overlap(texts), _OVERLAP, "text", portion_bytes=shard_bytes
-        )
-        compared = derive(docs.select("doc_id", "text"), checksum=CHECKSUM, overlap=overlap)
-        return compared.select(*KEY, "overlap.*")
-
+    texts = docs.select("doc_id", "text")
+    compared = stack(
+        derive(texts, checksum=CHECKSUM, overlap=overlap).select(*KEY, "overlap.*")
+        for overlap in _overlaps(benchmark, window_words, shard_bytes, block_bytes)
+    )
     match = (
         "struct(match_words AS n_words, match_start AS start, "
         "match_item AS item_id, match_item_start AS item_start)"
     )
     rank = "struct(-match_words, match_start, match_item, match_item_start)"
     return summarize(
-        stack(map(compare_with, _blocks(benchmark, window_words, block_bytes))),
+        compared,
         KEY,
         n_words="max(n_words)",
         hit_words="sort_array(array_distinct(flatten(collect_set(hit_words))))",
@@ -80,11 +77,39 @@ def find_contamination(
 
 
 def remove_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    shard_bytes: int = SHARD_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows of ``docs`` in which no window of the benchmark occurs, unchanged."""
-    affected = find_contamination(docs, benchmark, window_words).where("size(hit_words) > 0")
-    return attach(docs, affected.select(*KEY), "anti")
+    """The rows of ``docs`` in which no window of the benchmark occurs, unchanged.
+
+    Against the first block, rows are judged where they lie: in one scan and without a shuffle,
+    however many are affected. A task holds one block, so each further one takes a pass of its own.
+    """
+    first, *others = _overlaps(benchmark, window_words, shard_bytes, block_bytes)
+    clean = docs.where(F.size(first["hit_words"]) == 0)
+    if not others:
+        return clean
+    quoting = stack(docs.where(F.size(overlap["hit_words"]) > 0) for overlap in others)
+    return attach(clean, quoting.selectExpr("doc_id", f"{CHECKSUM} AS checksum").distinct(), "anti")
+
+
+def _overlaps(
+    benchmark: DataFrame, window_words: int, shard_bytes: int, block_bytes: int
+) -> Iterator[Column]:
+    """For each block of the benchmark, what ``text`` shares with it."""
+    if window_words < 1:
+        raise ValueError("a window needs at least one word")
+
+    def overlap_with(block: _Block) -> Column:
+        shared = benchmark.sparkSession.sparkContext.broadcast(block)
+        return per_text(
+            lambda texts: shared.value.overlap(texts), _OVERLAP, "text", portion_bytes=shard_bytes
+        )
+
+    return map(overlap_with, _blocks(benchmark, window_words, block_bytes))
 
 
 def _blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterator[_Block]:

@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from roadstead.llm import queries
 from roadstead.llm.decontamination import find_contamination, remove_contaminated
 from roadstead.llm.word_suffixes import SuffixArray
+from roadstead.runtime import materialize_columns
 from tests.builders import column, records
+from tests.event_log import measuring_work
 from tests.llm import brute_force
 from tests.llm.brute_force import plain_words
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -70,6 +72,21 @@ def test_only_documents_with_a_whole_window_are_removed(spark):
     assert remove_contaminated(docs, benchmark.limit(0)).count() == 4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_removal_scans_once_and_keeps_the_same_rows_for_any_number_of_blocks(spark):
+    items = [(no, prose(no, 30)) for no in range(3)]
+    texts = [f"{prose(100 + no, 20)} {items[no % 3][1] if no % 2 else ''}" for no in range(50)]
+    docs, benchmark = materialize_columns(documents(spark, texts)), table(spark, BENCHMARK, items)
+    clean = remove_contaminated(docs, benchmark)
+    with measuring_work(spark) as work:
+        clean = materialize_columns(clean)
+    assert (sum(work.rows_read), sum(work.rows_shuffled)) == (len(texts), 0)
+
+    in_blocks = remove_contaminated(docs, benchmark, block_bytes=1)
+    assert column(clean, "doc_id", "doc_id") == list(range(0, 50, 2))
+    assert records(in_blocks, "doc_id") == records(clean, "doc_id")
+
+
 def test_the_query_on_the_sample_corpus(spark, data_dir):
     folder = data_dir / "sf0.01"
     texts = pq.read_table(folder / "documents.parquet").sort_by("doc_id")["text"].to_pylist()
