@@ -20,7 +20,7 @@ from roadstead.operators.visit_features import FIRST_PING_SOURCES
 from roadstead.operators.visits import find_visits, labeled_visits
 from roadstead.plans import training
 from roadstead.runtime import materialize
-from roadstead.schemas import BIGINT, DOUBLE, PING_KEY, STRING, TIMESTAMP, struct
+from roadstead.schemas import BIGINT, DATE, DOUBLE, INT, PING_KEY, STRING, TIMESTAMP, struct
 from roadstead.settings import DEFAULTS, Settings
 from roadstead.sources.tables import Table
 from roadstead.sources.warehouse import Warehouse
@@ -107,7 +107,7 @@ class ArrivalForecasts(VisitDelays):
 
     @property
     def forecasts(self) -> Table:
-        """Every forecast ever made, by the micro-batch that made it."""
+        """Every forecast ever made, in a fixed number of folders per month of arrival."""
         schema = struct(
             mmsi=BIGINT,
             arrival_time=TIMESTAMP,
@@ -115,8 +115,10 @@ class ArrivalForecasts(VisitDelays):
             predicted_minutes=DOUBLE,
             run_id=STRING,
             increment=BIGINT,
+            month=DATE,
+            slot=INT,
         )
-        return self.table("forecasts", schema, "increment")
+        return self.table("forecasts", schema, "month", "slot")
 
     def apply(self, new: DataFrame, periods: Collection[date], increment: int) -> None:
         super().apply(new, periods, increment)
@@ -125,13 +127,15 @@ class ArrivalForecasts(VisitDelays):
         before = self.periods_of(first_pings, utc_date(_AN_HOUR_EARLIER))
         recent = self.admitted({*before, *periods})
         arrivals = live_features(first_pings, recent, self.warehouse.weather.read(), self.settings)
-        scored = training.forecast({MEAN: self.model}, arrivals)
-        self.forecasts.replace_partitions(
-            derive(scored, run_id=F.lit(self.run.run_id), increment=f"{increment}L")
+        scored = derive(
+            training.forecast({MEAN: self.model}, arrivals),
+            run_id=F.lit(self.run.run_id),
+            month=F.trunc(utc_date("arrival_time"), "month"),
         )
+        self.append(self.forecasts, scored, ["mmsi", "arrival_time"], increment)
 
     def read(self) -> DataFrame:
         """One row per visit with its forecast and, once it has moored, its ``delay_minutes``."""
         visits = super().read().selectExpr("mmsi", "t_enter AS arrival_time", "delay_minutes")
-        forecasts = self.forecasts.read(missing_ok=True).drop("run_id", "increment")
+        forecasts = self.forecasts.read(missing_ok=True).drop("run_id", "increment", "month", "slot")
         return forecasts.join(visits, ["mmsi", "arrival_time"])

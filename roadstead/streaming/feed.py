@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +64,8 @@ class FeedJob(StreamJob):
         earlier = derive(self.admitted(periods).where(f"increment < {increment}"), day=day)
         earlier = ship_days.attach_to(earlier, ["mmsi", "day"], "left_semi").select(*PING_KEY)
         new = to_pings(rows, self.settings).join(earlier, list(PING_KEY), "left_anti")
-        self._admit(derive(self.prepare(new), period=self._period(day)), increment)
+        new = derive(self.prepare(new), period=self._period(day))
+        self.append(self.ledger, new, PING_KEY, increment)
         self.apply(self.admitted(periods).where(f"increment = {increment}"), periods, increment)
 
     def prepare(self, pings: DataFrame) -> DataFrame:
@@ -92,13 +93,14 @@ class FeedJob(StreamJob):
         """The first days of the periods in which the date ``day`` falls."""
         return {first for (first,) in rows.select(self._period(day)).distinct().collect()}
 
-    def _admit(self, pings: DataFrame, increment: int) -> None:
+    def append(self, log: Table, rows: DataFrame, key: Sequence[str], increment: int) -> None:
+        """File a micro-batch's rows in its slot of ``log``. A replay adds no ``key`` twice."""
         earlier_turns, slot = divmod(increment, self.settings.storage.ledger_slots)
-        filed = derive(pings, increment=f"{increment}L", slot=str(slot))
+        filed = derive(rows, increment=f"{increment}L", slot=str(slot))
         if earlier_turns:
-            self.ledger.upsert(filed, PING_KEY)
+            log.upsert(filed, key)
         else:
-            self.ledger.replace_partitions(filed)
+            log.replace_partitions(filed)
 
     def _period(self, day: Expression) -> Column:
         day = as_column(day)

@@ -142,6 +142,15 @@ def test_a_forecast_gives_way_when_a_late_ping_moves_the_arrival(with_weather):
     ]
 
 
+def test_forecasts_share_a_fixed_number_of_folders(with_weather):
+    model = Ensemble(Encoding(["ships_last_hour"]), [{1: Node(value=1.0)}])
+    run_store(with_weather, RUN_KIND).save({MEAN: model}, {})
+    job = ArrivalForecasts(with_weather, "", DEFAULTS.override(storage={"ledger_slots": 1}))
+    two_arrivals_and_none = [report(0, 1)], [report(DAY, 2)], [report(DAY + 60, 2)]
+    assert column(replay(job, *two_arrivals_and_none), "mmsi", "mmsi") == [1, 2]
+    assert len(list(Path(job.forecasts.path).glob("month=*/slot=*"))) == 1
+
+
 def test_a_stream_that_fails_before_its_commit_counts_nothing_twice(spark, warehouse, tmp_path):
     class Failing(VisitDelays):
         def process(self, rows, increment):
