@@ -15,12 +15,14 @@ from roadstead.frames import derive, summarize
 from roadstead.llm.arrays import distinct
 from roadstead.llm.tasks import MEGABYTE, Columns, map_texts
 from roadstead.llm.texts import NON_ALPHANUMERIC, Texts
+from roadstead.runtime import materialize
 
 FOLDED_TEXT = "lower(text)"
 # A longer word also counts as each of these stems, written "stem*", so new inflections are known.
 STEM_BYTES = (4, 5, 6, 7)
-# The G statistic that chance exceeds once in 10,000 times.
-_SIGNIFICANT = 15.1
+# The G statistics that chance exceeds once in 100, in 10,000 and in 1,000,000 times.
+_SUGGESTIVE, _SIGNIFICANT, _DECISIVE = 6.6, 15.1, 23.9
+_COUNTS = ("ones", "zeros", "words_in_ones", "words_in_zeros")
 
 
 @dataclass(frozen=True)
@@ -33,24 +35,31 @@ class Vocabulary:
     def select(cls, examples: DataFrame, max_terms: int) -> Vocabulary:
         """Up to ``max_terms`` that texts of ``label`` 1 use at least twice as often as those of 0.
 
-        Terms are ranked by the G-test on document counts over all examples.
+        Terms are ranked by the G-test on document counts over all examples. A stem that too few
+        texts use to pass that test is still taken if they use it in decisively many spellings.
         """
         ones, zeros = summarize(examples, a="count_if(label = 1)", b="count_if(label = 0)").first()
         partial = map_texts(
             examples,
             _document_counts,
-            "term binary, ones long, zeros long",
+            f"term binary, {', '.join(f'{name} long' for name in _COUNTS)}",
             FOLDED_TEXT,
             "label",
             portion_bytes=4 * MEGABYTE,
         )
-        counts = summarize(partial, ["term"], ones="double(sum(ones))", zeros="double(sum(zeros))")
-        present, absent = _entropy("ones", "zeros"), _entropy(f"{ones} - ones", f"{zeros} - zeros")
-        tested = derive(
-            counts.where(f"ones >= 2 AND ones * {zeros} >= 2 * zeros * {ones}"),
-            strength=f"2 * ({_entropy(f'{ones}D', f'{zeros}D')} - {present} - {absent})",
+        counts = summarize(partial, ["term"], **{name: f"double(sum({name}))" for name in _COUNTS})
+        tested = derive(counts, strength=_g_statistic("ones", "zeros", ones, zeros))
+        frequent = f"ones >= 2 AND ones * {zeros} >= 2 * zeros * {ones}"
+        suggestive = f"{frequent} AND strength >= {_SUGGESTIVE}"
+        tested = materialize(tested.where(f"term IS NULL OR {suggestive}"))
+
+        in_ones, in_zeros = tested.where("term IS NULL").select(*_COUNTS[2:]).first() or (0, 0)
+        spelled_often = (
+            f"words_in_ones * {in_zeros}D >= 2 * words_in_zeros * {in_ones}D "
+            f"AND {_g_statistic(*_COUNTS[2:], in_ones, in_zeros)} >= {_DECISIVE}"
         )
-        ranked = tested.where(f"strength >= {_SIGNIFICANT}").orderBy(F.desc("strength"), "term")
+        chosen = tested.where(f"strength >= {_SIGNIFICANT} OR {spelled_often}").dropna()
+        ranked = chosen.orderBy(F.desc("strength"), "term")
         return cls([bytes(row["term"]) for row in ranked.take(max_terms)])
 
     def __len__(self) -> int:
@@ -92,19 +101,23 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
 
 
 def _document_counts(texts: Texts, labels: pa.Array) -> Columns:
-    """For each term, how many of these texts use it, by label."""
+    """By label, the texts that use each term and their distinct words with it. Null is any word."""
     words, label = texts.words(NON_ALPHANUMERIC), labels.to_numpy()
     spellings, word_numbers = words.numbered()
     word_numbers, owners = _distinct_pairs(word_numbers, words.text_numbers())
-    terms, counts = [], []
+
+    def count(term: np.ndarray, users: np.ndarray, n_terms: int) -> np.ndarray:
+        uses = (_distinct_pairs(term, users), (term, users))
+        cells = (2 * term + 1 - label[users] for term, users in uses)
+        return np.hstack([np.bincount(at, minlength=2 * n_terms).reshape(-1, 2) for at in cells])
+
+    terms, counts = [pa.nulls(1, pa.binary())], [count(np.zeros_like(owners), owners, 1)]
     for forms in _forms(spellings):
         encoded = forms.dictionary_encode()
         term = encoded.indices.fill_null(-1).to_numpy().astype(np.int64)[word_numbers]
-        term, users = _distinct_pairs(term[term >= 0], owners[term >= 0])
         terms.append(encoded.dictionary)
-        counts.append(np.bincount(2 * term + label[users], minlength=2 * len(encoded.dictionary)))
-    zeros, ones = np.concatenate(counts).reshape(-1, 2).T
-    return {"term": pa.concat_arrays(terms), "ones": ones, "zeros": zeros}
+        counts.append(count(term[term >= 0], owners[term >= 0], len(encoded.dictionary)))
+    return {"term": pa.concat_arrays(terms), **dict(zip(_COUNTS, np.concatenate(counts).T))}
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,6 +125,13 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _g_statistic(ones: str, zeros: str, all_ones: float, all_zeros: float) -> str:
+    """SQL for how unlike all the others the ones and zeros in these two columns are."""
+    overall = _entropy(f"{all_ones}D", f"{all_zeros}D")
+    others = _entropy(f"{all_ones}D - {ones}", f"{all_zeros}D - {zeros}")
+    return f"2 * ({overall} - {_entropy(ones, zeros)} - {others})"
+
+
 def _entropy(ones: str, zeros: str) -> str:
     """SQL for the nats that it takes to tell so many ones and zeros apart."""
     parts = (f"({n}) * ln(greatest({n}, 1))" for n in (f"{ones} + {zeros}", ones, zeros))

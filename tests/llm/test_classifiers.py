@@ -12,6 +12,7 @@ from roadstead.llm.calibration import Calibration
 from roadstead.llm.language import LanguageIdentifier
 from roadstead.llm.quality import QualityClassifier
 from roadstead.llm.sampling import bounded_sample
+from roadstead.llm.terms import Vocabulary
 from roadstead.llm.toxicity import ToxicityClassifier
 from roadstead.operators.joins import BROADCAST_LIMIT_SETTING
 from roadstead.runtime import materialize_columns
@@ -88,6 +89,16 @@ def test_toxicity_names_its_evidence_and_reads_to_the_end(spark):
     assert column(model.remove_toxic(unseen), "doc_id", "doc_id") == [0, 2]
 
 
+def test_a_stem_of_few_texts_is_learned_from_its_many_spellings_but_not_from_repeats(spark):
+    # These insults are made up for this test.
+    inflected = " ".join(f"grumph{ending}" for ending in "a e i o u y".split())
+    texts = [f"{prose(no, 40)} {inflected}{' snarl' * 6}" for no in range(3)]
+    texts += [prose(no, 40) for no in range(3, 120)]
+    examples = derive(documents(spark, texts), label="int(doc_id < 20)")
+    terms = Vocabulary.select(examples, max_terms=10).terms
+    assert sorted(terms) == [b"grum*", b"grump*", b"grumph*"]
+
+
 @pytest.mark.parametrize("classifier", [QualityClassifier, ToxicityClassifier])
 def test_more_labels_than_a_broadcast_holds_do_not_shuffle_the_corpus(
     spark, as_if_large, configure, classifier
