@@ -137,5 +137,6 @@ class ArrivalForecasts(VisitDelays):
     def read(self) -> DataFrame:
         """One row per visit with its forecast and, once it has moored, its ``delay_minutes``."""
         visits = super().read().selectExpr("mmsi", "t_enter AS arrival_time", "delay_minutes")
-        forecasts = self.forecasts.read(missing_ok=True).drop("run_id", "increment", "month", "slot")
+        logged = self.forecasts.read(missing_ok=True)
+        forecasts = logged.drop("run_id", "increment", "month", "slot")
         return forecasts.join(visits, ["mmsi", "arrival_time"])
