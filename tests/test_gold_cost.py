@@ -1,5 +1,9 @@
 """Pings cross one shuffle on their way to gold, however large the fleet is."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
 from roadstead.operators.joins import BROADCAST_LIMIT_SETTING
 from roadstead.operators.layers import to_gold
 from roadstead.runtime import materialize
@@ -17,3 +21,11 @@ def test_pings_stay_put_when_their_segments_are_too_many_to_broadcast(spark, con
         assert len(to_gold(pings).collect()) == len(REPORTS)
     assert [rows for rows in work.rows_shuffled if rows > 2000] == [len(REPORTS)]
     assert spark.catalog.listTables() == tables
+
+
+def test_stored_tables_are_compressed_with_zstandard(spark, warehouse):
+    pings = pings_of(spark, REPORTS).coalesce(1)
+    table = warehouse.table("pings", pings.schema)
+    table.overwrite(pings)
+    (file,) = Path(table.path).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
