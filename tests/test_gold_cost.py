@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 
 from roadstead.operators.joins import BROADCAST_LIMIT_SETTING
 from roadstead.operators.layers import to_gold
+from roadstead.queries import inputs
 from roadstead.runtime import materialize
-from tests.builders import pings_of, report
+from tests.builders import feed_of, pings_of, report
 from tests.event_log import measuring_work
 
 REPORTS = [report(60 * minute, mmsi) for minute in range(20) for mmsi in range(1, 201)]
@@ -29,3 +30,13 @@ def test_stored_tables_are_compressed_with_zstandard(spark, warehouse):
     table.overwrite(pings)
     (file,) = Path(table.path).glob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_feed_loses_its_repeats_in_the_shuffle_that_forms_the_tracks(spark, tmp_path):
+    received = [{**REPORTS[0], "sog": 17.0}, *REPORTS]
+    feed_of(spark, received).write.parquet(str(tmp_path / "ais_pings.parquet"))
+    with measuring_work(spark) as work:
+        gold = inputs.gold(spark, str(tmp_path)).collect()
+    assert len(gold) == len(REPORTS)
+    assert [ping["sog"] for ping in gold].count(17.0) == 1
+    assert [rows for rows in work.rows_shuffled if rows > 2000] == [len(received)]
