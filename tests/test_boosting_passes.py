@@ -36,3 +36,20 @@ def test_examples_reach_the_tasks_in_blocks_instead_of_row_by_row(examples, monk
     assert sum(len(block.labels) for block in blocks) == 2000
     assert sum(block.n_train for block in blocks) == 1600
     assert all((block.bins[0] == block.labels).all() for block in blocks)
+
+
+def test_a_pass_replays_few_trees_and_gives_the_same_model(examples, monkeypatch):
+    replayed, run_pass = [], boosting._run_pass
+
+    def counting(blocks, boosters):
+        replayed.append(len(boosters[0].ask().recent))
+        run_pass(blocks, boosters)
+
+    monkeypatch.setattr(boosting, "_run_pass", counting)
+    (advancing,) = boosting.search(examples, [stumps(12)])
+    assert max(replayed) < 5
+
+    monkeypatch.setattr(boosting, "_PASSES_PER_ADVANCE", boosting._PASSES_PER_CHECKPOINT)
+    (replaying,) = boosting.search(examples, [stumps(12)])
+    assert advancing.trees == replaying.trees
+    assert advancing.validation_errors == replaying.validation_errors
