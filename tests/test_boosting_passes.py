@@ -1,6 +1,7 @@
 """The passes of a fit neither repeat work nor leave cores idle."""
 
 import pytest
+from pyspark import SparkContext
 
 from roadstead import DEFAULTS
 from roadstead.models import boosting
@@ -53,3 +54,18 @@ def test_a_pass_replays_few_trees_and_gives_the_same_model(examples, monkeypatch
     (replaying,) = boosting.search(examples, [stumps(12)])
     assert advancing.trees == replaying.trees
     assert advancing.validation_errors == replaying.validation_errors
+
+
+def test_the_cores_of_a_finished_model_go_to_the_others(examples, monkeypatch):
+    deals, blocks = [], boosting._blocks
+
+    def recording(data, models, tasks):
+        deals.append((models, tasks))
+        return blocks(data, models, tasks)
+
+    monkeypatch.setattr(boosting, "_blocks", recording)
+    monkeypatch.setattr(boosting, "MIN_EXAMPLES_PER_TASK", 1)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    short, long, _ = boosting.search(examples, [stumps(1), stumps(3), stumps(3)])
+    assert deals == [(3, 2), (2, 3)]
+    assert (long.trees[:1], len(long.trees)) == (short.trees, 3)
