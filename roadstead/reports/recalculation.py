@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from roadstead import schemas
-from roadstead.frames import derive, summarize
-from roadstead.operators.layers import enrich, gold_tracks
+from roadstead.frames import compile_apart, derive, stack, summarize
+from roadstead.operators.layers import describe, enrich, gold_tracks
 from roadstead.settings import DEFAULTS, Settings
 
 TOLERANCE = 1e-6
 
-_DERIVED = [field for field in schemas.GOLD if field not in schemas.SILVER]
+_TRACK_INPUTS = (*schemas.PING_KEY, "latitude", "longitude", "sog", "status")
+_FROM_OTHER_PINGS = (
+    "acceleration",
+    "time_in_zone_hours",
+    "ship_density",
+    "avg_port_speed",
+    "port_throughput",
+    "visit_id",
+    "delay_minutes",
+)
+_FROM_OWN_PING = tuple(
+    name for name in schemas.GOLD.names if name not in (*schemas.SILVER.names, *_FROM_OTHER_PINGS)
+)
 
 
 def recalculation_audit(batch_gold: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -19,24 +33,34 @@ def recalculation_audit(batch_gold: DataFrame, settings: Settings = DEFAULTS) ->
 
     The silver columns are taken as stored, and all batches as one history. So a column that looks
     at other pings can differ near the edges of batches that were each built by themselves.
+    Only those columns cross a shuffle. The others are compared as they are read.
     """
-    names = [field.name for field in _DERIVED]
-    stored = f"struct({', '.join(names)}) AS stored"
-    silver = batch_gold.selectExpr(*schemas.SILVER.names, "batch", stored)
-    again = enrich(gold_tracks(silver, settings, fill=()), settings)
+    silver = _with_stored(batch_gold, schemas.SILVER.names, _FROM_OWN_PING)
+    moving = _with_stored(batch_gold, _TRACK_INPUTS, _FROM_OTHER_PINGS)
+    tracked = enrich(gold_tracks(moving, settings, fill=()), settings, describes=False)
+    totals = [
+        _mismatches(compile_apart(describe(silver, settings)), _FROM_OWN_PING),
+        _mismatches(tracked, _FROM_OTHER_PINGS),
+    ]
+    return derive(stack(totals), passed="mismatches = 0")
+
+
+def _with_stored(batch_gold: DataFrame, inputs: Sequence[str], names: Sequence[str]) -> DataFrame:
+    return batch_gold.selectExpr(*inputs, "batch", f"struct({', '.join(names)}) AS stored")
+
 
+def _mismatches(again: DataFrame, names: Sequence[str]) -> DataFrame:
     mismatches = {}
-    for field in _DERIVED:
-        differs = f"NOT stored.{field.name} <=> {field.name}"
-        if field.dataType == schemas.DOUBLE:
-            differs = f"coalesce(abs(stored.{field.name} - {field.name}) > {TOLERANCE}, {differs})"
-        mismatches[field.name] = f"count_if({differs})"
+    for name in names:
+        differs = f"NOT stored.{name} <=> {name}"
+        if schemas.GOLD[name].dataType == schemas.DOUBLE:
+            differs = f"coalesce(abs(stored.{name} - {name}) > {TOLERANCE}, {differs})"
+        mismatches[name] = f"count_if({differs})"
     by_ship = summarize(again, ["batch", "mmsi"], pings="count(*)", **mismatches)
-    totals = summarize(
-        by_ship.unpivot(["batch", "pings"], names, "column_name", "differing"),
+    return summarize(
+        by_ship.unpivot(["batch", "pings"], list(names), "column_name", "differing"),
         ["batch", "column_name"],
         pings="sum(pings)",
         mismatches="sum(differing)",
         ships="count_if(differing > 0)",
     )
-    return derive(totals, passed="mismatches = 0")

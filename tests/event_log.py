@@ -18,6 +18,7 @@ class Work:
     bytes_read: list[int] = field(default_factory=list)
     rows_read: list[int] = field(default_factory=list)
     rows_shuffled: list[int] = field(default_factory=list)
+    bytes_shuffled: list[int] = field(default_factory=list)
     bytes_collected: list[int] = field(default_factory=list)
 
 
@@ -39,4 +40,6 @@ def measuring_work(spark: SparkSession) -> Iterator[Work]:
                 work.rows_read.append(totals.get("internal.metrics.input.recordsRead", 0))
                 shuffled = totals.get("internal.metrics.shuffle.write.recordsWritten", 0)
                 work.rows_shuffled.append(shuffled)
+                written = totals.get("internal.metrics.shuffle.write.bytesWritten", 0)
+                work.bytes_shuffled.append(written)
                 work.bytes_collected.append(totals.get("internal.metrics.resultSize", 0))
