@@ -93,9 +93,15 @@ def null_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def exact_profile(rows: DataFrame, columns: Sequence[str] = KEY_FEATURES) -> DataFrame:
-    """Counts, mean, sample deviation, range and exact quartiles of numeric columns."""
-    numbers = materialize(rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)))
+def exact_profile(
+    rows: DataFrame, columns: Sequence[str] = KEY_FEATURES, stored: bool = False
+) -> DataFrame:
+    """Counts, mean, sample deviation, range and exact quartiles of numeric columns.
+
+    The columns are read more than once, so they are copied first unless they are ``stored``.
+    """
+    numbers = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+    numbers = numbers if stored else materialize(numbers)
     values = numbers.unpivot([], list(columns), "column_name", "value")
     quartiles = exact_quantiles(
         count_values(values, ["column_name"]),
