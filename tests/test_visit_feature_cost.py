@@ -5,11 +5,11 @@ import pytest
 from roadstead import DEFAULTS, schemas
 from roadstead.frames import derive
 from roadstead.operators.visit_features import to_visit_features
-from roadstead.settings import RETROSPECTIVE
+from roadstead.settings import PROSPECTIVE, RETROSPECTIVE
 from tests.event_log import measuring_work
 
 
-@pytest.mark.parametrize("mode", [RETROSPECTIVE])
+@pytest.mark.parametrize("mode", [RETROSPECTIVE, PROSPECTIVE])
 def test_whole_visits_are_shuffled_only_to_form_them_and_to_join_their_history(spark, mode):
     # Noise, made up for the test, which no shuffle can compress.
     noise = {
