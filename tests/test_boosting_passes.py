@@ -69,3 +69,23 @@ def test_the_cores_of_a_finished_model_go_to_the_others(examples, monkeypatch):
     short, long, _ = boosting.search(examples, [stumps(1), stumps(3), stumps(3)])
     assert deals == [(3, 2), (2, 3)]
     assert (long.trees[:1], len(long.trees)) == (short.trees, 3)
+
+
+def test_a_model_with_more_trees_under_way_gets_more_cores(examples, monkeypatch):
+    candidates = [
+        (SquaredLoss(), DEFAULTS.override(trees={"max_trees": 1, "learning_rate": rate}).trees)
+        for rate in (0.2, 0.01)
+    ]
+    expected = [booster.trees for booster in boosting.search(examples, candidates)]
+    rates, run_pass = [], boosting._run_pass
+
+    def recording(blocks, boosters):
+        if not rates:
+            rates.extend(boosters[block.model].settings.learning_rate for block in blocks.collect())
+        run_pass(blocks, boosters)
+
+    monkeypatch.setattr(boosting, "_run_pass", recording)
+    monkeypatch.setattr(boosting, "MIN_EXAMPLES_PER_TASK", 1)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 6)
+    assert [booster.trees for booster in boosting.search(examples, candidates)] == expected
+    assert rates == [0.01] * 5 + [0.2] * 2
