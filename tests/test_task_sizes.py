@@ -7,6 +7,7 @@ from roadstead.operators.pings import to_clustered_pings
 from roadstead.runtime import TASK_INPUT_SETTING
 from roadstead.schemas import PING_KEY
 from tests.builders import HOUR, feed_of, records, report
+from tests.event_log import measuring_work
 
 TASKS = 20
 REPORTS = [
@@ -35,3 +36,13 @@ def test_bronze_and_cleaning_take_tasks_by_their_input(step, feed, task_input, c
     configure(TASK_INPUT_SETTING, task_input)
     assert step(feed).rdd.getNumPartitions() == TASKS
     assert records(step(feed), *PING_KEY) == expected
+
+
+def test_gold_takes_tasks_by_its_input_and_shuffles_pings_once(spark, feed, task_input, configure):
+    expected = records(layers.to_gold(feed), *PING_KEY)
+    configure(TASK_INPUT_SETTING, task_input)
+    gold = layers.to_gold(feed)
+    with measuring_work(spark) as work:
+        assert records(gold, *PING_KEY) == expected
+    assert not any(work.rows_shuffled)
+    assert gold.rdd.getNumPartitions() == TASKS
