@@ -5,10 +5,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from roadstead.operators.joins import BROADCAST_LIMIT_SETTING
-from roadstead.operators.layers import to_gold
+from roadstead.operators.layers import gold_tracks, to_gold
 from roadstead.queries import inputs
 from roadstead.runtime import materialize
-from tests.builders import feed_of, pings_of, report
+from tests.builders import column, feed_of, pings_of, report
 from tests.event_log import measuring_work
 
 REPORTS = [report(60 * minute, mmsi) for minute in range(20) for mmsi in range(1, 201)]
@@ -40,3 +40,11 @@ def test_a_feed_loses_its_repeats_in_the_shuffle_that_forms_the_tracks(spark, tm
     assert len(gold) == len(REPORTS)
     assert [ping["sog"] for ping in gold].count(17.0) == 1
     assert [rows for rows in work.rows_shuffled if rows > 2000] == [len(received)]
+
+
+def test_fills_are_flagged_without_carrying_the_flags_along_the_tracks(spark):
+    pings = pings_of(spark, [report(0, draft=9.0), report(60), report(120, draft=7.0)])
+    assert not [name for name in gold_tracks(pings).running.columns if name.endswith("_flag")]
+    gold = to_gold(pings)
+    assert column(gold, "draft") == [9.0, 9.0, 7.0]
+    assert column(gold, "draft_imputed_flag") == [0, 1, 0]
