@@ -16,3 +16,10 @@ def test_a_pings_time_crosses_the_shuffle_once(spark, monkeypatch):
     running = tracks.Tracks(pings, stored=True).running.select("second", "inner_gap")
     assert sorted(running.collect()) == [(0, None), (60, 60), (120, 60)]
     assert shuffled == [["mmsi", "base_date_time", "segment"]]
+
+
+def test_a_pings_time_is_stored_once(spark):
+    pings = spark.range(3).selectExpr("1L AS mmsi", "timestamp_seconds(id * 60) AS base_date_time")
+    running = tracks.Tracks(pings, stored=True).running
+    assert "second" not in spark.read.parquet(*running.inputFiles()).columns
+    assert sorted(running.select("second").collect()) == [(0,), (60,), (120,)]
